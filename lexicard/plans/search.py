@@ -172,3 +172,95 @@ def approx_top_search_terms(spark: SparkSession, data_dir: str, support: float =
     total = counts.agg(F.sum("n")).first()[0] or 0
     return (counts.where(F.col("n") >= F.lit(support * total))
             .select("term", F.col("n").cast("double").alias("approx_events")))
+
+
+# DuckDB statements stating what the jobs above return, over the tables
+# registered as views under their own names (used to check the jobs).
+# Routing: the browser's number test and its reading of a leading integer.
+_ROUTES = r"""
+WITH ev AS (SELECT term_id, any_value(term) AS term FROM search_terms GROUP BY term_id),
+p AS (
+  SELECT term_id, term,
+         CASE WHEN term IS NULL OR term = '' THEN 'none'
+              WHEN regexp_matches(term, '^[\t\n\v\f\r ]*([+-]?(Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)|0[xX][0-9a-fA-F]+|0[oO][0-7]+|0[bB][01]+)?[\t\n\v\f\r ]*$')
+              THEN 'id' ELSE 'name' END AS route,
+         regexp_replace(term, '^[\t\n\v\f\r ]+', '') AS body
+  FROM ev),
+q AS (
+  SELECT *, regexp_extract(body, '^([+-]?)', 1) AS sign,
+         regexp_extract(regexp_replace(body, '^[+-]', ''), '^0[xX]([0-9a-fA-F]+)', 1) AS hex,
+         regexp_extract(regexp_replace(body, '^[+-]', ''), '^([0-9]+)', 1) AS dec
+  FROM p),
+m AS (
+  SELECT *, CASE WHEN hex <> '' THEN CAST(CAST('0x' || hex AS UBIGINT) AS VARCHAR)
+                 WHEN dec <> '' THEN coalesce(nullif(ltrim(dec, '0'), ''), '0')
+                 ELSE 'NaN' END AS mag
+  FROM q),
+routes AS (
+  SELECT term_id, term, route,
+         CASE WHEN route = 'name' THEN lower(term)
+              WHEN route = 'id' THEN CASE WHEN sign = '-' AND mag NOT IN ('NaN', '0')
+                                          THEN '-' || mag ELSE mag END END AS prefix
+  FROM m),
+served AS (SELECT DISTINCT name, multiverseid, imageUrl FROM serving_rows)
+"""
+
+SERVE_CATALOGUE_SQL = "SELECT DISTINCT name, multiverseid, imageUrl FROM serving_rows"
+
+SERVING_DUPLICATE_ROWS_SQL = """
+SELECT name, multiverseid, imageUrl, CAST(count(*) AS BIGINT) AS copies
+FROM serving_rows GROUP BY ALL HAVING count(*) > 1
+"""
+
+SEARCH_NAME_SQL = """
+SELECT DISTINCT name, multiverseid, imageUrl FROM serving_rows
+WHERE starts_with(lower(name), 'amb')
+"""
+
+SEARCH_ID_SQL = """
+SELECT DISTINCT name, multiverseid, imageUrl FROM serving_rows
+WHERE starts_with(multiverseid, '13')
+"""
+
+SEARCH_TERM_ROUTES_SQL = _ROUTES + "SELECT term_id, term, route, prefix FROM routes"
+
+SEARCH_MATCH_COUNTS_SQL = _ROUTES + """
+SELECT r.term_id, r.route, CAST(count(s.imageUrl) AS BIGINT) AS matches
+FROM routes r LEFT JOIN served s
+  ON (r.route = 'name' AND starts_with(lower(s.name), r.prefix))
+  OR (r.route = 'id' AND starts_with(s.multiverseid, r.prefix))
+GROUP BY r.term_id, r.route
+"""
+
+SEARCH_ROUTED_SQL = _ROUTES + """
+SELECT r.term_id, s.name, s.multiverseid, s.imageUrl
+FROM routes r JOIN served s
+  ON (r.route = 'name' AND starts_with(lower(s.name), r.prefix))
+  OR (r.route = 'id' AND starts_with(s.multiverseid, r.prefix))
+"""
+
+SEARCH_ZERO_RESULT_TERMS_SQL = _ROUTES + """
+SELECT r.route, r.prefix, CAST(count(*) AS BIGINT) AS events
+FROM routes r
+WHERE r.route <> 'none' AND NOT EXISTS (
+  SELECT 1 FROM served s
+  WHERE (r.route = 'name' AND starts_with(lower(s.name), r.prefix))
+     OR (r.route = 'id' AND starts_with(s.multiverseid, r.prefix)))
+GROUP BY r.route, r.prefix
+"""
+
+SEARCH_TOP_PREFIXES_SQL = _ROUTES + """
+SELECT CAST(row_number() OVER (ORDER BY events DESC, route, prefix) AS INTEGER) AS rank,
+       route, prefix, events
+FROM (SELECT route, prefix, CAST(count(*) AS BIGINT) AS events FROM routes
+      WHERE route <> 'none' GROUP BY route, prefix)
+ORDER BY events DESC, route, prefix LIMIT 20
+"""
+
+LATE_SEARCH_EVENTS_SQL = """
+SELECT term_id, any_value(session_id) AS session_id, any_value(typed_at) AS typed_at,
+       any_value(received_at) AS received_at,
+       (epoch_us(any_value(received_at)) - epoch_us(any_value(typed_at))) / 1e6 AS delay_seconds
+FROM search_terms GROUP BY term_id
+HAVING epoch_us(any_value(received_at)) - epoch_us(any_value(typed_at)) > 3600000000
+"""

@@ -150,3 +150,86 @@ def catalogue_diff_between_days(spark: SparkSession, data_dir: str, day1=None, d
         F.sum(on_date(day1).cast("long")).alias("before"),
         F.sum(on_date(day2).cast("long")).alias("after"))
     return agg.where(F.col("before") != F.col("after"))
+
+
+# DuckDB statements stating what the jobs above return, over the tables
+# registered as views under their own names (used to check the jobs).
+_TWO_LATEST = """
+WITH ds AS (SELECT DISTINCT make_date(partition_year, partition_month, partition_day) AS d
+            FROM {table}),
+d2 AS (SELECT max(d) AS d FROM ds),
+d1 AS (SELECT max(d) AS d FROM ds WHERE d < (SELECT d FROM d2))
+"""
+
+CATALOGUE_DIFF_BETWEEN_DAYS_SQL = _TWO_LATEST.format(table="card_snapshots") + """
+, cat AS (
+  SELECT make_date(c.partition_year, c.partition_month, c.partition_day) AS d,
+         c.name, c.multiverseid, t.imageUrl
+  FROM card_snapshots c JOIN translation_snapshots t
+    ON c.id = t.cardid AND c.partition_year = t.partition_year
+   AND c.partition_month = t.partition_month AND c.partition_day = t.partition_day
+  WHERE t.language = 'German' AND t.imageUrl <> '')
+SELECT name, multiverseid, imageUrl,
+       CAST(count(*) FILTER (WHERE d = (SELECT d FROM d1)) AS BIGINT) AS before,
+       CAST(count(*) FILTER (WHERE d = (SELECT d FROM d2)) AS BIGINT) AS after
+FROM cat GROUP BY name, multiverseid, imageUrl
+HAVING before <> after
+"""
+
+SNAPSHOT_TRANSLATION_DIFF_SQL = _TWO_LATEST.format(table="translation_snapshots") + """
+, t AS (SELECT *, make_date(partition_year, partition_month, partition_day) AS d
+        FROM translation_snapshots)
+SELECT name, text, type, flavor, imageUrl, language, multiverseid, cardid,
+       CAST(count(*) FILTER (WHERE d = (SELECT d FROM d1)) AS BIGINT) AS before,
+       CAST(count(*) FILTER (WHERE d = (SELECT d FROM d2)) AS BIGINT) AS after
+FROM t GROUP BY name, text, type, flavor, imageUrl, language, multiverseid, cardid
+HAVING before <> after
+"""
+
+SNAPSHOT_ROW_COUNTS_SQL = """
+SELECT 'card_snapshots' AS table_name,
+       make_date(partition_year, partition_month, partition_day) AS snapshot_date,
+       CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE id IS NULL) AS BIGINT) AS null_keys,
+       CAST(count(DISTINCT id) AS BIGINT) AS distinct_keys,
+       CAST(count(*) - count(DISTINCT card_snapshots) AS BIGINT) AS repeated_rows
+FROM card_snapshots GROUP BY partition_year, partition_month, partition_day
+UNION ALL
+SELECT 'translation_snapshots',
+       make_date(partition_year, partition_month, partition_day),
+       CAST(count(*) AS BIGINT),
+       CAST(count(*) FILTER (WHERE cardid IS NULL) AS BIGINT),
+       CAST(count(DISTINCT cardid) AS BIGINT),
+       CAST(count(*) - count(DISTINCT translation_snapshots) AS BIGINT)
+FROM translation_snapshots GROUP BY partition_year, partition_month, partition_day
+"""
+
+LANGUAGE_COVERAGE_SQL = """
+SELECT make_date(partition_year, partition_month, partition_day) AS snapshot_date, language,
+       CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT cardid) AS BIGINT) AS cards,
+       CAST(count(*) FILTER (WHERE imageUrl <> '') AS BIGINT) AS with_image
+FROM translation_snapshots
+GROUP BY partition_year, partition_month, partition_day, language
+"""
+
+LANGUAGE_LABEL_NORMALIZATION_SQL = """
+WITH canon(c) AS (VALUES ('German'), ('French'), ('Italian'), ('Spanish'),
+  ('Portuguese (Brazil)'), ('Japanese'), ('Chinese Simplified'), ('Chinese Traditional'),
+  ('Russian'), ('Korean')),
+raw AS (SELECT language AS raw_language, CAST(count(*) AS BIGINT) AS rows
+        FROM translation_snapshots GROUP BY language)
+SELECT raw_language,
+       (SELECT c FROM canon
+        WHERE translate(trim(raw_language, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                        'abcdefghijklmnopqrstuvwxyz') = lower(c)) AS canonical,
+       rows
+FROM raw
+"""
+
+CARD_FIRST_LAST_SEEN_SQL = """
+SELECT id, min(make_date(partition_year, partition_month, partition_day)) AS first_seen,
+       max(make_date(partition_year, partition_month, partition_day)) AS last_seen,
+       CAST(count(DISTINCT make_date(partition_year, partition_month, partition_day))
+            AS INTEGER) AS days_present
+FROM card_snapshots WHERE id IS NOT NULL GROUP BY id
+"""
