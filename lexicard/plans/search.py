@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lexicard.functions.search import (ROUTE_ID, ROUTE_NAME, ROUTE_NONE, id_matches,
                                        id_prefix, name_matches, route, search_prefix)
 from lexicard.operators.search import match_rows, prefix_match_counts
+from lexicard.operators.sessions import sessionize
 from lexicard.sources.tables import search_terms, serving_rows
 
 CATALOGUE_COLUMNS = ["name", "multiverseid", "imageUrl"]
@@ -264,3 +265,48 @@ SELECT term_id, any_value(session_id) AS session_id, any_value(typed_at) AS type
 FROM search_terms GROUP BY term_id
 HAVING epoch_us(any_value(received_at)) - epoch_us(any_value(typed_at)) > 3600000000
 """
+
+
+def search_sessions(terms: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """One row per search session: its key, start, end, events and final term."""
+    ev = terms.select("term_id", "session_id", "typed_at", "term").dropDuplicates(["term_id"])
+    s = sessionize(ev, "session_id", "typed_at", "term_id", gap_seconds=gap_seconds)
+    last = F.struct("typed_at", "term_id")
+    return s.groupBy("session_id", "session_start").agg(
+        F.max("typed_at").alias("session_end"),
+        F.count(F.lit(1)).alias("events"),
+        F.max_by("term", last).alias("final_term"))
+
+
+def search_session_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every search session's final term, its route and how many served rows it finds."""
+    sessions = search_sessions(search_terms(spark, data_dir))
+    final = (sessions.withColumn("route", route("final_term"))
+             .withColumn("prefix", search_prefix("final_term")))
+    counted = match_counts(final, serve_catalogue(spark, data_dir))
+    return counted.select("session_id", "session_start", "final_term", "route", "matches")
+
+SEARCH_SESSION_OUTCOMES_SQL = _ROUTES + """
+, ordered AS (
+  SELECT r.*, e.session_id, e.typed_at,
+         lag(e.typed_at) OVER (PARTITION BY e.session_id ORDER BY e.typed_at, r.term_id) AS prev
+  FROM routes r JOIN (SELECT term_id, any_value(session_id) AS session_id,
+                             any_value(typed_at) AS typed_at
+                      FROM search_terms GROUP BY term_id) e USING (term_id)),
+flagged AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR typed_at - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+              OVER (PARTITION BY session_id ORDER BY typed_at, term_id) AS n
+  FROM ordered),
+sess AS (
+  SELECT session_id, min(typed_at) AS session_start,
+         arg_max(term_id, (typed_at, term_id)) AS last_id
+  FROM flagged GROUP BY session_id, n),
+fin AS (SELECT s.session_id, s.session_start, r.term AS final_term, r.route, r.prefix
+        FROM sess s JOIN routes r ON r.term_id = s.last_id)
+SELECT f.session_id, f.session_start, f.final_term, f.route,
+       CAST(count(s.imageUrl) AS BIGINT) AS matches
+FROM fin f LEFT JOIN served s
+  ON (f.route = 'name' AND starts_with(lower(s.name), f.prefix))
+  OR (f.route = 'id' AND starts_with(s.multiverseid, f.prefix))
+GROUP BY f.session_id, f.session_start, f.final_term, f.route
+"""

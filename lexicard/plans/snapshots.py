@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from lexicard.functions.dates import on_date, snapshot_date
 from lexicard.functions.language import canonical_language
 from lexicard.operators.catalogue import has_image, localize
-from lexicard.plans.catalogue import _two_dates
+from lexicard.operators.graph import connected_components
+from lexicard.operators.naive_bayes import text_tokens, train
+from lexicard.plans.catalogue import _two_dates, resolve_date
 from lexicard.schemas import CARD_COLUMNS, PARTITION_COLUMNS, TRANSLATION_COLUMNS
 from lexicard.sources.tables import card_snapshots, translation_snapshots
 
@@ -233,3 +235,52 @@ SELECT id, min(make_date(partition_year, partition_month, partition_day)) AS fir
             AS INTEGER) AS days_present
 FROM card_snapshots WHERE id IS NOT NULL GROUP BY id
 """
+
+
+def card_variation_groups(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
+    """Families of printings: cards of a date linked through their variations lists.
+
+    Nodes are the date's distinct card ids; an edge joins a card to each id
+    of its variations list that is also a node (taken undirected). Each card
+    gets the smallest id of its family and the family's size.
+    """
+    day = resolve_date(spark, data_dir, day)
+    cards = card_snapshots(spark, data_dir).where(on_date(day) & F.col("id").isNotNull())
+    nodes = cards.select("id").distinct()
+    links = (cards.select(F.col("id").alias("src"), F.explode("variations").alias("dst"))
+             .where(F.col("dst").isNotNull()).distinct())
+    edges = links.join(nodes.select(F.col("id").alias("dst")), "dst", "left_semi")
+    comp = connected_components(nodes, edges)
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return comp.join(sizes, "component").select(
+        "id", F.col("component").alias("group_id"), F.col("group_size").cast("long"))
+
+
+def _labelled(t: DataFrame) -> DataFrame:
+    return t.withColumn("label", canonical_language("language"))
+
+
+def language_guess(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guess the language of translations whose label is missing or misspelled.
+
+    A naive Bayes model learns from rows with a recognised label whose card
+    id begins with 0 to 7, using name, type, text and flavor. Every distinct
+    name among the other rows (card id NULL or beginning with 8 to f) gets
+    a prediction from the texts of its rows.
+    """
+    t = _labelled(translation_snapshots(spark, data_dir).select(
+        "name", "type", "text", "flavor", "language", "cardid"))
+    # Snapshots repeat most rows on every date: each distinct text is
+    # tokenized once and counted with its number of copies.
+    train_rows = (t.where(F.col("label").isNotNull() & F.col("cardid").rlike("^[0-7]"))
+                  .groupBy("label", "name", "type", "text", "flavor")
+                  .agg(F.count(F.lit(1)).alias("copies"))
+                  .select("label", "copies",
+                          text_tokens("name", "type", "text", "flavor").alias("tokens")))
+    model = train(train_rows, "label", "tokens", weight="copies")
+    others = t.where((F.col("cardid").isNull() | F.col("cardid").rlike("^[89a-f]"))
+                     & F.col("name").isNotNull())
+    docs = (others.select("name", "type", "text", "flavor").distinct()
+            .select("name", text_tokens("name", "type", "text", "flavor").alias("tokens")))
+    return model.predict(docs, "name", "tokens").select(
+        "name", F.col("label").alias("predicted_language"))
