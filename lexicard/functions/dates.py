@@ -41,26 +41,36 @@ def partition_path(day: _dt.date) -> str:
     return f"partition_year={day.year}/partition_month={day.month}/partition_day={day.day}"
 
 
+def _date_key() -> Column:
+    return (F.col("partition_year") * 10000 + F.col("partition_month") * 100
+            + F.col("partition_day"))
+
+
+def _from_key(k: int) -> _dt.date:
+    return _dt.date(k // 10000, (k // 100) % 100, k % 100)
+
+
 def snapshot_dates(df: DataFrame) -> list[_dt.date]:
     """Distinct snapshot dates of a table, ascending.
 
-    Only the three partition columns are read, and the result has one row
-    per stored day, so it is small whatever the table's size.
+    One partial aggregate over the three partition columns: each task sends
+    the set of dates it saw, so the driver receives one row whose size is
+    the number of stored days, whatever the table's size.
     """
-    rows = (df.select("partition_year", "partition_month", "partition_day").distinct()
-            .orderBy("partition_year", "partition_month", "partition_day").collect())
-    return [_dt.date(r[0], r[1], r[2]) for r in rows]
+    row = df.agg(F.array_sort(F.collect_set(_date_key())).alias("d")).first()
+    return [_from_key(k) for k in (row["d"] or [])]
 
 
 def latest_dates(df: DataFrame, n: int = 1) -> list[_dt.date]:
     """The ``n`` latest snapshot dates, oldest first."""
-    rows = (df.select("partition_year", "partition_month", "partition_day").distinct()
-            .orderBy(F.desc("partition_year"), F.desc("partition_month"), F.desc("partition_day"))
-            .limit(n).collect())
-    dates = [_dt.date(r[0], r[1], r[2]) for r in rows]
+    if n == 1:
+        k = df.agg(F.max(_date_key())).first()[0]
+        dates = [] if k is None else [_from_key(k)]
+    else:
+        dates = snapshot_dates(df)[-n:]
     if len(dates) < n:
         raise ValueError(f"need {n} snapshot dates, found {len(dates)}")
-    return sorted(dates)
+    return dates
 
 
 def latest_date(df: DataFrame) -> _dt.date:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexicard.operators.skew import hot_keys, salted_join
+from lexicard.operators.skew import skew_join
 
 
 def has_image(url: Column | str = "imageUrl") -> Column:
@@ -33,14 +33,16 @@ def pair_translations(cards: DataFrame, translations: DataFrame, *,
                       card_columns: list[str], translation_columns: dict[str, str],
                       translation_filter: Column | None = None,
                       extra_keys: list[str] | None = None,
-                      skew_share: float = 0.01) -> DataFrame:
+                      hot: list | None = None, skew_share: float = 0.01) -> DataFrame:
     """Inner join of card rows to translation rows on ``id = cardid``.
 
     ``card_columns`` are kept under their names; ``translation_columns`` maps
     a translation column to its output name. ``extra_keys`` are further
     equality keys present on both sides (the snapshot date, when several
     dates are joined at once: a card of one date never meets a translation
-    of another). Hot card ids on the translation side are salted.
+    of another). A card id holding a large share of the translations is
+    split over several tasks (see ``skew_join``); ``hot`` names such ids
+    when they are known.
     """
     extra_keys = extra_keys or []
     t = translations
@@ -57,8 +59,8 @@ def pair_translations(cards: DataFrame, translations: DataFrame, *,
     cond = F.col("_t_cardid") == F.col("_c_id")
     for k in extra_keys:
         cond = cond & (F.col(f"_t_{k}") == F.col(f"_c_{k}"))
-    hot = hot_keys(t, "_t_cardid", min_share=skew_share)
-    joined = salted_join(t, c, cond, big_key="_t_cardid", small_key="_c_id", hot=hot)
+    joined = skew_join(t, c, cond, big_key="_t_cardid", small_key="_c_id", hot=hot,
+                       min_share=skew_share)
     return joined.select(
         *[F.col(f"_c_{k}").alias(k) for k in extra_keys],
         *[F.col(name) for name in card_columns],
