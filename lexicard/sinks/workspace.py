@@ -16,7 +16,7 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``."""
+    """The shared folder named by ``spark.checkpoint.dir`` (or set with ``setCheckpointDir``)."""
     root = None
     try:
         root = spark.conf.get(CHECKPOINT_KEY, None)
@@ -27,6 +27,9 @@ def shared_root(spark: SparkSession) -> str:
             root = spark.sparkContext.getConf().get(CHECKPOINT_KEY)
         except Exception:
             root = None
+    if not root:
+        # A folder named at run time with SparkContext.setCheckpointDir.
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set; name a shared folder for job output")
