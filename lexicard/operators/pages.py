@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lexicard.schemas import CARD_COLUMNS, PAGE, TRANSLATION_FIELDS
 from lexicard.functions.dates import date_parts
+from lexicard.sinks.workspace import ensure_checkpoint_dir
 
 
 class PageFetchError(RuntimeError):
@@ -62,6 +63,16 @@ def summarize_fetches(fetches: DataFrame, keep_body: bool = True) -> DataFrame:
         F.max_by("http_status", order).alias("last_status"))
 
 
+def materialize(summary: DataFrame) -> DataFrame:
+    """Store a page summary in the shared checkpoint folder and read it from there.
+
+    Jobs that both check the pages and then use them would otherwise parse
+    every body twice; the stored summary is parsed once.
+    """
+    ensure_checkpoint_dir(summary.sparkSession)
+    return summary.checkpoint(eager=True)
+
+
 def require_valid_pages(summary: DataFrame, limit: int = 20) -> None:
     """Fail, naming run dates and pages, if any page has no valid fetch.
 
