@@ -10,6 +10,7 @@ from lexicard.functions.search import (ROUTE_ID, ROUTE_NAME, ROUTE_NONE, id_matc
                                        id_prefix, name_matches, route, search_prefix)
 from lexicard.operators.search import match_rows, prefix_match_counts
 from lexicard.operators.sessions import sessionize
+from lexicard.operators.sketches import heavy_hitters
 from lexicard.sources.tables import search_terms, serving_rows
 
 CATALOGUE_COLUMNS = ["name", "multiverseid", "imageUrl"]
@@ -160,19 +161,21 @@ def search_delivery_delay_quantiles(spark: SparkSession, data_dir: str,
                       F.col("q")[1].alias("p95"), F.col("q")[2].alias("p99"))
 
 
-def approx_top_search_terms(spark: SparkSession, data_dir: str, support: float = 0.0015) -> DataFrame:
-    """Terms typed in at least ``support`` of the non-empty events.
+def approx_top_search_terms(spark: SparkSession, data_dir: str, support: float = 0.0015,
+                            max_error: float = 0.0005) -> DataFrame:
+    """Terms typed most often, found with bounded-memory Space-Saving summaries.
 
-    Counting is a partial hash aggregate: each map task reduces its rows to
-    one per term before the shuffle, so a term typed in a third of all
-    events costs one row per task, and memory per task is bounded by spill.
+    Events are distinct term_ids with a non-empty term. Each estimate is at
+    least the term's true count and at most ``max_error`` of all events above
+    it; terms whose estimate reaches ``support`` of all events are listed, so
+    every term at ``support + max_error`` or more is listed and none below
+    ``support - max_error``.
     """
     ev = (search_terms(spark, data_dir).select("term_id", "term").dropDuplicates(["term_id"])
           .where(F.col("term").isNotNull() & (F.col("term") != "")))
-    counts = ev.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    return (counts.where(F.col("n") >= F.lit(support * total))
-            .select("term", F.col("n").cast("double").alias("approx_events")))
+    hits = heavy_hitters(ev, "term", support, max_error)
+    return hits.select(F.col("item").alias("term"),
+                       F.col("estimate").cast("double").alias("approx_events"))
 
 
 # DuckDB statements stating what the jobs above return, over the tables

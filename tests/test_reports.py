@@ -147,3 +147,21 @@ def test_legacy_layout_reads_every_record(spark, scratch):
     assert {(r["partition_year"], r["partition_month"], r["partition_day"]) for r in rows} == {(2022, 11, 5)}
     x1 = [r for r in rows if r["id"] == "x1"][0]
     assert x1["name"] == 'a, "b"\nnext' and x1["multiverseid"] == "12" and x1["cmc"] == 2.5
+
+
+def test_space_saving_bounds_on_skewed_stream(spark):
+    from lexicard.operators.sketches import heavy_hitters
+    # A made-up stream: one item holds a third, a few are frequent, a long tail is rare.
+    items = (["hot"] * 30000 + [f"warm{i}" for i in range(20) for _ in range(600)]
+             + [f"rare{i}" for i in range(48000)])
+    df = spark.createDataFrame([(x,) for x in items], "item string").repartition(6)
+    n = len(items)
+    got = {r["item"]: r["estimate"] for r in heavy_hitters(df, "item", 0.0015, 0.0005).collect()}
+    true = collections.Counter(items)
+    for item, c in true.items():
+        if c >= 0.002 * n:
+            assert item in got
+        if c < 0.001 * n:
+            assert item not in got
+    for item, est in got.items():
+        assert true[item] <= est <= true[item] + 0.0005 * n
