@@ -62,8 +62,7 @@ def search_name(spark: SparkSession, data_dir: str, term: str = "amb") -> DataFr
 def search_id(spark: SparkSession, data_dir: str, term: str = "13") -> DataFrame:
     """Identifier prefix search for a numeric term, read the way the browser reads numbers."""
     served = serve_catalogue(spark, data_dir)
-    prefix = spark.range(1).select(id_prefix(F.lit(term)).alias("p")).first()["p"]
-    return served.where(id_matches("multiverseid", prefix))
+    return served.where(id_matches("multiverseid", id_prefix(F.lit(term))))
 
 
 def search_events(terms: DataFrame) -> DataFrame:

@@ -189,3 +189,32 @@ def test_backfill_resumes_and_isolates_failures(spark, fetches, scratch):
     again = backfill(spark, log, root)
     assert [again[dt.date(2025, 6, d)] for d in (9, 10)] == ["skipped", "skipped"]
     assert BackfillError({dt.date(2025, 6, 11): "x"}).failures
+
+
+def test_jdbc_parallel_read_covers_every_row_once(spark, scratch):
+    target = embedded_derby(os.path.join(scratch, "db"))
+    rows = [("Amber", "1", "u"), ("bolt", "2", "v"), ("", "3", "w"), ("Zed", "4", "x")]
+    target.load(spark.createDataFrame(rows, "name string, multiverseid string, imageUrl string"))
+    parts = ['"name" < \'M\'', '"name" >= \'M\'']
+    df = target.read(spark, predicates=parts)
+    assert df.rdd.getNumPartitions() == 2
+    assert sorted(map(tuple, df.collect())) == sorted(rows)
+
+
+def test_json_snapshots_read_numbers_as_text(spark, scratch):
+    from lexicard.schemas import TRANSLATIONS
+    from lexicard.sinks.snapshots import write_snapshot
+    _, trans = split(fetch_log(spark, [(1, RUN, 1, 150, at(10), 200, PAGE_1)]))
+    root = os.path.join(scratch, "json")
+    write_snapshot(trans, root, RUN, fmt="json")
+    back = read_snapshot(spark, root, TRANSLATIONS, RUN, fmt="json")
+    assert sorted(map(repr, map(tuple, back.collect()))) == sorted(
+        map(repr, map(tuple, trans.collect())))
+    # A raw record with a JSON number in a text field reads as its digits.
+    raw = os.path.join(scratch, "raw", "partition_year=2025", "partition_month=6", "partition_day=9")
+    os.makedirs(raw)
+    with open(os.path.join(raw, "part-0.json"), "w") as f:
+        f.write('{"name": "x", "multiverseid": 4000000000, "cardid": "a1"},\n'
+                '{"name": "y", "language": "German"}')
+    got = read_snapshot(spark, os.path.join(scratch, "raw"), TRANSLATIONS, RUN, fmt="json").collect()
+    assert sorted((r["name"], r["multiverseid"]) for r in got) == [("x", "4000000000"), ("y", None)]
