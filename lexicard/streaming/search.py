@@ -67,7 +67,11 @@ def new_events(spark: SparkSession, batch: DataFrame, batch_id: int, paths: Sear
     """Events of the batch not stored by an earlier batch (copies dropped)."""
     ev = (batch.select("term_id", "session_id", "typed_at", "received_at", "term")
           .dropDuplicates(["term_id"]).withColumn("typed_date", utc_date("typed_at")))
-    seen = read_log(spark, paths.events, EVENTS, before=batch_id).select("typed_date", "term_id")
+    # The typing dates of one micro-batch are few (events arrive at most a
+    # few days late); naming them prunes the stored events to those folders.
+    days = ev.agg(F.collect_set("typed_date").alias("d")).first()["d"] or []
+    seen = (read_log(spark, paths.events, EVENTS, before=batch_id)
+            .where(F.col("typed_date").isin(days)).select("typed_date", "term_id"))
     return ev.join(seen, ["typed_date", "term_id"], "left_anti")
 
 
