@@ -11,6 +11,8 @@ from lexicard.functions.search import (ROUTE_ID, ROUTE_NAME, ROUTE_NONE, id_matc
 from lexicard.operators.search import match_rows, prefix_match_counts
 from lexicard.operators.sessions import sessionize
 from lexicard.operators.sketches import heavy_hitters
+from lexicard.sinks.search_index import write_search_index
+from lexicard.sinks.workspace import job_dir
 from lexicard.sources.tables import search_terms, serving_rows
 
 CATALOGUE_COLUMNS = ["name", "multiverseid", "imageUrl"]
@@ -312,3 +314,14 @@ FROM fin f LEFT JOIN served s
   OR (f.route = 'id' AND starts_with(s.multiverseid, f.prefix))
 GROUP BY f.session_id, f.session_start, f.final_term, f.route
 """
+
+
+def catalogue_search_index(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Store the served catalogue sorted by its search keys; returns the stored rows.
+
+    Later name and identifier searches read only the files and row groups
+    whose key range can hold the prefix (``search_name_indexed``).
+    """
+    path = path or job_dir(spark, "catalogue_search_index")
+    write_search_index(serve_catalogue(spark, data_dir), path)
+    return spark.read.parquet(f"{path}/by_name").select(*CATALOGUE_COLUMNS, "name_key")
