@@ -7,6 +7,7 @@ from lexicard.functions.search import id_prefix, route, search_prefix
 from lexicard.operators.search import prefix_match_counts
 from lexicard.plans.search import distinct_catalogue, match_counts, search_events
 
+# Served rows made up for the test.
 SERVED = [
     ("Amber Drake", "130", "img/de/a1"),
     ("amber gate", "1305", "img/de/a2"),
