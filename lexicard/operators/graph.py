@@ -37,14 +37,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
                            .groupBy(F.col("src").alias("id"))
                            .agg(F.min("label").alias("n_label")))
         step = (labels.join(from_neighbours, "id", "left")
-                .select("id", F.least("label", F.coalesce("n_label", "label")).alias("label")))
+                .select("id", F.col("label").alias("old"),
+                        F.least("label", F.coalesce("n_label", "label")).alias("label")))
         hop = step.select(F.col("id").alias("label"), F.col("label").alias("label_of_label"))
         jumped = (step.join(hop, "label", "left")
                   .select("id", F.least("label", F.coalesce("label_of_label", "label"))
-                          .alias("label"))).checkpoint(eager=True)
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if not changed:
+                          .alias("label"), "old")
+                  .withColumn("changed", F.col("label") != F.col("old"))).checkpoint(eager=True)
+        # The round's own output says whether any label moved: reading it
+        # from the checkpoint costs no further join.
+        moved = jumped.where(F.col("changed")).limit(1).count()
+        labels = jumped.select("id", "label")
+        if not moved:
             return labels.withColumnRenamed("label", "component")
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")

@@ -165,3 +165,17 @@ def test_space_saving_bounds_on_skewed_stream(spark):
             assert item not in got
     for item, est in got.items():
         assert true[item] <= est <= true[item] + 0.0005 * n
+
+
+def test_connected_components_long_chain_and_isolated(spark):
+    from lexicard.operators.graph import connected_components
+    # A made-up graph: a 60-node chain listed from its far end, a triangle, an isolated node.
+    chain = [f"n{i:03d}" for i in range(60)]
+    edges = [(chain[i + 1], chain[i]) for i in reversed(range(59))] + [
+        ("t1", "t2"), ("t2", "t3"), ("t3", "t1")]
+    nodes = spark.createDataFrame([(x,) for x in chain + ["t1", "t2", "t3", "solo"]], "id string")
+    e = spark.createDataFrame(edges, "src string, dst string")
+    got = {r["id"]: r["component"] for r in connected_components(nodes, e).collect()}
+    assert all(got[x] == "n000" for x in chain)
+    assert got["t1"] == got["t2"] == got["t3"] == "t1"
+    assert got["solo"] == "solo"
