@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexicard.schemas import CARD_COLUMNS, PAGE, TRANSLATION_FIELDS
+from lexicard.schemas import CARD_COLUMNS, PAGE, PAGE_CARD, TRANSLATION_FIELDS
 from lexicard.functions.dates import date_parts
 from lexicard.sinks.workspace import ensure_checkpoint_dir
 
@@ -25,20 +25,25 @@ class PageFetchError(RuntimeError):
     """Raised when a page of a run has no valid fetch."""
 
 
-def parse_page(body: Column | str) -> Column:
-    """The parsed page, or NULL ``cards`` when the body is not a usable page.
+def page_cards(body: Column | str) -> Column:
+    """The ``cards`` array of a page body; NULL unless the body is an object with such an array.
 
-    Keys are matched case-sensitively, undeclared keys are dropped, and a
-    JSON number read into a STRING field keeps its literal text.
+    The typed parse handles a normal page in one pass. If it fails, the
+    body is read again with each element kept as raw JSON text, so a page
+    whose array holds something other than card objects still counts as a
+    page: those elements become NULL cards and the others are parsed one by
+    one. ``coalesce`` evaluates that second reading only when the first
+    gave NULL.
     """
     b = F.col(body) if isinstance(body, str) else body
-    return F.from_json(b, PAGE)
+    typed = F.from_json(b, PAGE)["cards"]
+    loose = F.from_json(b, "cards ARRAY<STRING>")["cards"]
+    return F.coalesce(typed, F.transform(loose, lambda e: F.from_json(e, PAGE_CARD)))
 
 
 def check_fetches(fetches: DataFrame) -> DataFrame:
     """Adds ``_cards`` (the parsed array) and ``valid`` to each fetch."""
-    parsed = parse_page("body")
-    return (fetches.withColumn("_cards", parsed["cards"])
+    return (fetches.withColumn("_cards", page_cards("body"))
             .withColumn("valid", (F.col("http_status") == 200) & F.col("_cards").isNotNull()))
 
 

@@ -218,3 +218,24 @@ def test_json_snapshots_read_numbers_as_text(spark, scratch):
                 '{"name": "y", "language": "German"}')
     got = read_snapshot(spark, os.path.join(scratch, "raw"), TRANSLATIONS, RUN, fmt="json").collect()
     assert sorted((r["name"], r["multiverseid"]) for r in got) == [("x", "4000000000"), ("y", None)]
+
+
+def test_field_audit_types_and_declared(spark, scratch):
+    from lexicard.plans.pages import page_field_audit
+    # A made-up fetch log with undeclared keys, nulls, booleans and a stray non-object element.
+    body = json.dumps({"cards": [
+        {"id": "a", "cmc": 2.5, "multiverseid": 12, "colors": None, "legalities": [],
+         "rulings": [{"text": "x"}], "promo": True, "extra": {"k": 1}},
+        {"id": 7, "Name": "case differs"}, "not a card"]})
+    folder = os.path.join(scratch, "tables")
+    os.makedirs(folder)
+    fetch_log(spark, [(1, RUN, 1, 150, at(10), 200, body)]).write.parquet(
+        os.path.join(folder, "api_pages.parquet"))
+    got = {(r["field"], r["json_type"]): (r["records"], r["declared"])
+           for r in page_field_audit(spark, folder).collect()}
+    assert got == {
+        ("id", "string"): (1, True), ("id", "number"): (1, True), ("cmc", "number"): (1, True),
+        ("multiverseid", "number"): (1, True), ("colors", "null"): (1, True),
+        ("legalities", "array"): (1, True), ("rulings", "array"): (1, False),
+        ("promo", "boolean"): (1, False), ("extra", "object"): (1, False),
+        ("Name", "string"): (1, False)}
