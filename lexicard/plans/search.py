@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lexicard.functions.search import (ROUTE_ID, ROUTE_NAME, ROUTE_NONE, id_matches,
                                        id_prefix, name_matches, route, search_prefix)
-from lexicard.operators.search import match_rows, prefix_match_counts
+from lexicard.operators.search import catalogue_prefix_counts, match_rows
 from lexicard.operators.sessions import sessionize
 from lexicard.operators.sketches import heavy_hitters
 from lexicard.sinks.search_index import write_search_index
@@ -82,11 +82,12 @@ def search_term_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_counts(events: DataFrame, served: DataFrame) -> DataFrame:
     """Per event, the number of served rows its term matches (0 for route 'none').
 
-    Matches are counted once per distinct (route, prefix), then joined back
-    to the events, so a prefix typed a million times is matched once.
+    Catalogue rows are counted once per (route, prefix) they can be found
+    by, and events look their prefix up in those counts with one join, so
+    each input is read once and a prefix typed a million times is counted
+    once.
     """
-    counts = prefix_match_counts(events.select("route", "prefix"), served)
-    joined = events.join(counts, ["route", "prefix"], "left")
+    joined = events.join(catalogue_prefix_counts(served), ["route", "prefix"], "left")
     return joined.withColumn("matches", F.coalesce(F.col("matches"), F.lit(0)).cast("long"))
 
 
@@ -108,10 +109,9 @@ def search_zero_result_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     events = search_events(search_terms(spark, data_dir).select("term_id", "term"))
     per_prefix = (events.where(F.col("route").isin(ROUTE_NAME, ROUTE_ID))
                   .groupBy("route", "prefix").agg(F.count(F.lit(1)).alias("events")))
-    counts = prefix_match_counts(per_prefix.select("route", "prefix"),
-                                 serve_catalogue(spark, data_dir))
-    return (per_prefix.join(counts.where(F.col("matches") == 0), ["route", "prefix"], "left_semi")
-            .select("route", "prefix", "events"))
+    found = catalogue_prefix_counts(serve_catalogue(spark, data_dir))
+    return per_prefix.join(found, ["route", "prefix"], "left_anti").select(
+        "route", "prefix", "events")
 
 
 def search_top_prefixes(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
