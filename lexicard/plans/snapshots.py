@@ -92,32 +92,32 @@ def snapshot_card_diff(spark: SparkSession, data_dir: str, day1=None, day2=None)
     """Cards added, removed or changed between two dates, with the changed columns.
 
     A card's version on a date is its set of distinct rows; per column, the
-    set of distinct values (NULL counted as a value). Both dates are
-    reduced to one row per (id, date) in a single aggregate, and the two
-    dates are then paired by a full outer join on id.
+    set of distinct values (NULL counted as a value: each value is wrapped
+    in a struct, and only the struct of the other date is NULL). Everything
+    is one aggregate per id over the rows of both dates, with no join.
     """
     day1, day2 = _two_dates(spark, data_dir, day1, day2)
     cards = card_snapshots(spark, data_dir).where(
         (on_date(day1) | on_date(day2)) & F.col("id").isNotNull())
-    tagged = cards.select(*CARD_COLUMNS, (on_date(day2)).alias("_second"))
-    sets = [F.array_sort(F.collect_set(F.struct(F.col(c).alias("v")))).alias(f"_s_{c}")
-            for c in CARD_COLUMNS]
-    rows = F.array_sort(F.collect_set(F.struct(*CARD_COLUMNS))).alias("_rows")
-    per = tagged.groupBy("id", "_second").agg(rows, *sets)
-    old = per.where(~F.col("_second")).select(
-        F.col("id").alias("_o_id"), *[F.col(c).alias("o" + c) for c in per.columns[2:]])
-    new = per.where(F.col("_second")).select(
-        F.col("id").alias("_n_id"), *[F.col(c).alias("n" + c) for c in per.columns[2:]])
-    j = old.join(new, F.col("_o_id") == F.col("_n_id"), "full_outer")
-    status = (F.when(F.col("_o_id").isNull(), F.lit("added"))
-              .when(F.col("_n_id").isNull(), F.lit("removed"))
+    first, second = on_date(day1), on_date(day2)
+
+    def values(when, cols):
+        return F.array_sort(F.collect_set(F.when(when, F.struct(*cols))))
+
+    aggs = [F.max(first.cast("int")).alias("_on1"), F.max(second.cast("int")).alias("_on2"),
+            values(first, CARD_COLUMNS).alias("_rows1"), values(second, CARD_COLUMNS).alias("_rows2")]
+    for c in CARD_COLUMNS:
+        aggs += [values(first, [F.col(c).alias("v")]).alias(f"_a_{c}"),
+                 values(second, [F.col(c).alias("v")]).alias(f"_b_{c}")]
+    per = cards.groupBy("id").agg(*aggs)
+    status = (F.when(F.col("_on1") == 0, F.lit("added"))
+              .when(F.col("_on2") == 0, F.lit("removed"))
               .otherwise(F.lit("changed")))
     changed = F.array_compact(F.array(*[
-        F.when(F.col(f"o_s_{c}") != F.col(f"n_s_{c}"), F.lit(c)) for c in CARD_COLUMNS]))
-    out = j.select(F.coalesce("_o_id", "_n_id").alias("id"), status.alias("status"),
-                   F.when(status == "changed", changed).alias("changed_columns"),
-                   (F.col("o_rows") == F.col("n_rows")).alias("_same"))
-    return out.where(~F.coalesce(F.col("_same"), F.lit(False))).drop("_same")
+        F.when(F.col(f"_a_{c}") != F.col(f"_b_{c}"), F.lit(c)) for c in CARD_COLUMNS]))
+    out = per.where(F.col("_rows1") != F.col("_rows2"))
+    return out.select("id", status.alias("status"),
+                      F.when(status == "changed", changed).alias("changed_columns"))
 
 
 def snapshot_translation_diff(spark: SparkSession, data_dir: str, day1=None, day2=None) -> DataFrame:
