@@ -30,6 +30,8 @@ import urllib.request
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from lexicard.sinks.workspace import ensure_checkpoint_dir
+
 FETCH_LOG_SCHEMA = ("fetch_id bigint, run_date date, page int, page_size int, "
                     "fetched_at timestamp, http_status int, body string")
 
@@ -109,8 +111,16 @@ def register(spark) -> None:
 
 
 def read_pages(spark, url: str, first: int, last: int, run_date: str | None = None,
-               page_size: int = 150, pages_per_partition: int = 8, **options):
-    """Fetch a run's pages in parallel and return its fetch log."""
+               page_size: int = 150, pages_per_partition: int = 8, store: bool = True,
+               **options):
+    """Fetch a run's pages in parallel and return its fetch log.
+
+    With ``store`` (the default) the responses are written once to the
+    shared checkpoint folder and read from there: the API is called once per
+    page however many Spark actions follow, every action sees the same
+    responses, and a lost executor's work is recovered from storage instead
+    of being fetched again.
+    """
     register(spark)
     reader = (spark.read.format("paged_card_api").option("url", url)
               .option("first", first).option("last", last).option("page_size", page_size)
@@ -119,4 +129,8 @@ def read_pages(spark, url: str, first: int, last: int, run_date: str | None = No
         reader = reader.option("run_date", run_date)
     for k, v in options.items():
         reader = reader.option(k, v)
-    return reader.load()
+    log = reader.load()
+    if store:
+        ensure_checkpoint_dir(spark)
+        log = log.checkpoint(eager=True)
+    return log

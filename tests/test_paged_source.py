@@ -18,7 +18,12 @@ def test_pages_fetched_in_parallel_and_missing_page_logged(spark, scratch):
     log = read_pages(spark, url, 1, 4, run_date="2025-06-09", pages_per_partition=2,
                      retries=1, backoff=0)
     rows = log.collect()
-    assert log.rdd.getNumPartitions() == 2
+    # Stored once: a page changed after the fetch does not change the log.
+    with open(os.path.join(scratch, "page-2.json"), "w") as f:
+        json.dump({"cards": [{"id": "changed"}]}, f)
+    assert sorted(map(tuple, log.collect())) == sorted(map(tuple, rows))
+    assert read_pages(spark, url, 1, 4, run_date="2025-06-09", pages_per_partition=2,
+                      retries=0, store=False).rdd.getNumPartitions() == 2
     assert sorted((r["page"], r["http_status"]) for r in rows) == [
         (1, 200), (2, 200), (3, 0), (3, 0), (4, 200)]
     summary = summarize_fetches(log)
@@ -27,3 +32,4 @@ def test_pages_fetched_in_parallel_and_missing_page_logged(spark, scratch):
     assert ids == ["a", "b", "c"]
     again = read_pages(spark, url, 1, 4, run_date="2025-06-09", retries=1, backoff=0)
     assert sorted(r["fetch_id"] for r in again.collect()) == sorted(r["fetch_id"] for r in rows)
+    assert "changed" in [r["body"] for r in again.collect() if r["page"] == 2][0]
