@@ -25,26 +25,37 @@ def sessionize(events: DataFrame, key: str, ts: str, tie: str, *,
 
     ``tie`` orders events with equal ``ts``. Two events exactly ``gap`` apart
     belong to the same session.
+
+    Pass 1, a window over (key, chunk), marks events more than ``gap`` after
+    their predecessor in the same chunk. A summary per (key, chunk) holds the
+    chunk's first and last time and its last marked start; a window over the
+    summary (one row per chunk) decides whether each chunk's first event
+    starts a session and carries the latest start into later chunks. Pass 2
+    joins the summary back and takes the running latest start.
     """
     gap_us = gap_seconds * 1_000_000
     chunk_us = chunk_seconds * 1_000_000
-    ev = events.withColumn("_us", F.unix_micros(ts)).withColumn(
-        "_chunk", F.floor(F.col("_us") / F.lit(chunk_us)))
-    by_key = Window.partitionBy(key).orderBy("_chunk")
-    chunks = (ev.groupBy(key, "_chunk").agg(F.max("_us").alias("_chunk_max"))
-              .withColumn("_prev_chunk_max", F.lag("_chunk_max").over(by_key))
-              .select(key, "_chunk", "_prev_chunk_max"))
     in_chunk = Window.partitionBy(key, "_chunk").orderBy("_us", tie)
-    ev = ev.join(chunks, [key, "_chunk"])
-    prev = F.coalesce(F.lag("_us").over(in_chunk), F.col("_prev_chunk_max"))
-    ev = ev.withColumn("_start", prev.isNull() | ((F.col("_us") - prev) > F.lit(gap_us)))
-    starts = (ev.groupBy(key, "_chunk")
-              .agg(F.max(F.when(F.col("_start"), F.col("_us"))).alias("_last_start"))
-              .withColumn("_carried", F.last("_last_start", ignorenulls=True).over(
-                  by_key.rowsBetween(Window.unboundedPreceding, -1)))
-              .select(key, "_chunk", "_carried"))
-    running = F.max(F.when(F.col("_start"), F.col("_us"))).over(
+    ev = (events.withColumn("_us", F.unix_micros(ts))
+          .withColumn("_chunk", F.floor(F.col("_us") / F.lit(chunk_us))))
+    ev = ev.withColumn("_inner_start",
+                       (F.col("_us") - F.lag("_us").over(in_chunk)) > F.lit(gap_us))
+    by_key = Window.partitionBy(key).orderBy("_chunk")
+    summary = ev.groupBy(key, "_chunk").agg(
+        F.min("_us").alias("_first"), F.max("_us").alias("_last"),
+        F.max(F.when(F.col("_inner_start"), F.col("_us"))).alias("_last_inner"))
+    prev_last = F.lag("_last").over(by_key)
+    summary = summary.withColumn(
+        "_first_starts", prev_last.isNull() | ((F.col("_first") - prev_last) > F.lit(gap_us)))
+    summary = summary.withColumn(
+        "_chunk_last_start",
+        F.coalesce(F.col("_last_inner"), F.when(F.col("_first_starts"), F.col("_first"))))
+    summary = summary.withColumn("_carried", F.last("_chunk_last_start", ignorenulls=True).over(
+        by_key.rowsBetween(Window.unboundedPreceding, -1)))
+    ev = ev.join(summary.select(key, "_chunk", "_first_starts", "_carried"), [key, "_chunk"])
+    first_in_chunk = F.lag("_us").over(in_chunk).isNull()
+    starts = F.coalesce(F.col("_inner_start"), F.lit(False)) | (first_in_chunk & F.col("_first_starts"))
+    running = F.max(F.when(starts, F.col("_us"))).over(
         in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ev = ev.join(starts, [key, "_chunk"]).withColumn(
-        "session_start", F.timestamp_micros(F.coalesce(running, F.col("_carried"))))
-    return ev.drop("_us", "_chunk", "_prev_chunk_max", "_start", "_carried")
+    ev = ev.withColumn("session_start", F.timestamp_micros(F.coalesce(running, F.col("_carried"))))
+    return ev.drop("_us", "_chunk", "_inner_start", "_first_starts", "_carried")
