@@ -179,3 +179,19 @@ def test_connected_components_long_chain_and_isolated(spark):
     assert all(got[x] == "n000" for x in chain)
     assert got["t1"] == got["t2"] == got["t3"] == "t1"
     assert got["solo"] == "solo"
+
+
+def test_catalogue_join_with_salted_hot_card_equals_default(spark):
+    from lexicard.operators.catalogue import pair_translations
+    from lexicard.plans.catalogue import resolve_date
+    from lexicard.sources.tables import snapshot_pair
+    data = sf_dir("sf0.01")
+    cards, trans = snapshot_pair(spark, data, resolve_date(spark, data))
+    hot = hot_keys(trans, "cardid", min_share=0.05, min_rows=10)
+    assert hot, "the tables hold one card id with a large share of translations"
+    kwargs = dict(card_columns=["id", "name", "multiverseid"],
+                  translation_columns={"language": "language", "imageUrl": "imageUrl"})
+    plain = pair_translations(cards, trans, **kwargs)
+    salted = pair_translations(cards, trans, hot=hot, **kwargs)
+    assert collections.Counter(map(tuple, salted.collect())) == collections.Counter(
+        map(tuple, plain.collect()))
