@@ -31,7 +31,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     undirected = (edges.select("src", "dst")
                   .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
                   .where(F.col("src") != F.col("dst")).distinct()).checkpoint(eager=True)
-    labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint(eager=True)
+    labels = nodes.select("id", F.col("id").alias("label")).distinct()
     for _ in range(max_rounds):
         from_neighbours = (undirected.join(labels.withColumnRenamed("id", "dst"), "dst")
                            .groupBy(F.col("src").alias("id"))
