@@ -284,3 +284,19 @@ def language_guess(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("name", text_tokens("name", "type", "text", "flavor").alias("tokens")))
     return model.predict(docs, "name", "tokens").select(
         "name", F.col("label").alias("predicted_language"))
+
+CARD_VARIATION_GROUPS_SQL = """
+WITH RECURSIVE d AS (SELECT max(make_date(partition_year, partition_month, partition_day)) AS d
+                     FROM card_snapshots),
+c AS (SELECT id, variations FROM card_snapshots
+      WHERE make_date(partition_year, partition_month, partition_day) = (SELECT d FROM d)
+        AND id IS NOT NULL),
+nodes AS (SELECT DISTINCT id FROM c),
+edges AS (SELECT DISTINCT c.id AS a, v AS b
+          FROM c, unnest(c.variations) AS u(v) WHERE v IN (SELECT id FROM nodes)),
+und AS (SELECT a, b FROM edges UNION SELECT b, a FROM edges),
+reach(node, root) AS (SELECT id, id FROM nodes
+                      UNION SELECT und.b, reach.root FROM reach JOIN und ON reach.node = und.a),
+comp AS (SELECT node AS id, min(root) AS group_id FROM reach GROUP BY node)
+SELECT id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM comp
+"""
