@@ -300,3 +300,37 @@ reach(node, root) AS (SELECT id, id FROM nodes
 comp AS (SELECT node AS id, min(root) AS group_id FROM reach GROUP BY node)
 SELECT id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM comp
 """
+
+
+def _card_diff_sql() -> str:
+    """The card diff as one grouped statement, one pair of value lists per column."""
+    def q(c):
+        return f'"{c}"'
+    row = "{" + ", ".join(f"'{c}': {q(c)}" for c in CARD_COLUMNS) + "}"
+    sets = ",\n    ".join(
+        f"list_sort(list(DISTINCT {{'v': {q(c)}}}) FILTER (WHERE d = (SELECT d FROM d1))) AS a_{c}, "
+        f"list_sort(list(DISTINCT {{'v': {q(c)}}}) FILTER (WHERE d = (SELECT d FROM d2))) AS b_{c}"
+        for c in CARD_COLUMNS)
+    changed = ", ".join(f"CASE WHEN a_{c} IS DISTINCT FROM b_{c} THEN '{c}' END"
+                        for c in CARD_COLUMNS)
+    return f"""
+WITH ds AS (SELECT DISTINCT make_date(partition_year, partition_month, partition_day) AS d
+            FROM card_snapshots),
+d2 AS (SELECT max(d) AS d FROM ds),
+d1 AS (SELECT max(d) AS d FROM ds WHERE d < (SELECT d FROM d2)),
+c AS (SELECT *, make_date(partition_year, partition_month, partition_day) AS d FROM card_snapshots
+      WHERE id IS NOT NULL),
+per AS (
+  SELECT id, bool_or(d = (SELECT d FROM d1)) AS on1, bool_or(d = (SELECT d FROM d2)) AS on2,
+    list_sort(list(DISTINCT {row}) FILTER (WHERE d = (SELECT d FROM d1))) AS rows1,
+    list_sort(list(DISTINCT {row}) FILTER (WHERE d = (SELECT d FROM d2))) AS rows2,
+    {sets}
+  FROM c WHERE d IN ((SELECT d FROM d1), (SELECT d FROM d2)) GROUP BY id)
+SELECT id, CASE WHEN NOT on1 THEN 'added' WHEN NOT on2 THEN 'removed' ELSE 'changed' END AS status,
+       CASE WHEN on1 AND on2 THEN list_filter([{changed}], lambda x: x IS NOT NULL) END
+         AS changed_columns
+FROM per WHERE rows1 IS DISTINCT FROM rows2
+"""
+
+
+SNAPSHOT_CARD_DIFF_SQL = _card_diff_sql()
