@@ -325,3 +325,7 @@ def catalogue_search_index(spark: SparkSession, data_dir: str, path: str | None
     path = path or job_dir(spark, "catalogue_search_index")
     write_search_index(serve_catalogue(spark, data_dir), path)
     return spark.read.parquet(f"{path}/by_name").select(*CATALOGUE_COLUMNS, "name_key")
+
+CATALOGUE_SEARCH_INDEX_SQL = """
+SELECT DISTINCT name, multiverseid, imageUrl, lower(name) AS name_key FROM serving_rows
+"""
