@@ -239,3 +239,15 @@ def test_field_audit_types_and_declared(spark, scratch):
         ("legalities", "array"): (1, True), ("rulings", "array"): (1, False),
         ("promo", "boolean"): (1, False), ("extra", "object"): (1, False),
         ("Name", "string"): (1, False)}
+
+
+def test_file_table_publish_swaps_versions(spark, scratch):
+    from lexicard.sinks.serving import FileTable
+    target = FileTable(os.path.join(scratch, "serving"), "serving_files_test")
+    schema = "name string, multiverseid string, imageUrl string"
+    target.load(spark.createDataFrame([("x" * 70, "1", "old")], schema))
+    target.publish(spark.createDataFrame([("New", None, "v")], schema))
+    assert [tuple(r) for r in target.read(spark).collect()] == [("New", "", "v")]
+    with pytest.raises(WidthError):
+        target.publish(spark.createDataFrame([("ok", "12345678901", "u")], schema))
+    assert [tuple(r) for r in target.read(spark).collect()] == [("New", "", "v")]
