@@ -251,3 +251,20 @@ def test_file_table_publish_swaps_versions(spark, scratch):
     with pytest.raises(WidthError):
         target.publish(spark.createDataFrame([("ok", "12345678901", "u")], schema))
     assert [tuple(r) for r in target.read(spark).collect()] == [("New", "", "v")]
+
+
+def test_declared_table_shows_only_attached_dates(spark, scratch):
+    from lexicard.plans.refresh import attach_partition, declare_snapshot_table
+    from lexicard.sinks.snapshots import write_snapshot
+    cards, _ = split(fetch_log(spark, [(1, RUN, 1, 150, at(10), 200, PAGE_1)]))
+    root = os.path.join(scratch, "cards")
+    other = dt.date(2025, 6, 8)
+    write_snapshot(cards, root, RUN)
+    write_snapshot(cards, root, other)
+    declare_snapshot_table(spark, "attach_test_cards", root, CARDS)
+    attach_partition(spark, "attach_test_cards", root, RUN)
+    days = {(r[0], r[1], r[2]) for r in spark.table("attach_test_cards").select(
+        "partition_year", "partition_month", "partition_day").distinct().collect()}
+    assert days == {(2025, 6, 9)}
+    attach_partition(spark, "attach_test_cards", root, other)
+    assert spark.table("attach_test_cards").count() == 2 * cards.count()
