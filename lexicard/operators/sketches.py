@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexicard.sinks.workspace import ensure_checkpoint_dir
+
 SUMMARY_SCHEMA = "kind string, item string, count long, floor long"
 
 
@@ -71,7 +73,10 @@ def heavy_hitters(df: DataFrame, column: str, support: float, max_error: float)
     """
     import math
     k = math.ceil(1 / max_error)
-    summaries = df.select(column).mapInPandas(_summarize(k, column), SUMMARY_SCHEMA)
+    ensure_checkpoint_dir(df.sparkSession)
+    # At most k rows per task: stored once, then read by both steps below.
+    summaries = df.select(column).mapInPandas(_summarize(k, column), SUMMARY_SCHEMA).checkpoint(
+        eager=True)
     totals = summaries.where(F.col("kind") == "task").agg(
         F.sum("count").alias("n"), F.sum("floor").alias("m")).first()
     n, m = (totals["n"] or 0), (totals["m"] or 0)
