@@ -69,12 +69,14 @@ def pair_translations(cards: DataFrame, translations: DataFrame, *,
 
 def localize(cards: DataFrame, translations: DataFrame, language: str | None = "German",
              require_image: bool = True, *, with_language: bool = False,
-             extra_keys: list[str] | None = None) -> DataFrame:
+             extra_keys: list[str] | None = None, hot: list | None = None) -> DataFrame:
     """English name and id of each card with the image of its translation.
 
     ``language=None`` keeps every non-NULL language (as stored, so 'German'
     and 'german' are different languages) and adds a ``language`` column.
-    ``require_image=False`` keeps translations without an image.
+    ``require_image=False`` keeps translations without an image. ``hot``
+    names card ids known to carry a large share of translations; their rows
+    are salted over several tasks.
     """
     cond = F.lit(True)
     if language is None:
@@ -89,7 +91,7 @@ def localize(cards: DataFrame, translations: DataFrame, language: str | None = "
         tcols = {"language": "language", "imageUrl": "imageUrl"}
     out = pair_translations(cards, translations, card_columns=["name", "multiverseid"],
                             translation_columns=tcols, translation_filter=cond,
-                            extra_keys=extra_keys)
+                            extra_keys=extra_keys, hot=hot)
     if with_language:
         return out.select(*(extra_keys or []), "language", "name", "multiverseid", "imageUrl")
     return out

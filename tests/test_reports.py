@@ -195,3 +195,14 @@ def test_catalogue_join_with_salted_hot_card_equals_default(spark):
     salted = pair_translations(cards, trans, hot=hot, **kwargs)
     assert collections.Counter(map(tuple, salted.collect())) == collections.Counter(
         map(tuple, plain.collect()))
+
+
+def test_flagship_with_named_hot_ids_equals_default(spark):
+    from lexicard.plans import catalogue
+    data = sf_dir("odd")
+    hot = hot_keys(spark.read.parquet(f"{data}/translation_snapshots.parquet"), "cardid",
+                   min_share=0.05, min_rows=10)
+    plain = catalogue.localized_catalogue(spark, data)
+    salted = catalogue.localized_catalogue(spark, data, hot=hot)
+    assert collections.Counter(map(tuple, salted.collect())) == collections.Counter(
+        map(tuple, plain.collect()))
