@@ -209,14 +209,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
     pivots = (entries.groupBy("token").agg(F.min(F.struct("id", "size", "need")).alias("p"), F.count("*").alias("n"))
               .where("n > 1").select("token", F.col("p.id").alias("a"), F.col("p.size").alias("size_a"),
                                      F.col("p.need").alias("need_a")))
-    to_pivot = (entries.join(pivots, "token").where((F.col("id") != F.col("a")) & comparable("size", "size_a"))
+    # Most shingles of the prefixes are in one document only and end here.
+    shared = stored(entries.join(pivots.drop("n"), "token"), "near-shared")
+    to_pivot = (shared.where((F.col("id") != F.col("a")) & comparable("size", "size_a"))
                 .select("a", F.col("id").alias("b"), F.least("need", "need_a").alias("enough")))
     groups = stored(_components(_links(docs, candidates(to_pivot), shingle, percent, "pivot")), "near-groups")
 
     # What is left: shingles that documents of different groups share.
-    placed = (nodes.join(groups, "id", "left")
-              .select("id", "size", "need", F.coalesce("component", "id").alias("label"), "prefix")
-              .select("id", "size", "need", "label", F.explode("prefix").alias("token")))
+    placed = (shared.join(groups, "id", "left")
+              .select("id", "size", "need", F.coalesce("component", "id").alias("label"), "token"))
     mixed = (placed.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high"))
              .where("low < high").select("token"))
     placed = stored(placed.join(mixed, "token"), "near-mixed")
