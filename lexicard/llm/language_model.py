@@ -133,7 +133,7 @@ def _restaurants(frame: pd.DataFrame, totals: Totals, sweeps: int, burn_in: int,
 
 
 def score_texts(docs: DataFrame, learn: F.Column, id_col: str = "doc_id", text_col: str = "text",
-                rounds: int = 2, sweeps: int = 6, burn_in: int = 3, common: int = 1 << 20) -> DataFrame:
+                rounds: int = 2, sweeps: int = 6, burn_in: int = 3, common: int = 1 << 21) -> DataFrame:
     """Log10 probability of every whole text, learned from the rows where ``learn`` holds.
 
     Words are lower-cased (A-Z) and split at ASCII white space; each text ends
@@ -198,7 +198,7 @@ def score_texts(docs: DataFrame, learn: F.Column, id_col: str = "doc_id", text_c
                                 "times": times[at], "n": frame["n"]})
             yield pd.DataFrame({"word": word, "context": -1, "own": 0.0, "root": root, "times": times, "n": times})
 
-    model = stored(dealt.mapInPandas(predict, "word long, context int, own double, root double, times long, n long"),
+    model = stored(dealt.mapInPandas(predict, "word long, context int, own float, root float, times long, n long"),
                    "restaurants")
     top = model.orderBy(F.desc("n"), "word", "context").limit(common).toArrow()
     table = spark.sparkContext.broadcast(_Table(top))
@@ -221,7 +221,7 @@ def score_texts(docs: DataFrame, learn: F.Column, id_col: str = "doc_id", text_c
                 hit = at >= 0
                 found, own = at[hit], contexts[hit]
                 p = known.own[found] + weigh(own) * known.root[found]
-                sums = [np.bincount(owner[hit], w, size) for w in
+                sums = [np.bincount(owner[hit], w, size).astype(float) for w in
                         (np.ones(len(found)), np.log10((known.times[found] + 0.1) / floor), np.log10(p))]
                 rows = batch.column(0).slice(row, size)
                 n = np.diff(edges).astype(np.int64)

@@ -14,19 +14,28 @@ def line_chunks(text: Column, average: int = 4) -> Column:
     A chunk ends after a line where a hash over the hashes of that line and the
     one before is divisible by ``average``. So boundaries depend on the lines
     around them alone, and a passage that moved is cut in the same places.
+
+    Inside a chunk, each line but the first is marked with a leading L, which
+    ``joined`` takes away again: a chunk's first line has the mark C instead, and
+    as every line has a mark, splitting at those can't mistake the text for one.
     """
     lines = F.split(text, "\n", -1)
-    hashes = F.transform(lines, lambda line: F.xxhash64(line))
-    last = F.size(lines) - 1
-    ends = F.filter(F.sequence(F.lit(0), last), lambda i: (i == last) | (
-        (i > 0) & (F.pmod(F.xxhash64(F.get(hashes, i - 1), F.get(hashes, i)), F.lit(average)) == 0)))
-    first = F.concat(F.array(F.lit(0)), F.transform(ends, lambda e: e + 1))
-    return F.transform(F.arrays_zip(ends.alias("end"), F.slice(first, 1, F.size(ends)).alias("start")),
-                       lambda c: F.array_join(F.slice(lines, c["start"] + 1, c["end"] - c["start"] + 1), "\n"))
+    # Each line with the two before it, so that no line needs to look back.
+    known = F.arrays_zip(lines.alias("line"), F.concat(F.array(F.lit("")), lines).alias("last"),
+                         F.concat(F.array(F.lit(""), F.lit("")), lines).alias("older"))
+    cut = lambda c: F.pmod(F.xxhash64(F.xxhash64(c["older"]), F.xxhash64(c["last"])), F.lit(average)) == 0
+    marked = F.transform(F.filter(known, lambda c: c["line"].isNotNull()),
+                         lambda c, i: F.concat(F.when((i > 1) & cut(c), "C").otherwise("L"), c["line"]))
+    return F.split(F.substring(F.array_join(marked, "\n"), 2, 2_147_483_647), "\nC", -1)
+
+
+def joined(chunks: Column) -> Column:
+    """The text that chunks were cut from."""
+    return F.replace(F.array_join(chunks, "\nL"), F.lit("\nL"), F.lit("\n"))
 
 
-def _n_lines(chunk: Column) -> Column:
-    return F.char_length(chunk) - F.char_length(F.replace(chunk, F.lit("\n"), F.lit(""))) + 1
+def _n_lines(text: Column) -> Column:
+    return F.char_length(text) - F.char_length(F.replace(text, F.lit("\n"), F.lit(""))) + 1
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -45,7 +54,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     chunks = rows.where("doc_id IS NOT NULL").select(
         "doc_id", F.posexplode(line_chunks(F.col("text"), average)).alias("place", "chunk"))
-    chunks = chunks.where(F.contains("chunk", F.lit("\n")) & F.col("chunk").rlike(r"[^\x20\x09-\x0D]"))
+    chunks = chunks.where(F.contains("chunk", F.lit("\n")) &
+                          F.replace("chunk", F.lit("\nL"), F.lit("\n")).rlike(r"[^\x20\x09-\x0D]"))
     repeated = (chunks.groupBy("chunk").agg(F.min(F.struct("doc_id", "place")).alias("first"),
                                             F.count("*").alias("times"))
                 .where("times > 1").select(F.sha2("chunk", 256).alias("digest"), "first"))
@@ -53,17 +63,13 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                .where(F.struct("doc_id", "place") != F.col("first"))
                .groupBy("doc_id").agg(F.collect_set("place").alias("gone")))
     removed = stored(removed, "repeated-lines")
-    all_chunks = line_chunks(F.col("text"), average)
-    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size("chunks") - 1), F.col("gone")),
-                       lambda i: F.get("chunks", i))
-    touched = (rows.join(removed, "doc_id", "left").withColumn("n_lines", _n_lines(F.col("text")))
-               .withColumn("chunks", F.when(F.col("gone").isNotNull(), all_chunks)))
-    clean = touched.select("doc_id", "n_lines", "gone", F.when(F.col("gone").isNull(), F.col("text"))
-                           .otherwise(F.array_join(kept, "\n")).alias("text"),
-                           F.when(F.col("gone").isNull(), 0).otherwise(F.size(kept)).alias("n_kept"))
-    left = F.when(F.col("gone").isNull(), F.col("n_lines")).when(F.col("n_kept") == 0, 0).otherwise(
-        _n_lines(F.col("text")))
-    return clean.select("doc_id", "text", F.col("n_lines").cast("long").alias("n_lines"),
+    kept = F.filter(line_chunks(F.col("text"), average), lambda c, i: ~F.array_contains("gone", i))
+    clean = (rows.join(removed, "doc_id", "left").withColumn("n_lines", _n_lines(F.col("text")))
+             .select("doc_id", "n_lines", "text", F.when(F.col("gone").isNotNull(), kept).alias("kept")))
+    whole = F.col("kept").isNull()
+    left = F.when(whole, F.col("n_lines")).when(F.size("kept") == 0, 0).otherwise(_n_lines(joined(F.col("kept"))))
+    return clean.select("doc_id", F.when(whole, F.col("text")).otherwise(joined(F.col("kept"))).alias("text"),
+                        F.col("n_lines").cast("long").alias("n_lines"),
                         (F.col("n_lines") - left).cast("long").alias("n_removed"))
 
 
