@@ -24,6 +24,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def table_stream(spark: SparkSession, data_dir: str, name: str,
+                 max_files: int | None = None) -> DataFrame:
+    """A stream of one stored table's rows, whether it is a single file or a folder of part files."""
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(where).isDirectory():
+        return reader.parquet(path)
+    # Spark streams folders only, so a single file is picked out of its folder.
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+
+
 def card_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "card_snapshots")
 

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from lexicard.functions.search import route, search_prefix
 from lexicard.plans.search import match_counts, utc_date
+from lexicard.sources.tables import table_stream
 from lexicard.streaming.log import (BATCH, DELETED, latest_rows, read_log, write_version)
 
 EVENTS = T.StructType([
@@ -224,8 +225,4 @@ def streamed_sessions(spark: SparkSession, root: str) -> DataFrame:
 def term_stream(spark: SparkSession, data_dir: str, name: str = "search_terms",
                 max_files: int | None = None) -> DataFrame:
     """A stream of the keystroke rows stored as ``<name>.parquet`` in ``data_dir``."""
-    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(data_dir)
+    return table_stream(spark, data_dir, name, max_files)

@@ -206,3 +206,12 @@ def test_flagship_with_named_hot_ids_equals_default(spark):
     salted = catalogue.localized_catalogue(spark, data, hot=hot)
     assert collections.Counter(map(tuple, salted.collect())) == collections.Counter(
         map(tuple, plain.collect()))
+
+
+def test_connected_components_of_a_chain_from_its_far_end(spark):
+    from lexicard.operators.graph import connected_components
+
+    chain = [*range(2, 201), 1]
+    edges = spark.createDataFrame(list(zip(chain, chain[1:])), "src long, dst long")
+    nodes = spark.createDataFrame([(i,) for i in chain], "id long")
+    assert {r["component"] for r in connected_components(nodes, edges).collect()} == {1}

@@ -114,3 +114,12 @@ def test_casefold_merges_case_and_accents(spark):
     out = distinct_catalogue(df, "UNICODE_CI_AI").collect()
     assert len(out) == 2
     assert {tuple(r) for r in out} <= set(rows)
+
+
+def test_unicode_line_ends_are_not_white_space_of_numbers(spark):
+    from pyspark.sql import functions as F
+
+    from lexicard.functions.search import NUMERIC_TERM
+
+    rows = spark.createDataFrame([("13\u2028",), ("13\u0085",), ("13\n",), ("13",)], "term string")
+    assert [r[0] for r in rows.select(F.col("term").rlike(NUMERIC_TERM)).collect()] == [False, False, True, True]

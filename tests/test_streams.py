@@ -176,3 +176,16 @@ def test_registered_stream_reads_table(spark):
     got = streams.stream_ingest_pages(spark, data)
     want = page_jobs.unnest_pages(spark, data).drop("foreign_count")
     assert bag(spark_rows(got)) == bag(spark_rows(want))
+
+
+def test_streams_read_every_part_file(spark, scratch):
+    from lexicard.sources.tables import read_table, table_stream
+
+    for name in ("api_pages", "search_terms"):
+        whole = read_table(spark, sf_dir("sf0.001"), name)
+        whole.repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+        for folder in (scratch, sf_dir("sf0.001")):
+            query = (table_stream(spark, folder, name).writeStream.format("memory").queryName(f"all_{name}")
+                     .trigger(availableNow=True).start())
+            query.awaitTermination()
+            assert spark.table(f"all_{name}").count() == whole.count() > 0
