@@ -6,8 +6,12 @@ array, is merged against the existing ones to find long matches, and arrays of e
 rank are then merged into one of the next rank.
 
 Most suffixes never enter an array. Each 200-byte string has an anchor, its
-100-byte substring with the smallest hash; equal strings have equal anchors, so a
-string whose anchor occurs once in the corpus cannot be repeated.
+100-byte substring with the smallest hash, and neighbouring suffixes mostly share
+theirs. They form a run, which is kept as one row: there is about one for 50 bytes
+of text. Equal strings have equal anchors. So a run whose anchor occurs once is
+not repeated, and runs that are equal as a whole are compared as a whole. Only
+where an anchor lies in different runs, as at the ends of a shared passage, one run
+of each kind is taken apart into its suffixes.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ from lexicard.llm.corpus import documents, stored
 from lexicard.llm.words import prefix_hash, span_hash, text_blocks
 
 #: Bits of the filter of repeated anchors; its 32 MB go to every task. A fuller
-#: filter lets more suffixes into the arrays but never changes the result.
+#: filter lets more runs through but never changes the result.
 FILTER_BITS = 1 << 28
 
 
@@ -39,17 +43,18 @@ def sliding_min(x: np.ndarray, w: int) -> np.ndarray:
     return np.minimum(right[:n - w + 1], left[w - 1:n])
 
 
-def _anchors(prefix: np.ndarray, start: int, end: int, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """For one text: the hash of each anchor position, and the anchor of each suffix."""
+def _runs(prefix: np.ndarray, start: int, end: int, length: int) -> tuple[np.ndarray, ...]:
+    """Runs of neighbouring suffixes of one text with the same anchor: its hash, the
+    fingerprint of all bytes that the run covers, first suffix and number of suffixes."""
     half = length // 2
     at = np.arange(start, end - half + 1)
     hashes = span_hash(prefix, at, at + half)
-    span = length - half + 1
-    lowest = sliding_min(hashes, span)
-    # A position is an anchor if it is the minimum of any string around it.
-    around = np.full(len(lowest) + 2 * (span - 1), np.iinfo(np.uint64).max, np.uint64)
-    around[span - 1:span - 1 + len(lowest)] = ~lowest
-    return hashes[~sliding_min(around, span) == hashes], lowest
+    # The upper half of a hash ranks it; the place behind it settles ties and is read off.
+    ranked = (hashes >> np.uint64(32) << np.uint64(32)) | np.arange(len(at), dtype=np.uint64)
+    place = (sliding_min(ranked, length - half + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    first = np.append(0, np.flatnonzero(place[1:] != place[:-1]) + 1)
+    size = np.diff(np.append(first, len(place)))
+    return hashes[place[first]], span_hash(prefix, start + first, start + first + size - 1 + length), first, size
 
 
 def _repeated_anchors(texts: DataFrame, length: int) -> np.ndarray:
@@ -59,7 +64,7 @@ def _repeated_anchors(texts: DataFrame, length: int) -> np.ndarray:
         for batch in batches:
             for _, data, bounds in text_blocks(batch.column(0)):
                 prefix = prefix_hash(data)
-                found = [_anchors(prefix, a, b, length)[0] for a, b in zip(bounds, bounds[1:]) if b - a >= length]
+                found = [_runs(prefix, a, b, length)[0] for a, b in zip(bounds, bounds[1:]) if b - a >= length]
                 if found:
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], names=["anchor"])
 
@@ -112,30 +117,60 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                         F.col(text_col).cast("string").alias("text"))
     shared = docs.sparkSession.sparkContext.broadcast(_repeated_anchors(texts, length))
 
-    def suffixes(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def repeated_runs(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = shared.value
         for part in parts:
             rows = part.column(0).to_numpy()
             for row, data, bounds in text_blocks(part.column(1)):
-                prefix = prefix_hash(data)
+                prefix, found = prefix_hash(data), []
                 for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
-                    if b - a < length:
-                        continue
-                    cell = (_anchors(prefix, a, b, length)[1] & np.uint64(FILTER_BITS - 1)).astype(np.int64)
-                    start = np.flatnonzero(bits[cell >> 3] >> (cell & 7) & 1)
-                    if len(start):
-                        prints = span_hash(prefix, a + start, a + start + length)
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(prints.view(np.int64)), pa.array(np.full(len(start), rows[row + i])),
-                             pa.array(start.astype(np.int32))], names=["print", "row", "start"])
-
-    found = stored(texts.select("row", "text").mapInArrow(suffixes, "print long, row long, start int"), "positions")
+                    if b - a >= length:
+                        anchor, content, first, size = _runs(prefix, a, b, length)
+                        cell = (anchor & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+                        on = np.flatnonzero(bits[cell >> 3] >> (cell & 7) & 1)
+                        found.append((anchor[on].view(np.int64), content[on].view(np.int64), np.full(len(on), rows[row + i]),
+                                      first[on].astype(np.int32), size[on].astype(np.int32)))
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)],
+                                                     names=["anchor", "content", "row", "first", "size"])
+
+    def suffixes(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            for text, runs in zip(part.column(0), part.column(1)):
+                prefix = prefix_hash(np.frombuffer(text.as_py().encode(), np.uint8))
+                anchor, content, first, size = (runs.values.field(c).to_numpy() for c in range(4))
+                # A long text is taken apart in steps, so that its suffixes never are in memory together.
+                for low in range(0, len(first), 10_000):
+                    n = size[low:low + 10_000]
+                    offset = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                    at = np.repeat(first[low:low + 10_000], n) + offset
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(span_hash(prefix, at, at + length).view(np.int64)),
+                         pa.array(np.repeat(anchor[low:low + 10_000], n)), pa.array(np.repeat(content[low:low + 10_000], n)),
+                         pa.array(offset.astype(np.int32))], names=["print", "anchor", "content", "offset"])
+
+    run = ["anchor", "content"]
+    runs = stored(texts.select("row", "text").mapInArrow(
+        repeated_runs, "anchor long, content long, row long, first int, size int"), "runs")
+    kinds = stored(runs.groupBy(*run).agg(F.count("*").alias("n"), F.min(F.struct("row", "first", "size")).alias("one")),
+                   "run-kinds")
+    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
+    apart = (kinds.join(mixed, "anchor").groupBy(F.col("one.row").alias("row"))
+             .agg(F.collect_list(F.struct("anchor", "content", "one.first", "one.size")).alias("runs")))
+    found = stored(texts.join(apart, "row").select("text", "runs")
+                   .mapInArrow(suffixes, "print long, anchor long, content long, offset int"), "run-suffixes")
     family, again = SuffixFamily(), None
     for batch in range(batches):
-        new = family.add(found.where(F.pmod(F.xxhash64("row"), F.lit(batches)) == batch))
+        new = family.add(found.where(F.pmod(F.xxhash64("content"), F.lit(batches)) == batch))
         again = new if again is None else again.unionByName(new)
-    starts = stored(found.join(again.distinct(), "print").groupBy("row").agg(F.collect_list("start").alias("starts")),
-                    "repeats")
+    # A run is shorter than a string, so what its repeated strings cover has no gap.
+    partly = (found.join(again.distinct(), "print").groupBy(*run)
+              .agg(F.min("offset").alias("low"), F.max("offset").alias("high")))
+    wholly = kinds.where("n > 1").select(*run, F.lit(0).alias("low"), (F.col("one.size") - 1).alias("high"))
+    covered = wholly.unionByName(partly.join(wholly, run, "left_anti"))
+    spans = stored(runs.join(covered, run).groupBy("row").agg(F.collect_list(F.struct(
+        (F.col("first") + F.col("low")).alias("start"), (F.col("first") + F.col("high") + length).alias("end")))
+        .alias("spans")), "repeats")
 
     def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
@@ -144,9 +179,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
                 change = np.zeros(len(data) + 1, np.int64)
                 if at.is_valid:
-                    at = at.values.to_numpy()
-                    np.add.at(change, at, 1)
-                    np.add.at(change, at + length, -1)
+                    np.add.at(change, at.values.field(0).to_numpy(), 1)
+                    np.add.at(change, at.values.field(1).to_numpy(), -1)
                 gone = np.cumsum(change)[:-1] > 0
                 kept = data[~gone].tobytes()
                 spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
@@ -156,7 +190,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)],
                                                  names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    return (texts.join(starts, "row", "left").select("doc_id", "text", "starts")
+    return (texts.join(spans, "row", "left").select("doc_id", "text", "spans")
             .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"))
 
 
