@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+import http.client
 import time
 import urllib.error
 import urllib.request
@@ -49,7 +50,10 @@ def fetch_id(run_date: str, page: int, attempt: int) -> int:
 
 
 def fetch_once(url: str, timeout: float) -> tuple[int, str]:
-    """Status and body text of one request; transport errors give status 0."""
+    """Status and body text of one request; transport errors give status 0.
+
+    A download that was cut short counts as one, with the part that arrived as its body.
+    """
     try:
         with urllib.request.urlopen(url, timeout=timeout) as resp:
             status = getattr(resp, "status", None) or 200
@@ -57,7 +61,9 @@ def fetch_once(url: str, timeout: float) -> tuple[int, str]:
     except urllib.error.HTTPError as err:
         body = err.read().decode("utf-8", errors="replace") if err.fp else ""
         return err.code, body
-    except (urllib.error.URLError, OSError, TimeoutError) as err:
+    except http.client.IncompleteRead as err:
+        return 0, err.partial.decode("utf-8", errors="replace")
+    except (urllib.error.URLError, http.client.HTTPException, OSError) as err:
         return 0, f'{{"error": "{type(err).__name__}"}}'
 
 

@@ -1,12 +1,13 @@
 """The paged API source, fetching pages from local files."""
 
+import http.client
 import json
 import os
 
 from pyspark.sql import functions as F
 
 from lexicard.operators.pages import card_elements, chosen_fetches, summarize_fetches
-from lexicard.sources.paged_api import read_pages
+from lexicard.sources.paged_api import fetch_once, read_pages
 
 
 def test_pages_fetched_in_parallel_and_missing_page_logged(spark, scratch):
@@ -33,3 +34,16 @@ def test_pages_fetched_in_parallel_and_missing_page_logged(spark, scratch):
     again = read_pages(spark, url, 1, 4, run_date="2025-06-09", retries=1, backoff=0)
     assert sorted(r["fetch_id"] for r in again.collect()) == sorted(r["fetch_id"] for r in rows)
     assert "changed" in [r["body"] for r in again.collect() if r["page"] == 2][0]
+
+
+def test_download_cut_short_is_logged_with_what_arrived(monkeypatch):
+    class CutShort:
+        status = 200
+        __enter__ = lambda self: self
+        __exit__ = lambda self, *error: None
+
+        def read(self):
+            raise http.client.IncompleteRead(b'{"cards": [', 100)
+
+    monkeypatch.setattr("urllib.request.urlopen", lambda url, timeout: CutShort())
+    assert fetch_once("http://api.example/1", 1) == (0, '{"cards": [')
