@@ -131,11 +131,11 @@ def search_top_prefixes(spark: SparkSession, data_dir: str, k: int = 20) -> Data
 
 def late_search_events(spark: SparkSession, data_dir: str, seconds: float = 3600.0) -> DataFrame:
     """Events that arrived more than ``seconds`` after they were typed."""
-    ev = search_terms(spark, data_dir).dropDuplicates(["term_id"])
     delay = (F.unix_micros("received_at") - F.unix_micros("typed_at")) / F.lit(1_000_000.0)
-    return (ev.select("term_id", "session_id", "typed_at", "received_at",
-                      delay.alias("delay_seconds"))
-            .where(F.col("delay_seconds") > seconds))
+    # Copies of an event are equal, so only the late ones have to meet.
+    return (search_terms(spark, data_dir)
+            .select("term_id", "session_id", "typed_at", "received_at", delay.alias("delay_seconds"))
+            .where(F.col("delay_seconds") > seconds).dropDuplicates(["term_id"]))
 
 
 def utc_date(ts) -> F.Column:

@@ -121,7 +121,7 @@ def test_salted_join_equals_plain_join(spark):
                                 "k string, v int")
     small = spark.createDataFrame([("hot", "H"), ("hot", "H2"), ("cold", "C"), ("none", "N")],
                                   "sk string, w string")
-    hot = hot_keys(big, "k", min_share=0.1, min_rows=100)
+    hot = hot_keys(big, "k", min_share=0.1)
     assert hot == ["hot"]
     cond = F.col("k") == F.col("sk")
     salted = salted_join(big, small, cond, big_key="k", small_key="sk", hot=hot)
@@ -187,7 +187,7 @@ def test_catalogue_join_with_salted_hot_card_equals_default(spark):
     from lexicard.sources.tables import snapshot_pair
     data = sf_dir("sf0.01")
     cards, trans = snapshot_pair(spark, data, resolve_date(spark, data))
-    hot = hot_keys(trans, "cardid", min_share=0.05, min_rows=10)
+    hot = hot_keys(trans, "cardid", min_share=0.05)
     assert hot, "the tables hold one card id with a large share of translations"
     kwargs = dict(card_columns=["id", "name", "multiverseid"],
                   translation_columns={"language": "language", "imageUrl": "imageUrl"})
@@ -201,7 +201,7 @@ def test_flagship_with_named_hot_ids_equals_default(spark):
     from lexicard.plans import catalogue
     data = sf_dir("odd")
     hot = hot_keys(spark.read.parquet(f"{data}/translation_snapshots.parquet"), "cardid",
-                   min_share=0.05, min_rows=10)
+                   min_share=0.05)
     plain = catalogue.localized_catalogue(spark, data)
     salted = catalogue.localized_catalogue(spark, data, hot=hot)
     assert collections.Counter(map(tuple, salted.collect())) == collections.Counter(
