@@ -15,10 +15,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lexicard.schemas import CARD_COLUMNS, PAGE, PAGE_CARD, TRANSLATION_FIELDS
 from lexicard.functions.dates import date_parts
-from lexicard.sinks.workspace import ensure_checkpoint_dir
+from lexicard.sinks.workspace import ensure_checkpoint_dir, job_dir
 
 
 class PageFetchError(RuntimeError):
@@ -28,6 +29,9 @@ class PageFetchError(RuntimeError):
 def page_cards(body: Column | str) -> Column:
     """The ``cards`` array of a page body; NULL unless the body is an object with such an array.
 
+    The body is read as the only element of an array: that way text after the
+    object, which a parser of single values would pass over, makes it invalid.
+
     The typed parse handles a normal page in one pass. If it fails, the
     body is read again with each element kept as raw JSON text, so a page
     whose array holds something other than card objects still counts as a
@@ -36,8 +40,14 @@ def page_cards(body: Column | str) -> Column:
     gave NULL.
     """
     b = F.col(body) if isinstance(body, str) else body
-    typed = F.from_json(b, PAGE)["cards"]
-    loose = F.from_json(b, "cards ARRAY<STRING>")["cards"]
+    only = F.concat(F.lit("["), b, F.lit("]"))
+
+    def cards(page: T.StructType) -> Column:
+        pages = F.from_json(only, T.ArrayType(page), {"allowSingleQuotes": "false"})
+        return F.when(F.size(pages) == 1, pages[0]["cards"])
+
+    typed = cards(PAGE)
+    loose = cards(T.StructType().add("cards", T.ArrayType(T.StringType())))
     return F.coalesce(typed, F.transform(loose, lambda e: F.from_json(e, PAGE_CARD)))
 
 
@@ -78,16 +88,21 @@ def materialize(summary: DataFrame) -> DataFrame:
     return summary.checkpoint(eager=True)
 
 
-def require_valid_pages(summary: DataFrame, limit: int = 20) -> None:
+def require_valid_pages(summary: DataFrame, named: int = 20) -> None:
     """Fail, naming run dates and pages, if any page has no valid fetch.
 
-    Only the first ``limit`` bad pages reach the driver, for the message.
+    The message names the first ``named`` bad pages, their total and a Parquet
+    table in the shared checkpoint folder that lists them all.
     """
-    bad = (summary.where(F.col("chosen").isNull()).select("run_date", "page")
-           .orderBy("run_date", "page").limit(limit).collect())
-    if bad:
-        names = ", ".join(f"run {r['run_date']} page {r['page']}" for r in bad)
-        raise PageFetchError(f"no valid fetch for: {names}")
+    bad = summary.where(F.col("chosen").isNull()).select("run_date", "page")
+    if bad.isEmpty():
+        return
+    path = job_dir(summary.sparkSession, "pages-without-fetch")
+    bad.write.parquet(path)
+    stored = summary.sparkSession.read.parquet(path)
+    names = ", ".join(f"run {r['run_date']} page {r['page']}"
+                      for r in stored.orderBy("run_date", "page").limit(named).collect())
+    raise PageFetchError(f"no valid fetch for: {names} ({stored.count()} in all, listed in {path})")
 
 
 def chosen_fetches(summary: DataFrame) -> DataFrame:

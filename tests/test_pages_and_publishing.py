@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from lexicard.operators.catalogue import blank_nulls, localize
 from lexicard.operators.pages import (PageFetchError, card_elements, card_rows, chosen_fetches,
                                       require_valid_pages, summarize_fetches, translation_rows)
-from lexicard.plans.ingest import BackfillError, Warehouse, backfill, ingest_cards
-from lexicard.plans.refresh import export_json, refresh
+from lexicard.plans.ingest import PAGE_ARCHIVE, BackfillError, Warehouse, backfill, ingest_cards
+from lexicard.plans.pages import select_page_fetches
+from lexicard.plans.refresh import declare_catalogue_table, export_json, refresh
 from lexicard.plans.search import distinct_catalogue
 from lexicard.schemas import CARDS
 from lexicard.sinks.csv import read_catalogue_csv, write_catalogue_csv
-from lexicard.sinks.serving import WidthError, embedded_derby
+from lexicard.sinks.serving import WidthError, embedded_derby, swap_statements
 from lexicard.sinks.snapshots import read_snapshot
 
 # Page bodies made up for the test.
@@ -105,6 +106,52 @@ def test_page_without_valid_fetch_fails_and_names_it(spark):
         require_valid_pages(summarize_fetches(log))
 
 
+def test_all_pages_without_valid_fetch_are_listed(spark):
+    log = fetch_log(spark, [(i, RUN, i, 150, at(10), 500, "{}") for i in range(30)])
+    with pytest.raises(PageFetchError, match="30 in all") as error:
+        require_valid_pages(summarize_fetches(log))
+    path = str(error.value).rsplit("listed in ", 1)[1].rstrip(")")
+    assert spark.read.parquet(path).count() == 30
+
+
+@pytest.mark.parametrize("body, valid", [
+    ('{"cards": []}', True), (' {"cards": [{"id": "a"}]}\n', True), ('{"cards": [1]}', True),
+    ('{"cards": []} trailing', False), ("{'cards': []}", False), ('{"cards": []}, {"cards": []}', False),
+    ('[{"cards": []}]', False), ("", False), (None, False)])
+def test_only_json_objects_are_pages(spark, body, valid):
+    log = fetch_log(spark, [(1, RUN, 1, 150, at(10), 200, body)])
+    assert (summarize_fetches(log).first()["chosen"] is not None) == valid
+
+
+def test_chosen_pages_are_archived_by_run(spark, scratch):
+    later = RUN + dt.timedelta(days=1)
+    bodies = {(RUN, 1): PAGE_1, (RUN, 2): PAGE_2, (later, 1): PAGE_2}
+    fetch_log(spark, [(i, day, page, 150, at(10), 200, b) for i, ((day, page), b) in enumerate(bodies.items())]
+              ).write.parquet(f"{scratch}/api_pages.parquet")
+    rows = select_page_fetches(spark, scratch, root=f"{scratch}/warehouse").collect()
+    assert {(r.run_date, r.page): r.body for r in rows} == bodies
+    for day in (RUN, later):
+        kept = read_snapshot(spark, f"{scratch}/warehouse/pages", PAGE_ARCHIVE, day).collect()
+        assert {(r.run_date, r.page): r.body for r in kept} == {k: b for k, b in bodies.items() if k[0] == day}
+
+
+def test_catalogue_table_reads_the_csv_folder(spark, scratch):
+    rows = [("a, b", "1", 'x"y'), ("line\nbreak", "2", " outer ")]
+    write_catalogue_csv(spark.createDataFrame(rows, "name string, multiverseid string, imageUrl string"), scratch + "/csv")
+    for _ in range(2):
+        declare_catalogue_table(spark, "catalogue_csv_test", scratch + "/csv")
+        assert sorted(map(tuple, spark.table("catalogue_csv_test").collect())) == sorted(rows)
+
+
+def test_tables_are_swapped_without_a_gap():
+    first, last = swap_statements("jdbc:mysql://db/x", "t", "t_new", True)
+    old = last.removeprefix("DROP TABLE ")
+    assert first == f"RENAME TABLE t TO {old}, t_new TO t"
+    assert swap_statements("jdbc:mysql://db/x", "t", "t_new", False) == ["RENAME TABLE t_new TO t"]
+    assert swap_statements("jdbc:postgresql://db/x", "t", "t_new", True) == ["DROP TABLE t", "ALTER TABLE t_new RENAME TO t"]
+    assert swap_statements("jdbc:derby:x", "t", "t_new", True) == ["DROP TABLE t", "RENAME TABLE t_new TO t"]
+
+
 def test_csv_round_trip_keeps_values(spark, scratch):
     # Values made up for the test, with every character that CSV must protect.
     values = [("a, b", "x\"y", "back\\slash"), ("line\nbreak", "  outer  ", "ünï"),
