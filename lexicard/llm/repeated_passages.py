@@ -138,12 +138,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         for part in parts:
             for text, runs in zip(part.column(0), part.column(1)):
                 prefix = prefix_hash(np.frombuffer(text.as_py().encode(), np.uint8))
-                anchor, content, first, size = (runs.values.field(c).to_numpy() for c in range(4))
+                anchor, content, first, size, times = (runs.values.field(c).to_numpy() for c in range(5))
                 # A long text is taken apart in steps, so that its suffixes never are in memory together.
                 for low in range(0, len(first), 10_000):
                     n = size[low:low + 10_000]
                     offset = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
                     at = np.repeat(first[low:low + 10_000], n) + offset
+                    # What a repeated run covers goes anyway; its suffixes only have to be met.
+                    offset[np.repeat(times[low:low + 10_000] > 1, n)] = -1
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(span_hash(prefix, at, at + length).view(np.int64)),
                          pa.array(np.repeat(anchor[low:low + 10_000], n)), pa.array(np.repeat(content[low:low + 10_000], n)),
@@ -156,7 +158,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                    "run-kinds")
     mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
     apart = (kinds.join(mixed, "anchor").groupBy(F.col("one.row").alias("row"))
-             .agg(F.collect_list(F.struct("anchor", "content", "one.first", "one.size")).alias("runs")))
+             .agg(F.collect_list(F.struct("anchor", "content", "one.first", "one.size", "n")).alias("runs")))
     found = stored(texts.join(apart, "row").select("text", "runs")
                    .mapInArrow(suffixes, "print long, anchor long, content long, offset int"), "run-suffixes")
     family, again = SuffixFamily(), None
@@ -164,11 +166,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         new = family.add(found.where(F.pmod(F.xxhash64("content"), F.lit(batches)) == batch))
         again = new if again is None else again.unionByName(new)
     # A run is shorter than a string, so what its repeated strings cover has no gap.
-    partly = (found.join(again.distinct(), "print").groupBy(*run)
+    partly = (found.where("offset >= 0").join(again.distinct(), "print").groupBy(*run)
               .agg(F.min("offset").alias("low"), F.max("offset").alias("high")))
     wholly = kinds.where("n > 1").select(*run, F.lit(0).alias("low"), (F.col("one.size") - 1).alias("high"))
-    covered = wholly.unionByName(partly.join(wholly, run, "left_anti"))
-    spans = stored(runs.join(covered, run).groupBy("row").agg(F.collect_list(F.struct(
+    spans = stored(runs.join(wholly.unionByName(partly), run).groupBy("row").agg(F.collect_list(F.struct(
         (F.col("first") + F.col("low")).alias("start"), (F.col("first") + F.col("high") + length).alias("end")))
         .alias("spans")), "repeats")
 
