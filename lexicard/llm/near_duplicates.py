@@ -197,33 +197,46 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
     nodes = stored(signed.where("size > 0 AND doc_id IS NOT NULL").groupBy(*same)
                    .agg(F.min(F.struct("doc_id", "need", "prefix")).alias("first"))
                    .select(*same, F.col("first.doc_id").alias("id"), "first.need", "first.prefix"), "near-nodes")
-    entries = nodes.select("id", "size", "need", F.explode("prefix").alias("token"))
+    entries = nodes.select("id", "size", "need", F.posexplode("prefix").alias("place", "token"))
 
-    def comparable(size_a: str, size_b: str) -> F.Column:
-        return F.least(size_a, size_b) * 100 >= F.greatest(size_a, size_b) * percent
+    def counts(b: str) -> F.Column:
+        """Whether a shared shingle can be among the first matches of two similar sets.
+
+        Similar sets of these sizes share ``common`` shingles. So all but the first
+        few must come behind a match, which leaves it little room in either set.
+        """
+        common = F.ceil((F.col("size") + F.col(f"size_{b}")) * percent / (100 + percent))
+        room = F.least("need", f"need_{b}") - common
+        return ((F.col("place") < F.col("size") + room) & (F.col(f"place_{b}") < F.col(f"size_{b}") + room))
 
     def candidates(matches: DataFrame) -> DataFrame:
         return (matches.groupBy("a", "b").agg(F.count("*").alias("shared"), F.min("enough").alias("enough"))
                 .where("shared >= enough"))
 
-    pivots = (entries.groupBy("token").agg(F.min(F.struct("id", "size", "need")).alias("p"), F.count("*").alias("n"))
-              .where("n > 1").select("token", F.col("p.id").alias("a"), F.col("p.size").alias("size_a"),
-                                     F.col("p.need").alias("need_a")))
+    pivots = (entries.groupBy("token")
+              .agg(F.min(F.struct("id", "size", "need", "place")).alias("p"), F.count("*").alias("n")).where("n > 1")
+              .select("token", F.col("p.id").alias("a"), *[F.col(f"p.{c}").alias(f"{c}_a")
+                                                           for c in ("size", "need", "place")]))
     # Most shingles of the prefixes are in one document only and end here.
-    shared = stored(entries.join(pivots.drop("n"), "token"), "near-shared")
-    to_pivot = (shared.where((F.col("id") != F.col("a")) & comparable("size", "size_a"))
+    shared = stored(entries.join(pivots, "token"), "near-shared")
+    to_pivot = (shared.where((F.col("id") != F.col("a")) & counts("a"))
                 .select("a", F.col("id").alias("b"), F.least("need", "need_a").alias("enough")))
     groups = stored(_components(_links(docs, candidates(to_pivot), shingle, percent, "pivot")), "near-groups")
 
     # What is left: shingles that documents of different groups share.
-    placed = (shared.join(groups, "id", "left")
-              .select("id", "size", "need", F.coalesce("component", "id").alias("label"), "token"))
+    columns = ["id", "size", "need", "place", "label"]
+    placed = (shared.join(groups, "id", "left").withColumn("label", F.coalesce("component", "id"))
+              .select("token", *columns))
     mixed = (placed.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high"))
              .where("low < high").select("token"))
     placed = stored(placed.join(mixed, "token"), "near-mixed")
-    other = placed.select("token", *[F.col(c).alias(f"{c}_b") for c in ("id", "size", "need", "label")])
-    across = (placed.join(other, "token")
-              .where((F.col("id") < F.col("id_b")) & (F.col("label") != F.col("label_b")) & comparable("size", "size_b"))
+    larger = placed.select("token", *[F.col(c).alias(f"{c}_b") for c in columns])
+    # The smaller set of a pair needs the shorter prefix: the one for sets of its own size.
+    smaller = placed.where(F.col("place") < F.col("size") + F.col("need")
+                           - F.ceil(F.col("size") * 2 * percent / (100 + percent)))
+    across = (smaller.join(larger, "token")
+              .where((F.struct("size", "id") < F.struct("size_b", "id_b")) & (F.col("label") != F.col("label_b"))
+                     & counts("b"))
               .select(F.col("id").alias("a"), F.col("id_b").alias("b"), F.least("need", "need_b").alias("enough")))
     links = _links(docs, candidates(across), shingle, percent, "across")
     label = groups.select("id", F.col("component").alias("label"))
