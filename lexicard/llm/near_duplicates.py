@@ -197,7 +197,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
     nodes = stored(signed.where("size > 0 AND doc_id IS NOT NULL").groupBy(*same)
                    .agg(F.min(F.struct("doc_id", "need", "prefix")).alias("first"))
                    .select(*same, F.col("first.doc_id").alias("id"), "first.need", "first.prefix"), "near-nodes")
-    entries = nodes.select("id", "size", "need", F.posexplode("prefix").alias("place", "token"))
+    entries = nodes.select("id", F.posexplode("prefix").alias("place", "token"))
 
     def counts(b: str) -> F.Column:
         """Whether a shared shingle can be among the first matches of two similar sets.
@@ -213,13 +213,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
         return (matches.groupBy("a", "b").agg(F.count("*").alias("shared"), F.min("enough").alias("enough"))
                 .where("shared >= enough"))
 
-    pivots = (entries.groupBy("token")
-              .agg(F.min(F.struct("id", "size", "need", "place")).alias("p"), F.count("*").alias("n")).where("n > 1")
-              .select("token", F.col("p.id").alias("a"), *[F.col(f"p.{c}").alias(f"{c}_a")
-                                                           for c in ("size", "need", "place")]))
-    # Most shingles of the prefixes are in one document only and end here.
-    shared = stored(entries.join(pivots, "token"), "near-shared")
-    to_pivot = (shared.where((F.col("id") != F.col("a")) & counts("a"))
+    # Most shingles of the prefixes are in one document only and end here, so what they
+    # carry is kept small: sizes come back afterwards.
+    pivots = (entries.groupBy("token").agg(F.min("id").alias("a"), F.max("id").alias("last"))
+              .where("a < last").select("token", "a"))
+    shared = stored(entries.join(pivots, "token").join(nodes.select("id", "size", "need"), "id"), "near-shared")
+    pivot = shared.where("id = a").select("token", *[F.col(c).alias(f"{c}_a") for c in ("size", "need", "place")])
+    to_pivot = (shared.where("id <> a").join(pivot, "token").where(counts("a"))
                 .select("a", F.col("id").alias("b"), F.least("need", "need_a").alias("enough")))
     groups = stored(_components(_links(docs, candidates(to_pivot), shingle, percent, "pivot")), "near-groups")
 
