@@ -19,6 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,14 +107,15 @@ class Totals:
         self.root_tables = float(kinds)
 
 
-def _restaurants(frame: pd.DataFrame, totals: Totals, sweeps: int, burn_in: int, seed: int):
-    """Gibbs sweeps over the words of one task: tables, and mean probabilities.
+def _restaurants(rows: pa.RecordBatch, totals: Totals, sweeps: int, burn_in: int, seed: int):
+    """Gibbs sweeps over some whole words: tables, and mean probabilities.
 
     A sweep seats every context's customers anew given the root's probability,
     then the root's customers, which are the tables of the contexts.
     """
-    word, at = np.unique(frame["word"].to_numpy(), return_inverse=True)
-    context, n = frame["context"].to_numpy(), frame["n"].to_numpy()
+    word = rows.column("word").to_numpy()
+    at = np.repeat(np.arange(len(word)), pc.list_value_length(rows.column("context")).to_numpy())
+    context, n = (rows.column(c).flatten().to_numpy() for c in ("context", "n"))
     rng = np.random.default_rng([seed, len(word), int(word[0]) & 0xFFFFFFFF if len(word) else 0])
     base = 1 / (totals.kinds + 1)
     below = np.bincount(at, minlength=len(word)).astype(float)
@@ -129,7 +131,7 @@ def _restaurants(frame: pd.DataFrame, totals: Totals, sweeps: int, burn_in: int,
             root = (below - DISCOUNT * above + room * base) / (STRENGTH + totals.root_customers)
             own = (n - DISCOUNT * tables) / (STRENGTH + totals.customers[context])
             root_mean, own_mean, kept = root_mean + root, own_mean + own, kept + 1
-    return word, at, context, tables, above, root_mean / kept, own_mean / kept
+    return word, at, context, n, tables, above, root_mean / kept, own_mean / kept
 
 
 def score_texts(docs: DataFrame, learn: F.Column, id_col: str = "doc_id", text_col: str = "text",
@@ -152,34 +154,34 @@ def score_texts(docs: DataFrame, learn: F.Column, id_col: str = "doc_id", text_c
     spark = docs.sparkSession
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("doc_id"),
                         F.col(text_col).cast("string").alias("text"))
-    counts = stored(token_counts(docs.where(learn).select(F.col(text_col).cast("string"))), "word-counts")
-    kinds = counts.select("word").distinct().count()
-    seen = counts.groupBy("context").agg(F.sum("n").alias("n"), F.count("*").alias("t")).toArrow()
+    # One row for each word, with its counts in all contexts (CONTEXTS at most): however
+    # the table is split later, a task gets whole words and nothing is dealt out again.
+    counts = stored(token_counts(docs.where(learn).select(F.col(text_col).cast("string")))
+                    .groupBy("word").agg(F.array_sort(F.collect_list(F.struct("context", "n"))).alias("seen"))
+                    .select("word", F.col("seen.context").alias("context"), F.col("seen.n").alias("n")), "word-counts")
+    kinds = counts.count()
+    seen = (counts.select(F.explode(F.arrays_zip("context", "n")).alias("c")).groupBy("c.context")
+            .agg(F.sum("c.n").alias("n"), F.count("*").alias("t")).toArrow())
     customers, tables = np.zeros(CONTEXTS), np.zeros(CONTEXTS)
     customers[seen.column(0).to_numpy()] = seen.column(1).to_numpy()
     tables[seen.column(0).to_numpy()] = seen.column(2).to_numpy()
     total = int(customers.sum())
     totals = Totals(customers, tables, kinds)
-    # Whole words per task: small parts of them, as their number follows the counts.
-    parts = max(1, counts.count() // 1_000_000 + 1)
-    dealt = counts.repartition(parts, "word")
-
-    def frames(batches: Iterator[pd.DataFrame]) -> pd.DataFrame | None:
-        rows = [b for b in batches if len(b)]
-        return pd.concat(rows).sort_values(["word", "context"], ignore_index=True) if rows else None
-
     for number in range(rounds - 1):
         shared = spark.sparkContext.broadcast(totals)
 
-        def sample(batches: Iterator[pd.DataFrame], shared=shared, number=number) -> Iterator[pd.DataFrame]:
-            frame = frames(batches)
-            if frame is not None:
-                _, _, context, own, above, _, _ = _restaurants(frame, shared.value, sweeps, burn_in, number)
-                own = np.bincount(context, own)
-                yield pd.DataFrame({"context": np.append(np.flatnonzero(own), -1),
-                                    "tables": np.append(own[own > 0], above.sum())})
-
-        new = dealt.mapInPandas(sample, "context int, tables double").groupBy("context").sum("tables").collect()
+        def sample(batches: Iterator[pa.RecordBatch], shared=shared, number=number) -> Iterator[pa.RecordBatch]:
+            own, root = np.zeros(CONTEXTS), 0.0
+            for batch in batches:
+                if batch.num_rows:
+                    _, _, context, _, tables, above, _, _ = _restaurants(batch, shared.value, sweeps, burn_in, number)
+                    own += np.bincount(context, tables, CONTEXTS)
+                    root += above.sum()
+            # Context -1 is the root.
+            yield pa.RecordBatch.from_arrays([pa.array(np.append(np.flatnonzero(own), -1).astype(np.int32)),
+                                              pa.array(np.append(own[own > 0], root))], names=["context", "tables"])
+
+        new = counts.mapInArrow(sample, "context int, tables double").groupBy("context").sum("tables").collect()
         tables = np.zeros(CONTEXTS)
         for context, value in new:
             if context >= 0:
@@ -188,19 +190,24 @@ def score_texts(docs: DataFrame, learn: F.Column, id_col: str = "doc_id", text_c
         totals.root_tables = next((v for c, v in new if c < 0), 0.0)
     shared = spark.sparkContext.broadcast(totals)
 
-    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frame = frames(batches)
-        if frame is not None:
-            word, at, context, _, _, root, own = _restaurants(frame, shared.value, sweeps, burn_in, rounds)
-            times = np.bincount(at, frame["n"]).astype(np.int64)
-            # Context -1 holds what the word has in contexts that never met it.
-            yield pd.DataFrame({"word": frame["word"], "context": context, "own": own, "root": root[at],
-                                "times": times[at], "n": frame["n"]})
-            yield pd.DataFrame({"word": word, "context": -1, "own": 0.0, "root": root, "times": times, "n": times})
-
-    model = stored(dealt.mapInPandas(predict, "word long, context int, own float, root float, times long, n long"),
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                word, at, context, n, _, _, root, own = _restaurants(batch, shared.value, sweeps, burn_in, rounds)
+                times = np.bincount(at, n, len(word)).astype(np.int64)
+                # Context -1 holds what the word has in contexts that never met it.
+                for columns in ((word[at], context, own, root[at], times[at], n),
+                                (word, np.full(len(word), -1), np.zeros(len(word)), root, times, times)):
+                    yield pa.RecordBatch.from_arrays([pa.array(c.astype(kind)) for c, kind in zip(
+                        columns, (np.int64, np.int32, np.float32, np.float32, np.int64, np.int64))],
+                        names=["word", "context", "own", "root", "times", "n"])
+
+    model = stored(counts.mapInArrow(predict, "word long, context int, own float, root float, times long, n long"),
                    "restaurants")
-    top = model.orderBy(F.desc("n"), "word", "context").limit(common).toArrow()
+    pairs, roots = model.where("context >= 0"), model.where("context = -1").select("word", "root", "times")
+    top = pairs.orderBy(F.desc("n"), "word", "context").limit(common).toArrow()
+    # Pairs above this count are all among the common ones, so no other token asks for them.
+    rare = pc.min(top.column("n")).as_py() if top.num_rows == common else 0
     table = spark.sparkContext.broadcast(_Table(top))
 
     def weigh(context: np.ndarray) -> np.ndarray:
@@ -233,16 +240,24 @@ def score_texts(docs: DataFrame, learn: F.Column, id_col: str = "doc_id", text_c
     parts_of = texts.select("row", "text").mapInArrow(
         score, "row long, n_tokens long, n_known double, base double, score double, word long, context int")
     parts_of = stored(parts_of, "scored-tokens")
-    late = parts_of.where("word IS NOT NULL").select("row", "word", "context")
-    exact = model.where("context >= 0").select("word", "context", "own")
-    root = model.where("context = -1").select("word", "root", "times")
     share = spark.createDataFrame(pd.DataFrame({"context": np.arange(CONTEXTS, dtype=np.int32),
                                                 "share": weigh(np.arange(CONTEXTS))}))
-    late = (late.join(root, "word", "left").join(exact, ["word", "context"], "left").join(F.broadcast(share), "context")
-            .select("row", F.lit(0).cast("long").alias("n_tokens"), F.col("times").isNotNull().cast("double").alias("n_known"),
-                    F.log10((F.coalesce("times", F.lit(0)) + 0.1) / floor).alias("base"),
-                    F.log10(F.coalesce("own", F.lit(0.0)) + F.col("share") * F.coalesce("root", F.lit(float(unseen))))
-                    .alias("score")))
+
+    # A pair that was met brings its word's figures along; only new pairs look up the word.
+    late = parts_of.where("word IS NOT NULL").select("row", "word", "context")
+    late = (late.join(pairs.where(F.col("n") <= rare).drop("n"), ["word", "context"], "left")
+            .join(F.broadcast(share), "context").groupBy("row")
+            .agg(F.lit(0).cast("long").alias("n_tokens"), F.count("times").cast("double").alias("n_known"),
+                 F.coalesce(F.sum(F.log10((F.col("times") + 0.1) / floor)), F.lit(0.0)).alias("base"),
+                 F.coalesce(F.sum(F.log10(F.col("own") + F.col("share") * F.col("root"))), F.lit(0.0)).alias("score"),
+                 F.collect_list(F.when(F.col("times").isNull(), F.struct("word", "context"))).alias("unmet")))
+    late = stored(late, "rare-tokens")
+    new = late.select("row", F.inline("unmet")).join(roots, "word", "left")
+    new = (new.join(F.broadcast(share), "context")
+           .select("row", F.lit(0).cast("long").alias("n_tokens"), F.col("times").isNotNull().cast("double").alias("n_known"),
+                   F.log10((F.coalesce("times", F.lit(0)) + 0.1) / floor).alias("base"),
+                   F.log10(F.col("share") * F.coalesce("root", F.lit(float(unseen)))).alias("score")))
+    late = late.drop("unmet").unionByName(new)
     summed = (parts_of.where("word IS NULL").select("row", "n_tokens", "n_known", "base", "score").unionByName(late)
               .groupBy("row").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")]))
     return (texts.select("row", "doc_id").join(summed, "row")
