@@ -1,4 +1,4 @@
-"""Repeated passages of lines, found as content-defined chunks."""
+"""Repeated passages of lines, found as content-defined chunks and as pairs of lines."""
 
 from __future__ import annotations
 
@@ -8,69 +8,71 @@ from pyspark.sql import functions as F
 from lexicard.llm.corpus import documents, stored
 
 
-def line_chunks(text: Column, average: int = 4) -> Column:
-    """Cut a text into chunks of whole lines, as an array of strings.
+def chunk_starts(lines: Column, average: int = 4) -> Column:
+    """Where the chunks of a text begin, as an array of line numbers.
 
     A chunk ends after a line where a hash over the hashes of that line and the
     one before is divisible by ``average``. So boundaries depend on the lines
     around them alone, and a passage that moved is cut in the same places.
-
-    Inside a chunk, each line but the first is marked with a leading L, which
-    ``joined`` takes away again: a chunk's first line has the mark C instead, and
-    as every line has a mark, splitting at those can't mistake the text for one.
     """
-    lines = F.split(text, "\n", -1)
-    # Each line with the two before it, so that no line needs to look back.
-    known = F.arrays_zip(lines.alias("line"), F.concat(F.array(F.lit("")), lines).alias("last"),
-                         F.concat(F.array(F.lit(""), F.lit("")), lines).alias("older"))
+    # Each line's place with the two lines before it, so that no line needs to look back.
+    known = F.arrays_zip(F.sequence(F.lit(0), F.size(lines) - 1).alias("place"),
+                         F.slice(F.concat(F.array(F.lit("")), lines), F.lit(1), F.size(lines)).alias("last"),
+                         F.slice(F.concat(F.array(F.lit(""), F.lit("")), lines), F.lit(1), F.size(lines)).alias("older"))
     cut = lambda c: F.pmod(F.xxhash64(F.xxhash64(c["older"]), F.xxhash64(c["last"])), F.lit(average)) == 0
-    marked = F.transform(F.filter(known, lambda c: c["line"].isNotNull()),
-                         lambda c, i: F.concat(F.when((i > 1) & cut(c), "C").otherwise("L"), c["line"]))
-    return F.split(F.substring(F.array_join(marked, "\n"), 2, 2_147_483_647), "\nC", -1)
-
-
-def joined(chunks: Column) -> Column:
-    """The text that chunks were cut from."""
-    return F.replace(F.array_join(chunks, "\nL"), F.lit("\nL"), F.lit("\n"))
+    return F.transform(F.filter(known, lambda c: (c["place"] == 0) | (c["place"] > 1) & cut(c)), lambda c: c["place"])
 
 
-def _n_lines(text: Column) -> Column:
-    return F.char_length(text) - F.char_length(F.replace(text, F.lit("\n"), F.lit(""))) + 1
+def _passages(rows: DataFrame, average: int) -> DataFrame:
+    """Every pair of neighbouring lines and every longer chunk, by the digest of its full content."""
+    rows = rows.where(F.size("lines") > 1).withColumn("starts", chunk_starts(F.col("lines"), average))
+    n = F.size("lines")
+    pairs = F.transform(F.sequence(F.lit(0), n - 2), lambda i: F.struct(i.alias("place"), F.lit(2).alias("size")))
+    chunks = F.transform(
+        F.arrays_zip(F.col("starts").alias("a"), F.concat(F.slice("starts", F.lit(2), n), F.array(n)).alias("b")),
+        lambda c: F.struct(c["a"].alias("place"), (c["b"] - c["a"]).alias("size")))
+    text = lambda s: F.array_join(F.slice(F.col("lines"), s["place"] + 1, s["size"]), "\n")
+    found = F.transform(F.concat(pairs, F.filter(chunks, lambda c: c["size"] > 2)), lambda s: F.struct(
+        s["place"].alias("place"), s["size"].alias("size"),
+        F.when(text(s).rlike(r"[^\x20\x09-\x0D]"), F.unhex(F.sha2(text(s), 256))).alias("digest")))
+    return rows.select("doc_id", F.inline(found)).where("digest IS NOT NULL")
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         average: int = 4) -> DataFrame:
-    """Remove multi-line chunks that occurred before anywhere in the corpus.
+    """Remove runs of two or more lines that occurred before anywhere in the corpus.
 
-    The first occurrence, by document id and place, stays. Chunks are grouped by
-    their full content, so equal means equal byte for byte. Chunks of one line,
-    or of white space alone, always stay.
+    The first occurrence, by document id and place, stays. Every pair of
+    neighbouring lines is looked up by the SHA-256 digest of its full content,
+    and the pairs that occurred before make up the repeated runs, however short
+    and wherever they begin. Content-defined chunks are looked up as well: they
+    take longer stretches of blank lines inside a passage along. Single lines,
+    and runs of white space alone, always stay; so does an occurrence that
+    overlaps the first one. Of every line that is removed, an equal one stays.
 
     A NULL text counts as empty and comes back empty. Rows that repeat an id are
     one document's copies: each loses what is repeated before that id. Rows with
     a NULL id stay as they are. Other columns are ignored. Returns doc_id, text,
     n_lines, n_removed (lines).
     """
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    chunks = rows.where("doc_id IS NOT NULL").select(
-        "doc_id", F.posexplode(line_chunks(F.col("text"), average)).alias("place", "chunk"))
-    chunks = chunks.where(F.contains("chunk", F.lit("\n")) &
-                          F.replace("chunk", F.lit("\nL"), F.lit("\n")).rlike(r"[^\x20\x09-\x0D]"))
-    repeated = (chunks.groupBy("chunk").agg(F.min(F.struct("doc_id", "place")).alias("first"),
-                                            F.count("*").alias("times"))
-                .where("times > 1").select(F.sha2("chunk", 256).alias("digest"), "first"))
-    removed = (chunks.select("doc_id", "place", F.sha2("chunk", 256).alias("digest")).join(repeated, "digest")
-               .where(F.struct("doc_id", "place") != F.col("first"))
-               .groupBy("doc_id").agg(F.collect_set("place").alias("gone")))
+    rows = docs.select(F.col(id_col).alias("doc_id"),
+                       F.split(F.coalesce(F.col(text_col), F.lit("")), "\n", -1).alias("lines"))
+    passages = stored(_passages(rows.where("doc_id IS NOT NULL"), average), "line-passages")
+    repeated = (passages.groupBy("digest").agg(F.min(F.struct("doc_id", "place")).alias("first"),
+                                               F.count("*").alias("times"))
+                .where("times > 1").select("digest", "first"))
+    again = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("place") >= F.col("first.place") + F.col("size"))
+    removed = (passages.join(repeated, "digest").where(again).groupBy("doc_id")
+               .agg(F.collect_set(F.struct("place", "size")).alias("spans"))
+               .select("doc_id", F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(
+                   s["place"], s["place"] + s["size"] - 1)))).alias("gone")))
     removed = stored(removed, "repeated-lines")
-    kept = F.filter(line_chunks(F.col("text"), average), lambda c, i: ~F.array_contains("gone", i))
-    clean = (rows.join(removed, "doc_id", "left").withColumn("n_lines", _n_lines(F.col("text")))
-             .select("doc_id", "n_lines", "text", F.when(F.col("gone").isNotNull(), kept).alias("kept")))
-    whole = F.col("kept").isNull()
-    left = F.when(whole, F.col("n_lines")).when(F.size("kept") == 0, 0).otherwise(_n_lines(joined(F.col("kept"))))
-    return clean.select("doc_id", F.when(whole, F.col("text")).otherwise(joined(F.col("kept"))).alias("text"),
-                        F.col("n_lines").cast("long").alias("n_lines"),
-                        (F.col("n_lines") - left).cast("long").alias("n_removed"))
+    places = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("gone"))
+    kept = F.when(F.col("gone").isNull(), F.col("lines")).otherwise(
+        F.transform(places, lambda i: F.get(F.col("lines"), i)))
+    return (rows.join(removed, "doc_id", "left")
+            .select("doc_id", F.array_join(kept, "\n").alias("text"), F.size("lines").cast("long").alias("n_lines"),
+                    F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long").alias("n_removed")))
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
