@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexicard.llm.corpus import documents
+from lexicard.llm.corpus import documents, stored
 from lexicard.llm.words import shingles, text_blocks, words
 from lexicard.sources.tables import read_table
 
@@ -62,24 +62,22 @@ class HammingIndex:
         return pairs // len(self.prints), pairs % len(self.prints)
 
 
+def _plain(hashes: np.ndarray) -> np.ndarray:
+    """The same weight for every shingle."""
+    return np.ones(len(hashes))
+
+
 class ItemSet:
     """Benchmark items with shingle weights, fingerprints and their index."""
 
-    def __init__(self, ids: list, texts: pa.Array, n: int, similarity: float, radius: int):
-        self.n, self.similarity = n, similarity
-        found: dict[bytes, tuple] = {}
-        for row, data, bounds in text_blocks(texts):
-            hashes, _, _, ranges = words(data, bounds)
-            for i, (a, b) in enumerate(zip(ranges, ranges[1:])):
-                if b - a >= n:
-                    own, _ = shingles(hashes[a:b], np.array([0, b - a]), n)
-                    found.setdefault(own.tobytes(), (ids[row + i], own))
-        self.ids = [i for i, _ in found.values()]
-        self.items = [s for _, s in found.values()]
-        self.known, at, count = np.unique(np.concatenate([np.zeros(0, np.uint64), *(np.unique(s) for s in self.items)]),
-                                          return_inverse=True, return_counts=True)
+    def __init__(self, ids: list, items: list[np.ndarray], shared: np.ndarray, counts: np.ndarray,
+                 n: int, similarity: float, radius: int):
+        self.ids, self.items, self.n, self.similarity = ids, items, n, similarity
+        self.known, at = np.unique(np.concatenate([np.zeros(0, np.uint64), *(np.unique(s) for s in self.items)]),
+                                   return_inverse=True)
         # A shingle that many items share says little about any of them.
-        self.weight = 1 / np.sqrt(count)
+        order = np.argsort(shared)
+        self.shared, self.weight = shared[order], 1 / np.sqrt(counts[order])
         self.filter = np.zeros(1 << 22, bool)
         self.filter[self.known & np.uint64((1 << 22) - 1)] = True
         self.lengths = np.array([len(s) for s in self.items], np.int64)
@@ -88,20 +86,27 @@ class ItemSet:
         self.sizes_of, self.size = np.divmod(pairs, int(self.lengths.max(initial=0)) + 1)
         flat = np.concatenate([np.zeros(0, np.uint64), *self.items])
         ends = np.cumsum(self.lengths)
-        self.index = HammingIndex(simhash(flat, self.weigh(flat), ends - self.lengths, ends), radius)
+        # Without shared shingles, plain and weighted fingerprints are the same.
+        self.weighings = [_plain, self.weigh] if len(shared) else [_plain]
+        self.indexes = [HammingIndex(simhash(flat, weigh(flat), ends - self.lengths, ends), radius)
+                        for weigh in self.weighings]
 
     def weigh(self, hashes: np.ndarray) -> np.ndarray:
-        """Weights of shingles; one that no item has counts in full."""
-        at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
-        return np.where(self.known[at] == hashes, self.weight[at], 1.0)
+        """Weights of shingles; one that no two items share counts in full."""
+        at = np.minimum(np.searchsorted(self.shared, hashes), len(self.shared) - 1)
+        return np.where(self.shared[at] == hashes, self.weight[at], 1.0)
 
     def _similarity(self, window: np.ndarray, item: np.ndarray) -> float:
-        """Weighted Jaccard similarity of two bags of shingles."""
+        """Jaccard similarity of two bags of shingles, plain or weighted, whichever is larger."""
         a, na = np.unique(window, return_counts=True)
         b, nb = np.unique(item, return_counts=True)
         _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-        both = (np.minimum(na[i], nb[j]) * self.weigh(a[i])).sum()
-        return both / ((na * self.weigh(a)).sum() + (nb * self.weigh(b)).sum() - both)
+        found = []
+        for weigh in self.weighings:
+            wa, wb = weigh(a), weigh(b)
+            both = (np.minimum(na[i], nb[j]) * wa[i]).sum()
+            found.append(both / ((na * wa).sum() + (nb * wb).sum() - both))
+        return max(found)
 
     def search(self, hashes: np.ndarray) -> list[tuple[int, int, int, float]]:
         """Best match of every item in one text's shingles: item, first and last word, similarity."""
@@ -117,7 +122,7 @@ class ItemSet:
         place = np.repeat(hit, b - a)
         size = self.size[np.arange((b - a).sum()) + np.repeat(a - (np.cumsum(b - a) - (b - a)), b - a)]
         best: dict[int, tuple[float, int, int]] = {}
-        weight = self.weigh(hashes)
+        weights = [weigh(hashes) for weigh in self.weighings]
         for length in np.unique(size):
             own = place[size == length]
             cover = np.zeros(len(hashes) + 1, np.int64)
@@ -133,7 +138,9 @@ class ItemSet:
             start, end = start[enough], end[enough]
             if not len(start):
                 continue
-            query, item = self.index.near(simhash(hashes, weight, start, end))
+            near = [index.near(simhash(hashes, weight, start, end)) for index, weight in zip(self.indexes, weights)]
+            pairs = np.unique(np.concatenate([q * len(self.items) + i for q, i in near]))
+            query, item = np.divmod(pairs, len(self.items))
             fits = self.lengths[item] == length
             for q, i in zip(query[fits], item[fits]):
                 s = self._similarity(hashes[start[q]:end[q]], self.items[i])
@@ -148,10 +155,13 @@ def item_matches(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
     """All passages of documents that resemble a benchmark item.
 
     A passage is a window of as many words as the item has. Fingerprints within
-    ``radius`` bits lead to candidates, and a weighted similarity of word
-    shingles of ``similarity`` or more confirms them. The items are the query
-    set: they are taken in blocks of about ``block_bytes`` of text, so that what
-    is sent to the tasks is bounded, and every block reads all documents.
+    ``radius`` bits lead to candidates, and a similarity of word shingles of
+    ``similarity`` or more confirms them. It is taken twice, plain and with less
+    weight on shingles that many items share, and the larger one counts: so
+    neither a change in a common prompt nor one around an item's own words hides
+    a copy. The items are the query set: they are taken in blocks of about
+    ``block_bytes`` of text, and every block reads all documents. The weights are
+    counted over all items, so each block is sent with all shared shingles.
 
     Items and documents of fewer than ``shingle`` words, or NULL, match nothing.
     Repeated items are reported once, under one of their ids. Other columns are
@@ -165,16 +175,36 @@ def item_matches(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
     blocks = int(total // block_bytes) + 1
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     schema = "doc_id long, item_id long, first_word int, last_word int, similarity double"
+    # Equal items are one item, whatever their case and white space.
+    distinct = stored(rows.mapInArrow(_item_shingles(shingle), "item_id long, shingles array<long>")
+                      .groupBy("shingles").agg(F.min("item_id").alias("item_id")), "benchmark-items")
+    shared = (distinct.select(F.explode(F.array_distinct("shingles")).alias("shingle"))
+              .groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").toArrow())
+    hashes, counts = shared.column(0).to_numpy().view(np.uint64), shared.column(1).to_numpy()
     found = None
     for block in range(blocks):
-        part = rows.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow().sort_by("item_id")
-        known = ItemSet(part.column(0).to_pylist(), part.column(1).combine_chunks(), shingle, similarity, radius)
+        part = distinct.where(F.pmod(F.xxhash64("shingles"), F.lit(blocks)) == block).toArrow().sort_by("item_id")
+        own = [s.values.to_numpy().view(np.uint64) for s in part.column("shingles")]
+        known = ItemSet(part.column("item_id").to_pylist(), own, hashes, counts, shingle, similarity, radius)
         matches = (texts.mapInArrow(_searcher(spark.sparkContext.broadcast(known)), schema)
                    if known.items else spark.createDataFrame([], schema))
         found = matches if found is None else found.unionByName(matches)
     return found
 
 
+def _item_shingles(n: int):
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data, bounds in text_blocks(batch.column(1)):
+                hashes, _, _, ranges = words(data, bounds)
+                flat, edges = shingles(hashes, ranges, n)
+                whole = pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(flat.view(np.int64)))
+                long = pa.array(np.diff(ranges) >= n)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(whole)).filter(long), whole.filter(long)],
+                                                 names=["item_id", "shingles"])
+    return cut
+
+
 def _searcher(shared):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
