@@ -1,14 +1,13 @@
 """Score texts with a hierarchical Pitman-Yor language model.
 
 The model is a tree of Chinese restaurants. The root serves words to everybody;
-below it, each context has a restaurant of its own whose new tables are
-customers of the root. A context is how the preceding word ends (its last two
-bytes), which tells languages, inflection and the ends of sentences apart and
-bounds the number of restaurants by 65,536, however large the corpus.
-
-Given the totals of all restaurants, the seatings of different words are
-independent. So the counts are partitioned by word, each task seats its own
-words by Gibbs sampling, and only the totals travel between the sweeps.
+below it, each word has a restaurant for what follows it, and below that, each
+pair of words has one. New tables of a restaurant are customers of its parent.
+
+Given the totals of all restaurants, the seatings of different words after
+different words are independent. So the counts are partitioned by such pairs,
+each task seats its own by Gibbs sampling, and only what changes the totals
+travels between the rounds. Totals are tables, joined by context.
 """
 
 from __future__ import annotations
@@ -17,7 +16,6 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -25,59 +23,58 @@ from pyspark.sql import functions as F
 
 from lexicard.llm.corpus import documents, stored
 from lexicard.llm.language_id import held_out
-from lexicard.llm.words import text_blocks, words
+from lexicard.llm.words import mix, text_blocks, words
 
-CONTEXTS = 1 << 16
 #: Stands for the end of a text, which is scored like a word.
 END = np.uint64(0x5EED0E0D)
 DISCOUNT, STRENGTH = 0.7, 10.0
 
 
-def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Tokens of each block of texts: first row, word hashes, contexts, ranges."""
+def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Tokens of each block of texts: first row, word hashes, the word and the two words before, ranges."""
     for row, data, bounds in text_blocks(texts):
-        hashes, _, end, ranges = words(data, bounds)
-        last = data[end - 1].astype(np.int32)
-        before = np.where(end >= 2, data[np.maximum(end - 2, 0)], 32).astype(np.int32)
-        own = last * 256 + before
+        hashes, _, _, ranges = words(data, bounds)
         # One end token after the words of each text.
         tokens = np.insert(hashes, ranges[1:], END)
-        contexts = np.insert(own, ranges[1:], 0)
         edges = ranges + np.arange(len(ranges))
-        previous = np.zeros(len(tokens), np.int32)
-        previous[1:] = contexts[:-1]
-        previous[edges[:-1]] = 0
-        yield row, tokens, previous, edges
+
+        def previous(x: np.ndarray) -> np.ndarray:
+            out = np.zeros(len(x), np.uint64)
+            out[1:] = x[:-1]
+            out[edges[:-1]] = 0
+            return out
+
+        one = previous(tokens)
+        yield row, tokens, one, mix(one * np.uint64(0x9E3779B97F4A7C15) + previous(one)), edges
 
 
 def token_counts(texts: DataFrame, part: int = 4_000_000) -> DataFrame:
-    """Counts of (word, context) over all whole texts, combined in each task first."""
+    """Counts of words after the two words before, over all whole texts, combined in each task first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
+        held: list[tuple[np.ndarray, ...]] = []
 
         def passed() -> pa.RecordBatch:
-            word = np.concatenate([np.zeros(0, np.uint64), *(w for w, _ in held)])
-            context = np.concatenate([np.zeros(0, np.int32), *(c for _, c in held)])
+            word, one, two = (np.concatenate([np.zeros(0, np.uint64), *c]) for c in (zip(*held) if held else [()] * 3))
             held.clear()
-            order = np.lexsort((context, word))
-            word, context = word[order], context[order]
+            order = np.lexsort((two, word))
+            word, one, two = word[order], one[order], two[order]
             new = np.ones(len(word), bool)
-            new[1:] = (word[1:] != word[:-1]) | (context[1:] != context[:-1])
+            new[1:] = (word[1:] != word[:-1]) | (two[1:] != two[:-1])
             at = np.flatnonzero(new)
-            n = np.diff(np.append(at, len(word)))
-            return pa.RecordBatch.from_arrays([pa.array(word[at].view(np.int64)), pa.array(context[at]),
-                                               pa.array(n.astype(np.int64))], names=["word", "context", "n"])
+            n = np.diff(np.append(at, len(word))).astype(np.int64)
+            return pa.RecordBatch.from_arrays([*(pa.array(c[at].view(np.int64)) for c in (word, one, two)), pa.array(n)],
+                                              names=["word", "one", "two", "n"])
 
         for batch in batches:
-            for _, tokens, contexts, _ in _tokens(batch.column(0)):
-                held.append((tokens, contexts))
-                if sum(len(w) for w, _ in held) > part:
+            for _, tokens, one, two, _ in _tokens(batch.column(0)):
+                held.append((tokens, one, two))
+                if sum(len(h[0]) for h in held) > part:
                     yield passed()
         yield passed()
 
-    return (texts.mapInArrow(count, "word long, context int, n long")
-            .groupBy("word", "context").agg(F.sum("n").alias("n")))
+    return (texts.mapInArrow(count, "word long, one long, two long, n long")
+            .groupBy("word", "one", "two").agg(F.sum("n").alias("n")))
 
 
 def seat(n: np.ndarray, new: np.ndarray, rng: np.random.Generator, discount: float = DISCOUNT) -> np.ndarray:
@@ -98,40 +95,52 @@ def seat(n: np.ndarray, new: np.ndarray, rng: np.random.Generator, discount: flo
     return tables
 
 
-class Totals:
-    """What all tasks share: customers and tables of every restaurant."""
-
-    def __init__(self, customers: np.ndarray, tables: np.ndarray, kinds: int):
-        self.customers, self.tables, self.kinds = customers, tables, kinds
-        self.root_customers = tables.sum()
-        self.root_tables = float(kinds)
+def _seated(rows: pa.RecordBatch, sweeps: int, burn_in: int, seed: int):
+    """Gibbs sweeps over some words after one word each: tables, and mean probabilities.
 
-
-def _restaurants(rows: pa.RecordBatch, totals: Totals, sweeps: int, burn_in: int, seed: int):
-    """Gibbs sweeps over some whole words: tables, and mean probabilities.
-
-    A sweep seats every context's customers anew given the root's probability,
-    then the root's customers, which are the tables of the contexts.
+    A sweep seats the customers of every pair of words anew given the probability
+    after the last word, then that word's customers, which are those tables.
     """
-    word = rows.column("word").to_numpy()
-    at = np.repeat(np.arange(len(word)), pc.list_value_length(rows.column("context")).to_numpy())
-    context, n = (rows.column(c).flatten().to_numpy() for c in ("context", "n"))
-    rng = np.random.default_rng([seed, len(word), int(word[0]) & 0xFFFFFFFF if len(word) else 0])
-    base = 1 / (totals.kinds + 1)
-    below = np.bincount(at, minlength=len(word)).astype(float)
-    above = np.minimum(below, 1)
-    tables, root_mean, own_mean, kept = np.minimum(n, 1), 0.0, 0.0, 0
-    room = STRENGTH + DISCOUNT * totals.root_tables
+    size = rows.num_rows
+    at = np.repeat(np.arange(size), pc.list_value_length(rows.column("seen")).to_numpy())
+    seen = rows.column("seen").flatten()
+    two, n, customers, tables_of = (seen.field(i).to_numpy() for i in range(4))
+    c1, t1, root = (rows.column(c).to_numpy() for c in ("c1", "t1", "root"))
+    rng = np.random.default_rng([seed, size, int(rows.column("word")[0].as_py()) & 0xFFFFFFFF])
+    below, above = np.bincount(at, minlength=size).astype(float), np.ones(size)
+    room, own_room = STRENGTH + DISCOUNT * t1, STRENGTH + DISCOUNT * tables_of
+    one_mean, two_mean, kept = 0.0, 0.0, 0
     for sweep in range(sweeps):
-        root = (below - DISCOUNT * above + room * base) / (STRENGTH + totals.root_customers)
-        tables = seat(n, (STRENGTH + DISCOUNT * totals.tables[context]) * root[at], rng)
-        below = np.bincount(at, tables, len(word))
-        above = seat(below.astype(np.int64), np.full(len(word), room * base), rng)
+        one = (below - DISCOUNT * above + room * root) / (STRENGTH + c1)
+        tables = seat(n, own_room * one[at], rng)
+        below = np.bincount(at, tables, size)
+        above = seat(below.astype(np.int64), room * root, rng)
         if sweep >= burn_in:
-            root = (below - DISCOUNT * above + room * base) / (STRENGTH + totals.root_customers)
-            own = (n - DISCOUNT * tables) / (STRENGTH + totals.customers[context])
-            root_mean, own_mean, kept = root_mean + root, own_mean + own, kept + 1
-    return word, at, context, n, tables, above, root_mean / kept, own_mean / kept
+            one = (below - DISCOUNT * above + room * root) / (STRENGTH + c1)
+            own = (n - DISCOUNT * tables + own_room * one[at]) / (STRENGTH + customers)
+            one_mean, two_mean, kept = one_mean + one, two_mean + own, kept + 1
+    return at, two, n, tables, below, above, one_mean / kept, two_mean / kept
+
+
+def _root(words_: DataFrame, kinds: int, seed: int) -> DataFrame:
+    """The root's tables and probability of every word, from its customers."""
+    room = (STRENGTH + DISCOUNT * kinds) / (kinds + 1)
+
+    def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                below = batch.column(2).to_numpy()
+                rng = np.random.default_rng([seed, len(below), int(batch.column(0)[0].as_py()) & 0xFFFFFFFF])
+                above = seat(below.astype(np.int64), np.full(len(below), room), rng)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(above)],
+                                                 names=["word", "times", "below", "above"])
+
+    found = stored(words_.select("word", "times", F.col("below").cast("double")).mapInArrow(
+        tables, "word long, times long, below double, above double"), "root")
+    customers, opened = found.agg(F.sum("below"), F.sum("above")).first()
+    customers, unseen = customers or 0.0, (STRENGTH + DISCOUNT * (opened or 0.0)) / (kinds + 1)
+    return found.withColumn("root", (F.col("below") - DISCOUNT * F.col("above") + unseen) / (STRENGTH + customers)), \
+        unseen / (STRENGTH + customers)
 
 
 def score_texts(docs: DataFrame, learn: F.Column, id_col: str = "doc_id", text_col: str = "text",
@@ -144,7 +153,7 @@ def score_texts(docs: DataFrame, learn: F.Column, id_col: str = "doc_id", text_c
     are averaged over the sweeps after ``burn_in``. Perplexity is
     10 ** (-score / n_tokens).
 
-    The probabilities of the ``common`` most frequent (word, context) pairs go to
+    The probabilities of the ``common`` most frequent words after two words go to
     all tasks; the other tokens of a text meet theirs in a join. A NULL text is
     empty: its end token alone is scored. Without anything to learn from, every
     token has probability 1 / (kinds + 1). Rows that repeat an id are scored
@@ -154,109 +163,114 @@ def score_texts(docs: DataFrame, learn: F.Column, id_col: str = "doc_id", text_c
     spark = docs.sparkSession
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("doc_id"),
                         F.col(text_col).cast("string").alias("text"))
-    # One row for each word, with its counts in all contexts (CONTEXTS at most): however
-    # the table is split later, a task gets whole words and nothing is dealt out again.
-    counts = stored(token_counts(docs.where(learn).select(F.col(text_col).cast("string")))
-                    .groupBy("word").agg(F.array_sort(F.collect_list(F.struct("context", "n"))).alias("seen"))
-                    .select("word", F.col("seen.context").alias("context"), F.col("seen.n").alias("n")), "word-counts")
-    kinds = counts.count()
-    seen = (counts.select(F.explode(F.arrays_zip("context", "n")).alias("c")).groupBy("c.context")
-            .agg(F.sum("c.n").alias("n"), F.count("*").alias("t")).toArrow())
-    customers, tables = np.zeros(CONTEXTS), np.zeros(CONTEXTS)
-    customers[seen.column(0).to_numpy()] = seen.column(1).to_numpy()
-    tables[seen.column(0).to_numpy()] = seen.column(2).to_numpy()
-    total = int(customers.sum())
-    totals = Totals(customers, tables, kinds)
+    counts = stored(token_counts(docs.where(learn).select(F.col(text_col).cast("string"))), "word-counts")
+    after = stored(counts.groupBy("word", "one").agg(F.sum("n").alias("n"), F.count("*").alias("x")), "word-pairs")
+    known = after.groupBy("word").agg(F.sum("n").alias("times"), F.count("*").alias("below"))
+    # Customers and tables of all restaurants, at first with one table for each word.
+    ones = stored(after.groupBy("one").agg(F.sum("x").alias("c1"), F.count("*").alias("t1")), "one-word-totals")
+    twos = stored(counts.groupBy("two").agg(F.sum("n").alias("c2"), F.count("*").alias("t2")), "two-word-totals")
+    known = stored(known, "words")
+    kinds, total = known.agg(F.count("*"), F.coalesce(F.sum("times"), F.lit(0))).first()
+    roots, unseen = _root(known, kinds, 0)
+    now_one, now_two = ones, twos
+
+    def tables_of(totals_one: DataFrame, totals_two: DataFrame, root: DataFrame) -> DataFrame:
+        return (counts.join(totals_two, "two").groupBy("word", "one")
+                .agg(F.collect_list(F.struct("two", "n", "c2", "t2")).alias("seen"))
+                .join(totals_one, "one").join(root.select("word", "times", "root"), "word")
+                .select("word", "one", "seen", "c1", "t1", "root", "times"))
+
     for number in range(rounds - 1):
-        shared = spark.sparkContext.broadcast(totals)
 
-        def sample(batches: Iterator[pa.RecordBatch], shared=shared, number=number) -> Iterator[pa.RecordBatch]:
-            own, root = np.zeros(CONTEXTS), 0.0
+        def sample(batches: Iterator[pa.RecordBatch], number=number) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 if batch.num_rows:
-                    _, _, context, _, tables, above, _, _ = _restaurants(batch, shared.value, sweeps, burn_in, number)
-                    own += np.bincount(context, tables, CONTEXTS)
-                    root += above.sum()
-            # Context -1 is the root.
-            yield pa.RecordBatch.from_arrays([pa.array(np.append(np.flatnonzero(own), -1).astype(np.int32)),
-                                              pa.array(np.append(own[own > 0], root))], names=["context", "tables"])
-
-        new = counts.mapInArrow(sample, "context int, tables double").groupBy("context").sum("tables").collect()
-        tables = np.zeros(CONTEXTS)
-        for context, value in new:
-            if context >= 0:
-                tables[context] = value
-        totals = Totals(customers, tables, kinds)
-        totals.root_tables = next((v for c, v in new if c < 0), 0.0)
-    shared = spark.sparkContext.broadcast(totals)
+                    at, two, _, tables, below, above, _, _ = _seated(batch, sweeps, burn_in, number)
+                    first = np.bincount(at, minlength=batch.num_rows)
+                    word, one = (batch.column(c).to_numpy() for c in ("word", "one"))
+                    # Only tables beyond the first of each word change the totals.
+                    for level, key, customers, more in ((2, two, np.zeros(len(two)), tables - 1),
+                                                        (1, one, below - first, above - 1),
+                                                        (0, word, above - 1, np.zeros(len(word)))):
+                        some = (customers > 0) | (more > 0)
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(np.full(some.sum(), level, np.int32)), pa.array(key[some]),
+                             pa.array(customers[some].astype(np.int64)), pa.array(more[some].astype(np.int64))],
+                            names=["level", "key", "customers", "tables"])
+
+        more = stored(tables_of(now_one, now_two, roots).mapInArrow(
+            sample, "level int, key long, customers long, tables long")
+            .groupBy("level", "key").agg(F.sum("customers").alias("customers"), F.sum("tables").alias("tables")), "seatings")
+        at = lambda level, name: more.where(F.col("level") == level).select(F.col("key").alias(name), "customers", "tables")
+        plus = lambda a, b: (F.col(a) + F.coalesce(b, F.lit(0))).alias(a)
+        # The first seating is the base of every round's changes.
+        now_one = stored(ones.join(at(1, "one"), "one", "left").select("one", plus("c1", "customers"), plus("t1", "tables")), "one-word-totals")
+        now_two = stored(twos.join(at(2, "two"), "two", "left").select("two", "c2", plus("t2", "tables")), "two-word-totals")
+        roots, unseen = _root(known.join(at(0, "word"), "word", "left").select("word", "times", plus("below", "customers")),
+                              kinds, number + 1)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                word, at, context, n, _, _, root, own = _restaurants(batch, shared.value, sweeps, burn_in, rounds)
-                times = np.bincount(at, n, len(word)).astype(np.int64)
-                # Context -1 holds what the word has in contexts that never met it.
-                for columns in ((word[at], context, own, root[at], times[at], n),
-                                (word, np.full(len(word), -1), np.zeros(len(word)), root, times, times)):
-                    yield pa.RecordBatch.from_arrays([pa.array(c.astype(kind)) for c, kind in zip(
-                        columns, (np.int64, np.int32, np.float32, np.float32, np.int64, np.int64))],
-                        names=["word", "context", "own", "root", "times", "n"])
-
-    model = stored(counts.mapInArrow(predict, "word long, context int, own float, root float, times long, n long"),
-                   "restaurants")
-    pairs, roots = model.where("context >= 0"), model.where("context = -1").select("word", "root", "times")
-    top = pairs.orderBy(F.desc("n"), "word", "context").limit(common).toArrow()
-    # Pairs above this count are all among the common ones, so no other token asks for them.
+                at, two, n, _, _, _, p_one, p_two = _seated(batch, sweeps, burn_in, rounds)
+                word, one, times = (batch.column(c) for c in ("word", "one", "times"))
+                # Rows without n hold what a word has after its last word alone.
+                for columns in ((word.take(pa.array(at)), pa.nulls(len(at), pa.int64()), pa.array(two),
+                                 pa.array(p_two), times.take(pa.array(at)), pa.array(n)),
+                                (word, one, pa.nulls(len(word), pa.int64()), pa.array(p_one), times,
+                                 pa.nulls(len(word), pa.int64()))):
+                    yield pa.RecordBatch.from_arrays([c.cast(pa.float32()) if i == 3 else c for i, c in enumerate(columns)],
+                                                     names=["word", "one", "two", "p", "times", "n"])
+
+    model = stored(tables_of(now_one, now_two, roots).mapInArrow(
+        predict, "word long, one long, two long, p float, times long, n long"), "restaurants")
+    met = model.where("n IS NOT NULL").select("word", "two", "p", "times", "n")
+    top = met.orderBy(F.desc("n"), "word", "two").limit(common).toArrow()
+    # Counts above this one are all among the common ones, so no other token asks for them.
     rare = pc.min(top.column("n")).as_py() if top.num_rows == common else 0
     table = spark.sparkContext.broadcast(_Table(top))
-
-    def weigh(context: np.ndarray) -> np.ndarray:
-        """Share of the root's probability in each context."""
-        t = shared.value
-        return (STRENGTH + DISCOUNT * t.tables[context]) / (STRENGTH + t.customers[context])
-
-    unseen = (STRENGTH + DISCOUNT * totals.root_tables) / (STRENGTH + totals.root_customers) / (kinds + 1)
     floor = total + 0.1 * (kinds + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = table.value
         for batch in batches:
-            for row, tokens, contexts, edges in _tokens(batch.column(1)):
+            for row, tokens, one, two, edges in _tokens(batch.column(1)):
                 size = len(edges) - 1
                 owner = np.repeat(np.arange(size), np.diff(edges))
-                at = known.find(tokens, contexts)
+                at = known.find(tokens, two)
                 hit = at >= 0
-                found, own = at[hit], contexts[hit]
-                p = known.own[found] + weigh(own) * known.root[found]
+                found = at[hit]
                 sums = [np.bincount(owner[hit], w, size).astype(float) for w in
-                        (np.ones(len(found)), np.log10((known.times[found] + 0.1) / floor), np.log10(p))]
+                        (np.ones(len(found)), np.log10((known.times[found] + 0.1) / floor), np.log10(known.p[found]))]
                 rows = batch.column(0).slice(row, size)
-                n = np.diff(edges).astype(np.int64)
-                yield _partial(rows, n, sums, None, None)
+                yield _partial(rows, np.diff(edges).astype(np.int64), sums, None)
                 rest = ~hit
                 if rest.any():
-                    yield _partial(rows.take(pa.array(owner[rest])), None, None, tokens[rest], contexts[rest])
+                    yield _partial(rows.take(pa.array(owner[rest])), None, None, (tokens[rest], one[rest], two[rest]))
 
     parts_of = texts.select("row", "text").mapInArrow(
-        score, "row long, n_tokens long, n_known double, base double, score double, word long, context int")
+        score, "row long, n_tokens long, n_known double, base double, score double, word long, one long, two long")
     parts_of = stored(parts_of, "scored-tokens")
-    share = spark.createDataFrame(pd.DataFrame({"context": np.arange(CONTEXTS, dtype=np.int32),
-                                                "share": weigh(np.arange(CONTEXTS))}))
 
-    # A pair that was met brings its word's figures along; only new pairs look up the word.
-    late = parts_of.where("word IS NOT NULL").select("row", "word", "context")
-    late = (late.join(pairs.where(F.col("n") <= rare).drop("n"), ["word", "context"], "left")
-            .join(F.broadcast(share), "context").groupBy("row")
+    # Words that were met after the same two words bring their figures along; only others look further up.
+    late = parts_of.where("word IS NOT NULL").select("row", "word", "one", "two")
+    late = (late.join(met.where(F.col("n") <= rare).drop("n"), ["word", "two"], "left").groupBy("row")
             .agg(F.lit(0).cast("long").alias("n_tokens"), F.count("times").cast("double").alias("n_known"),
                  F.coalesce(F.sum(F.log10((F.col("times") + 0.1) / floor)), F.lit(0.0)).alias("base"),
-                 F.coalesce(F.sum(F.log10(F.col("own") + F.col("share") * F.col("root"))), F.lit(0.0)).alias("score"),
-                 F.collect_list(F.when(F.col("times").isNull(), F.struct("word", "context"))).alias("unmet")))
+                 F.coalesce(F.sum(F.log10("p")), F.lit(0.0)).alias("score"),
+                 F.collect_list(F.when(F.col("times").isNull(), F.struct("word", "one", "two"))).alias("unmet")))
     late = stored(late, "rare-tokens")
-    new = late.select("row", F.inline("unmet")).join(roots, "word", "left")
-    new = (new.join(F.broadcast(share), "context")
-           .select("row", F.lit(0).cast("long").alias("n_tokens"), F.col("times").isNotNull().cast("double").alias("n_known"),
-                   F.log10((F.coalesce("times", F.lit(0)) + 0.1) / floor).alias("base"),
-                   F.log10(F.col("share") * F.coalesce("root", F.lit(float(unseen)))).alias("score")))
+    # A restaurant gives this share of its parent's probability to words it never met; one without customers gives all.
+    share = lambda c, t: (STRENGTH + DISCOUNT * F.col(t)) / (STRENGTH + F.col(c))
+    new = (late.select("row", F.inline("unmet"))
+           .join(now_two.select("two", share("c2", "t2").alias("share2")), "two", "left")
+           .join(model.where("n IS NULL").select("word", "one", F.col("p").alias("p1")), ["word", "one"], "left")
+           .join(now_one.select("one", share("c1", "t1").alias("share1")), "one", "left")
+           .join(roots.select("word", "root", "times"), "word", "left"))
+    parent = F.coalesce("p1", F.coalesce("share1", F.lit(1.0)) * F.coalesce("root", F.lit(float(unseen))))
+    new = new.select("row", F.lit(0).cast("long").alias("n_tokens"), F.col("times").isNotNull().cast("double").alias("n_known"),
+                     F.log10((F.coalesce("times", F.lit(0)) + 0.1) / floor).alias("base"),
+                     F.log10(F.coalesce("share2", F.lit(1.0)) * parent).alias("score"))
     late = late.drop("unmet").unionByName(new)
     summed = (parts_of.where("word IS NULL").select("row", "n_tokens", "n_known", "base", "score").unionByName(late)
               .groupBy("row").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")]))
@@ -266,36 +280,35 @@ def score_texts(docs: DataFrame, learn: F.Column, id_col: str = "doc_id", text_c
 
 
 class _Table:
-    """Probabilities of (word, context) pairs, found by one sorted key."""
+    """Probabilities of words after two words, found by one sorted key."""
 
     def __init__(self, rows: pa.Table):
-        word = rows.column("word").to_numpy().view(np.uint64)
-        key = self._key(word, rows.column("context").to_numpy())
+        word, two = (rows.column(c).to_numpy().view(np.uint64) for c in ("word", "two"))
+        key = self._key(word, two)
         order = np.argsort(key)
-        self.key, self.word, self.context = key[order], word[order], rows.column("context").to_numpy()[order]
-        self.own, self.root, self.times = (rows.column(c).to_numpy()[order] for c in ("own", "root", "times"))
+        self.key, self.word = key[order], word[order]
+        self.p, self.times = (rows.column(c).to_numpy()[order] for c in ("p", "times"))
 
     @staticmethod
-    def _key(word: np.ndarray, context: np.ndarray) -> np.ndarray:
-        return word ^ (context.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    def _key(word: np.ndarray, two: np.ndarray) -> np.ndarray:
+        return word ^ (two * np.uint64(0x9E3779B97F4A7C15))
 
-    def find(self, word: np.ndarray, context: np.ndarray) -> np.ndarray:
-        """Row of each pair, or -1."""
+    def find(self, word: np.ndarray, two: np.ndarray) -> np.ndarray:
+        """Row of each word after its two words, or -1."""
         if not len(self.key):
             return np.full(len(word), -1)
-        key = self._key(word, context)
+        key = self._key(word, two)
         at = np.minimum(np.searchsorted(self.key, key), len(self.key) - 1)
         return np.where((self.key[at] == key) & (self.word[at] == word), at, -1)
 
 
-def _partial(rows: pa.Array, n: np.ndarray | None, sums: list | None, word, context) -> pa.RecordBatch:
-    """Sums of a text's common tokens, or one of its other tokens."""
-    size = len(rows)
-    none = lambda kind: pa.nulls(size, kind)
-    values = ([pa.array(n), *map(pa.array, sums), none(pa.int64()), none(pa.int32())] if word is None else
-              [none(pa.int64()), *[none(pa.float64())] * 3, pa.array(word.view(np.int64)), pa.array(context)])
+def _partial(rows: pa.Array, n: np.ndarray | None, sums: list | None, token: tuple | None) -> pa.RecordBatch:
+    """Sums of a text's common tokens, or one of its other tokens with the words before."""
+    none = lambda kind: pa.nulls(len(rows), kind)
+    values = ([pa.array(n), *map(pa.array, sums), *[none(pa.int64())] * 3] if token is None else
+              [none(pa.int64()), *[none(pa.float64())] * 3, *(pa.array(t.view(np.int64)) for t in token)])
     return pa.RecordBatch.from_arrays([rows, *values],
-                                      names=["row", "n_tokens", "n_known", "base", "score", "word", "context"])
+                                      names=["row", "n_tokens", "n_known", "base", "score", "word", "one", "two"])
 
 
 def perplexity(score: float, n_tokens: int) -> float:
