@@ -1,4 +1,4 @@
-"""Credentials in texts, told apart from examples by how many owners share them."""
+"""Credentials in texts, told apart from examples by how many owners and repositories share them."""
 
 from __future__ import annotations
 
@@ -48,13 +48,14 @@ def _joined(spans: Column, kinds: list[str]) -> Column:
 
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  owner_col: str = "source", repository_col: str = "doc_id",
-                 example_owners: int = 3) -> DataFrame:
+                 example_owners: int = 3, example_repositories: int = 100) -> DataFrame:
     """Find credentials and judge each value by who holds it.
 
     The value of every candidate is hashed, and the distinct repositories and
     owners of each hash are counted over the whole corpus. A value that
-    ``example_owners`` or more owners share is a copied example; any other looks
-    like somebody's live credential. Assignments, access keys and hexadecimal
+    ``example_owners`` or more owners share is a copied example, and so is one in
+    ``example_repositories`` or more repositories, even of a single owner; any
+    other looks like somebody's live credential. Assignments, access keys and hexadecimal
     strings are always reported; long mixed tokens only where they look live.
 
     A NULL text counts as empty; a text without candidates gets zero counts and
@@ -63,7 +64,7 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Spans are ``kind:start:end`` in code points, end exclusive, by start.
     Returns doc_id, n_assign, n_access, n_hex, base_sha256, spans, n_live,
-    n_examples, live_spans.
+    n_examples, live_spans, repositories (of each value in ``spans``, in that order).
     """
     kinds = [*BASE_KINDS, MIXED]
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -84,10 +85,10 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                                     F.sum("repositories").alias("repositories")))
     placed = (found.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(before))
               .withColumn("start", F.col("end") - F.col("length"))
-              .join(owners, "value", "left"))
-    span = F.struct("start", "kind", "end")
+              .drop("repository").join(owners, "value", "left"))
+    span = F.struct("start", "kind", "end", "repositories")
     ok, base = F.col("value").isNotNull(), F.col("kind") < len(BASE_KINDS)
-    live = ok & (F.col("owners") < example_owners)
+    live = ok & (F.col("owners") < example_owners) & (F.col("repositories") < example_repositories)
     names = [k[0] for k in kinds]
     return (placed.groupBy("row", "doc_id").agg(
                 *[F.count(F.when(ok & (F.col("kind") == i), 1)).alias(f"n_{k[0]}")
@@ -100,7 +101,9 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                     F.sha2(_joined(F.col("base"), names), 256).alias("base_sha256"),
                     _joined(F.col("all"), names).alias("spans"),
                     F.size("live").cast("long").alias("n_live"), "n_examples",
-                    _joined(F.col("live"), names).alias("live_spans")))
+                    _joined(F.col("live"), names).alias("live_spans"),
+                    F.array_join(F.transform(F.array_sort("all"), lambda s: s["repositories"].cast("string")), ",")
+                    .alias("repositories")))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
