@@ -17,11 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lexicard.schemas import CARD_COLUMNS, PAGE, PAGE_CARD, TRANSLATION_FIELDS
+from lexicard.schemas import CARD_COLUMNS, PAGE_CARD, TRANSLATION_FIELDS
 from lexicard.functions.dates import date_parts
 from lexicard.sinks.workspace import ensure_checkpoint_dir, job_dir
 
 
+#: Key of the object that is put after a page body to find its end.
+LAST = "last"
+
+
 class PageFetchError(RuntimeError):
     """Raised when a page of a run has no valid fetch."""
 
@@ -29,8 +33,8 @@ class PageFetchError(RuntimeError):
 def page_cards(body: Column | str) -> Column:
     """The ``cards`` array of a page body; NULL unless the body is an object with such an array.
 
-    The body is read as the only element of an array: that way text after the
-    object, which a parser of single values would pass over, makes it invalid.
+    The body is read as the first of two elements of an array, the second being known:
+    that way anything after the object, which a parser would pass over, makes it invalid.
 
     The typed parse handles a normal page in one pass. If it fails, the
     body is read again with each element kept as raw JSON text, so a page
@@ -40,14 +44,16 @@ def page_cards(body: Column | str) -> Column:
     gave NULL.
     """
     b = F.col(body) if isinstance(body, str) else body
-    only = F.concat(F.lit("["), b, F.lit("]"))
+    closed = F.concat(F.lit("["), b, F.lit(f',{{"{LAST}":"1"}}]'))
 
-    def cards(page: T.StructType) -> Column:
-        pages = F.from_json(only, T.ArrayType(page), {"allowSingleQuotes": "false"})
-        return F.when(F.size(pages) == 1, pages[0]["cards"])
+    def cards(element: T.DataType) -> Column:
+        page = T.StructType().add("cards", T.ArrayType(element)).add(LAST, T.StringType())
+        pages = F.from_json(closed, T.ArrayType(page),
+                            {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+        return F.when((F.size(pages) == 2) & (pages[1][LAST] == "1"), pages[0]["cards"])
 
-    typed = cards(PAGE)
-    loose = cards(T.StructType().add("cards", T.ArrayType(T.StringType())))
+    typed = cards(PAGE_CARD)
+    loose = cards(T.StringType())
     return F.coalesce(typed, F.transform(loose, lambda e: F.from_json(e, PAGE_CARD)))
 
 

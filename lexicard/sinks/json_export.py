@@ -5,7 +5,8 @@ ordered part files of one text output: the first part opens the envelope,
 the last closes it, and every object except the first is preceded by a
 comma, so the parts concatenated in name order are exactly the document.
 Range partitioning on a sort key keeps the opening line first and the
-closing line last; no task or driver ever holds the whole result.
+closing line last. A last step joins the parts into one file, which appears
+under its name only when it is complete.
 """
 
 from __future__ import annotations
@@ -13,6 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexicard.sinks.files import join_files, part_files
+from lexicard.sinks.workspace import job_dir
+
 OPEN = '{"data":['
 CLOSE = "]}"
 
@@ -40,3 +44,11 @@ def write_envelope(lines: DataFrame, path: str, partitions: int | None = None) -
     (ends.unionByName(body).repartitionByRange(n, "_k").sortWithinPartitions("_k", "line")
      .select("value").write.mode("overwrite").text(path))
     return path
+
+
+def write_document(lines: DataFrame, path: str) -> str:
+    """Write the ``line`` objects as one JSON file at ``path``, which must not exist yet."""
+    spark = lines.sparkSession
+    parts = write_envelope(lines, job_dir(spark, "json-parts"))
+    join_files(spark, part_files(spark, parts), path)
+    return path

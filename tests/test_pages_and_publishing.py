@@ -117,7 +117,8 @@ def test_all_pages_without_valid_fetch_are_listed(spark):
 @pytest.mark.parametrize("body, valid", [
     ('{"cards": []}', True), (' {"cards": [{"id": "a"}]}\n', True), ('{"cards": [1]}', True),
     ('{"cards": []} trailing', False), ("{'cards': []}", False), ('{"cards": []}, {"cards": []}', False),
-    ('[{"cards": []}]', False), ("", False), (None, False)])
+    ('{"cards": []}]', False), ('{"cards": []}] and more', False), ('{"cards": [], "x": NaN}', False),
+    ('{"cards": [], "last": [2]}', True), ('[{"cards": []}]', False), ("", False), (None, False)])
 def test_only_json_objects_are_pages(spark, body, valid):
     log = fetch_log(spark, [(1, RUN, 1, 150, at(10), 200, body)])
     assert (summarize_fetches(log).first()["chosen"] is not None) == valid
@@ -173,17 +174,17 @@ def test_json_envelope_is_one_document(spark, scratch):
     df = spark.createDataFrame(rows, "name string, multiverseid string, imageUrl string")
     path = os.path.join(scratch, "json")
     lines = export_json(df, path)
-    doc = "".join(open(p, encoding="utf-8").read()
-                  for p in sorted(glob.glob(f"{path}/part-*")))
-    parsed = json.loads(doc)
+    parsed = json.load(open(path, encoding="utf-8"))
     got = sorted(tuple(o[k] for k in ("name", "multiverseid", "imageUrl")) for o in parsed["data"])
     assert got == sorted(set(rows))
     assert sorted(json.loads(r["line"])["name"] for r in lines.collect()) == sorted(
         r[0] for r in set(rows))
     empty = os.path.join(scratch, "empty")
     export_json(df.limit(0), empty)
-    doc = "".join(open(p).read() for p in sorted(glob.glob(f"{empty}/part-*")))
-    assert json.loads(doc) == {"data": []}
+    assert json.load(open(empty)) == {"data": []}
+    with pytest.raises(FileExistsError):
+        export_json(df, path)
+    assert json.load(open(path, encoding="utf-8")) == parsed
 
 
 def test_jdbc_publish_checks_widths_first(spark, scratch):
