@@ -182,7 +182,7 @@ def approx_top_search_terms(spark: SparkSession, data_dir: str, support: float =
 # DuckDB statements stating what the jobs above return, over the tables
 # registered as views under their own names (used to check the jobs).
 # Routing: the browser's number test and its reading of a leading integer.
-_ROUTES = r"""
+SEARCH_ROUTES_SQL = r"""
 WITH ev AS (SELECT term_id, any_value(term) AS term FROM search_terms GROUP BY term_id),
 p AS (
   SELECT term_id, term,
@@ -227,9 +227,9 @@ SELECT DISTINCT name, multiverseid, imageUrl FROM serving_rows
 WHERE starts_with(multiverseid, '13')
 """
 
-SEARCH_TERM_ROUTES_SQL = _ROUTES + "SELECT term_id, term, route, prefix FROM routes"
+SEARCH_TERM_ROUTES_SQL = SEARCH_ROUTES_SQL + "SELECT term_id, term, route, prefix FROM routes"
 
-SEARCH_MATCH_COUNTS_SQL = _ROUTES + """
+SEARCH_MATCH_COUNTS_SQL = SEARCH_ROUTES_SQL + """
 SELECT r.term_id, r.route, CAST(count(s.imageUrl) AS BIGINT) AS matches
 FROM routes r LEFT JOIN served s
   ON (r.route = 'name' AND starts_with(lower(s.name), r.prefix))
@@ -237,14 +237,14 @@ FROM routes r LEFT JOIN served s
 GROUP BY r.term_id, r.route
 """
 
-SEARCH_ROUTED_SQL = _ROUTES + """
+SEARCH_ROUTED_SQL = SEARCH_ROUTES_SQL + """
 SELECT r.term_id, s.name, s.multiverseid, s.imageUrl
 FROM routes r JOIN served s
   ON (r.route = 'name' AND starts_with(lower(s.name), r.prefix))
   OR (r.route = 'id' AND starts_with(s.multiverseid, r.prefix))
 """
 
-SEARCH_ZERO_RESULT_TERMS_SQL = _ROUTES + """
+SEARCH_ZERO_RESULT_TERMS_SQL = SEARCH_ROUTES_SQL + """
 SELECT r.route, r.prefix, CAST(count(*) AS BIGINT) AS events
 FROM routes r
 WHERE r.route <> 'none' AND NOT EXISTS (
@@ -254,7 +254,7 @@ WHERE r.route <> 'none' AND NOT EXISTS (
 GROUP BY r.route, r.prefix
 """
 
-SEARCH_TOP_PREFIXES_SQL = _ROUTES + """
+SEARCH_TOP_PREFIXES_SQL = SEARCH_ROUTES_SQL + """
 SELECT CAST(row_number() OVER (ORDER BY events DESC, route, prefix) AS INTEGER) AS rank,
        route, prefix, events
 FROM (SELECT route, prefix, CAST(count(*) AS BIGINT) AS events FROM routes
@@ -290,7 +290,7 @@ def search_session_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = match_counts(final, serve_catalogue(spark, data_dir))
     return counted.select("session_id", "session_start", "final_term", "route", "matches")
 
-SEARCH_SESSION_OUTCOMES_SQL = _ROUTES + """
+SEARCH_SESSION_OUTCOMES_SQL = SEARCH_ROUTES_SQL + """
 , ordered AS (
   SELECT r.*, e.session_id, e.typed_at,
          lag(e.typed_at) OVER (PARTITION BY e.session_id ORDER BY e.typed_at, r.term_id) AS prev

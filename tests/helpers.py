@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import json
 import os
 from collections import Counter
 
 import duckdb
 
-TABLES = ["api_pages", "card_snapshots", "translation_snapshots", "serving_rows", "search_terms"]
+TABLES = ["api_pages", "card_snapshots", "translation_snapshots", "serving_rows", "search_terms",
+          "run_plan", "run_fetches"]
 
 
 def sf_dir(name: str) -> str:
@@ -55,3 +57,14 @@ def assert_same_bag(df, sql: str, data_dir: str) -> int:
         f"missing {sum(missing.values())} e.g. {list(missing)[:3]}; "
         f"extra {sum(extra.values())} e.g. {list(extra)[:3]}")
     return sum(want.values())
+
+
+def valid_cards(status, body):
+    """The cards of a valid page response, else None."""
+    def refuse(name):
+        raise ValueError(name)
+    try:
+        page = json.loads(body, parse_constant=refuse)
+    except ValueError:
+        return None
+    return page["cards"] if status == 200 and isinstance(page, dict) and isinstance(page.get("cards"), list) else None

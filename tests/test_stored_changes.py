@@ -1,7 +1,6 @@
 """Jobs that keep stored results current: card history, catalogue by changes, reloaded runs."""
 
 import datetime as dt
-import json
 from collections import Counter, defaultdict
 
 import duckdb
@@ -14,7 +13,7 @@ from lexicard.plans import history, incremental, reloads
 from lexicard.schemas import CARD_COLUMNS
 from lexicard.sinks.versions import Versions
 from lexicard.sources.tables import card_snapshots, read_table, translation_snapshots
-from tests.helpers import assert_same_bag, norm, sf_dir, spark_rows
+from tests.helpers import assert_same_bag, norm, sf_dir, spark_rows, valid_cards
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.01"])
@@ -55,16 +54,6 @@ def test_catalogue_equals_a_rebuild_after_each_date(spark, scratch):
     assert len(Versions(spark, scratch).all()) == 4
 
 
-def valid_cards(status, body):
-    def refuse(name):
-        raise ValueError(name)
-    try:
-        page = json.loads(body, parse_constant=refuse)
-    except ValueError:
-        return None
-    return page["cards"] if status == 200 and isinstance(page, dict) and isinstance(page.get("cards"), list) else None
-
-
 def brute_loads(scale, until=None):
     rows = duckdb.sql(f"SELECT run_date, page, fetched_at, fetch_id, http_status, body FROM '{sf_dir(scale)}/run_fetches.parquet'")
     planned = defaultdict(set)
