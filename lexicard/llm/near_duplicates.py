@@ -7,7 +7,8 @@ candidates are estimated to cost least with.
 
 Only groups of linked documents are wanted, so most pairs never arise. Equal sets
 are one node. First every document is compared with one pivot for each prefix
-shingle, which joins families of copies in linear work. Then only pairs that lie
+shingle, the most typical document that has it, which joins families of copies in
+linear work. Then only pairs that lie
 in different groups so far are compared, which finds every link that still matters.
 """
 
@@ -33,6 +34,8 @@ RARE = 0.3
 #: Bits of the filter that keeps the sets of most unconcerned documents from being stored.
 FILTER_BITS = 1 << 26
 _SECOND = np.uint64(0xD6E8FEB86659FD93)
+#: Numbers of 64 bits that sum up a set: each bit is the parity of the shingles that fall on it.
+PARITY = ["parity0", "parity1", "parity2", "parity3"]
 
 
 def _sets(texts: pa.Array, n: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -82,7 +85,11 @@ def frequent_shingles(docs: DataFrame, n: int, most: int = 1 << 17, least: int =
 
 
 def _signatures(docs: DataFrame, n: int, percent: int, frequent) -> DataFrame:
-    """Per document: set size, a 128-bit print of the set, matches needed, and the prefix."""
+    """Per document: set size, a 128-bit print of the set, matches needed, and the prefix.
+
+    ``common`` says how frequent the prefix's shingles are. In a family of edited copies
+    it is highest for the text that they all derive from.
+    """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, times = frequent.value
@@ -99,17 +106,22 @@ def _signatures(docs: DataFrame, n: int, percent: int, frequent) -> DataFrame:
                 order = np.lexsort((flat, cost, np.repeat(np.arange(len(sizes)), sizes)))
                 one = np.concatenate([[np.uint64(0)], np.cumsum(mix(flat))])
                 two = np.concatenate([[np.uint64(0)], np.cumsum(mix(flat ^ _SECOND))])
+                parity = []
+                for i in range(len(PARITY)):
+                    bit = np.where(flat >> np.uint64(6) & np.uint64(3) == i, np.uint64(1) << (flat & np.uint64(63)), np.uint64(0))
+                    so_far = np.concatenate([[np.uint64(0)], np.bitwise_xor.accumulate(bit)])
+                    parity.append(pa.array((so_far[edges[1:]] ^ so_far[edges[:-1]]).view(np.int64)))
                 flat, cost = flat[order], np.concatenate([[0.0], np.cumsum(cost[order])])
                 # A similar set shares at least this many shingles with the whole set.
                 shared = -(-percent * sizes // 100)
-                needs, prefixes = np.ones(len(sizes), np.int32), []
+                needs, common, prefixes = np.ones(len(sizes), np.int32), np.zeros(len(sizes), np.float32), []
                 for i, (a, size, least) in enumerate(zip(edges, sizes, shared)):
                     end = 0
                     if size:
                         matches = MATCHES[MATCHES <= least]
                         read = cost[a + size - least + matches] - cost[a]
                         pick = int(np.argmin(read + COMPARE_COST * read / matches ** 2))
-                        needs[i], end = matches[pick], size - least + matches[pick]
+                        needs[i], end, common[i] = matches[pick], size - least + matches[pick], read[pick]
                     prefixes.append(flat[a:a + end])
                 offsets = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
                 values = np.concatenate([np.zeros(0, np.uint64), *prefixes]).view(np.int64)
@@ -117,10 +129,12 @@ def _signatures(docs: DataFrame, n: int, percent: int, frequent) -> DataFrame:
                     [batch.column(0).slice(row, len(sizes)), pa.array(sizes.astype(np.int64)),
                      pa.array((one[edges[1:]] - one[edges[:-1]]).view(np.int64)),
                      pa.array((two[edges[1:]] - two[edges[:-1]]).view(np.int64)),
-                     pa.array(needs), pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))],
-                    names=["doc_id", "size", "print1", "print2", "need", "prefix"])
+                     pa.array(needs), pa.array(common), *parity,
+                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))],
+                    names=["doc_id", "size", "print1", "print2", "need", "common", *PARITY, "prefix"])
 
-    return docs.mapInArrow(sign, "doc_id long, size long, print1 long, print2 long, need int, prefix array<long>")
+    return docs.mapInArrow(sign, "doc_id long, size long, print1 long, print2 long, need int, common float, "
+                                 + "".join(f"{p} long, " for p in PARITY) + "prefix array<long>")
 
 
 def _cell(column: str) -> F.Column:
@@ -195,9 +209,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
     signed = stored(_signatures(docs, shingle, percent, frequent), "near-signatures")
     same = ["size", "print1", "print2"]
     nodes = stored(signed.where("size > 0 AND doc_id IS NOT NULL").groupBy(*same)
-                   .agg(F.min(F.struct("doc_id", "need", "prefix")).alias("first"))
-                   .select(*same, F.col("first.doc_id").alias("id"), "first.need", "first.prefix"), "near-nodes")
-    entries = nodes.select("id", F.posexplode("prefix").alias("place", "token"))
+                   .agg(F.min(F.struct("doc_id", "need", "common", *PARITY, "prefix")).alias("first"))
+                   .select(*same, F.col("first.doc_id").alias("id"),
+                           *[f"first.{c}" for c in ("need", "common", *PARITY, "prefix")]), "near-nodes")
+    entries = nodes.select("id", "common", F.posexplode("prefix").alias("place", "token"))
 
     def counts(b: str) -> F.Column:
         """Whether a shared shingle can be among the first matches of two similar sets.
@@ -209,34 +224,39 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
         room = F.least("need", f"need_{b}") - common
         return ((F.col("place") < F.col("size") + room) & (F.col(f"place_{b}") < F.col(f"size_{b}") + room))
 
+    def alike(a: list[str], b: list[str]) -> F.Column:
+        """Whether two sets can be similar: each bit that differs stands for a shingle that only one of them has."""
+        differ = sum(F.bit_count(F.col(x).bitwiseXOR(F.col(y))) for x, y in zip(a, b))
+        return differ * (100 + percent) <= (F.col("size") + F.col("size_b")) * (100 - percent)
+
     def candidates(matches: DataFrame) -> DataFrame:
         return (matches.groupBy("a", "b").agg(F.count("*").alias("shared"), F.min("enough").alias("enough"))
                 .where("shared >= enough"))
 
     # Most shingles of the prefixes are in one document only and end here, so what they
     # carry is kept small: sizes come back afterwards.
-    pivots = (entries.groupBy("token").agg(F.min("id").alias("a"), F.max("id").alias("last"))
-              .where("a < last").select("token", "a"))
-    shared = stored(entries.join(pivots, "token").join(nodes.select("id", "size", "need"), "id"), "near-shared")
+    pivots = (entries.groupBy("token").agg(F.max(F.struct("common", "id")).alias("best"), F.count("*").alias("n"))
+              .where("n > 1").select("token", F.col("best.id").alias("a")))
+    shared = stored(entries.drop("common").join(pivots, "token").join(nodes.select("id", "size", "need"), "id"), "near-shared")
     pivot = shared.where("id = a").select("token", *[F.col(c).alias(f"{c}_a") for c in ("size", "need", "place")])
     to_pivot = (shared.where("id <> a").join(pivot, "token").where(counts("a"))
                 .select("a", F.col("id").alias("b"), F.least("need", "need_a").alias("enough")))
     groups = stored(_components(_links(docs, candidates(to_pivot), shingle, percent, "pivot")), "near-groups")
 
     # What is left: shingles that documents of different groups share.
-    columns = ["id", "size", "need", "place", "label"]
+    columns = ["id", "size", "need", "place", "label", *PARITY]
     placed = (shared.join(groups, "id", "left").withColumn("label", F.coalesce("component", "id"))
-              .select("token", *columns))
+              .select("token", "id", "size", "need", "place", "label"))
     mixed = (placed.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high"))
              .where("low < high").select("token"))
-    placed = stored(placed.join(mixed, "token"), "near-mixed")
+    placed = stored(placed.join(mixed, "token").join(nodes.select("id", *PARITY), "id"), "near-mixed")
     larger = placed.select("token", *[F.col(c).alias(f"{c}_b") for c in columns])
     # The smaller set of a pair needs the shorter prefix: the one for sets of its own size.
     smaller = placed.where(F.col("place") < F.col("size") + F.col("need")
                            - F.ceil(F.col("size") * 2 * percent / (100 + percent)))
     across = (smaller.join(larger, "token")
               .where((F.struct("size", "id") < F.struct("size_b", "id_b")) & (F.col("label") != F.col("label_b"))
-                     & counts("b"))
+                     & counts("b") & alike(PARITY, [f"{p}_b" for p in PARITY]))
               .select(F.col("id").alias("a"), F.col("id_b").alias("b"), F.least("need", "need_b").alias("enough")))
     links = _links(docs, candidates(across), shingle, percent, "across")
     label = groups.select("id", F.col("component").alias("label"))
