@@ -192,10 +192,26 @@ def _select(vocabulary: tuple, words: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return whole[words], grams[at], np.repeat(np.arange(len(words)), sizes)
 
 
-def _vocabulary(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    whole, grams, owner = _word_features(words)
-    order = np.argsort(owner, kind="stable")
-    return whole, grams[order], np.searchsorted(owner[order], np.arange(len(words) + 1))
+def _vocabulary(words: list[bytes], block: int = 1 << 14) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features of all words, n-grams sorted by word and the place where each word's begin."""
+    wholes, sorted_grams, sizes = [], [], []
+    for at in range(0, len(words), block):
+        whole, grams, owner = _word_features(words[at:at + block])
+        wholes.append(whole.astype(np.int32))
+        sorted_grams.append(grams[np.argsort(owner, kind="stable")].astype(np.int32))
+        sizes.append(np.bincount(owner, minlength=len(whole)))
+    return np.concatenate(wholes), np.concatenate(sorted_grams), np.concatenate([[0], *sizes]).cumsum()
+
+
+def _project(net: Network, vocabulary: tuple, block: int = 1 << 14) -> list[np.ndarray]:
+    """What each word of the vocabulary feeds into the cells of both directions."""
+    n = len(vocabulary[0])
+    out = [np.empty((n, c["x"].shape[1]), np.float32) for c in net.cells]
+    for at in range(0, n, block):
+        vectors = net.embed(_select(vocabulary, np.arange(at, min(at + block, n))))
+        for projected, cell in zip(out, net.cells):
+            projected[at:at + block] = vectors @ cell["x"] + cell["b"]
+    return out
 
 
 def _lay_out(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -204,11 +220,13 @@ def _lay_out(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     starts = [text_windows(n) for n in counts]
     owner = np.repeat(np.arange(len(texts)), [len(s) for s in starts])
     first = np.concatenate([np.array(s, np.int64) for s in starts]) if starts else np.zeros(0, np.int64)
-    flat = np.concatenate([*texts, np.zeros(1, np.int64)])
-    base = np.cumsum(counts) - counts
-    place = first[None, :] + np.arange(WINDOW)[:, None]
-    there = place < counts[owner]
-    return flat[np.where(there, place + base[owner], len(flat) - 1)], there, owner
+    flat = np.concatenate([*texts, np.zeros(1, np.int32)]).astype(np.int32)
+    begin, size = (np.cumsum(counts) - counts)[owner], counts[owner]
+    ids, there = np.empty((WINDOW, len(owner)), np.int32), np.empty((WINDOW, len(owner)), bool)
+    for t in range(WINDOW):
+        there[t] = first + t < size
+        ids[t] = flat[np.where(there[t], begin + first + t, len(flat) - 1)]
+    return ids, there, owner
 
 
 def _common(vocabulary: tuple, texts: list[np.ndarray], least: int) -> dict[str, np.ndarray]:
@@ -218,8 +236,11 @@ def _common(vocabulary: tuple, texts: list[np.ndarray], least: int) -> dict[str,
     """
     whole, grams, edges = vocabulary
     used = np.bincount(np.concatenate([np.unique(t) for t in texts]), minlength=len(whole))
-    return {"words": np.bincount(whole, used, BUCKETS) >= least,
-            "grams": np.bincount(grams, np.repeat(used, np.diff(edges)), BUCKETS) >= least}
+    met = np.zeros(BUCKETS)
+    for at in range(0, len(whole), 1 << 14):
+        some = edges[at:at + (1 << 14) + 1]
+        met += np.bincount(grams[some[0]:some[-1]], np.repeat(used[at:at + len(some) - 1], np.diff(some)), BUCKETS)
+    return {"words": np.bincount(whole, used, BUCKETS) >= least, "grams": met >= least}
 
 
 def train(samples: list[tuple[int, bytes]], epochs: int = 6, batch: int = 128, steps: int = 250,
@@ -234,7 +255,7 @@ def train(samples: list[tuple[int, bytes]], epochs: int = 6, batch: int = 128, s
     if len({y for y, _ in samples}) < 2:
         return None
     number: dict[bytes, int] = {}
-    texts = [np.array([number.setdefault(w, len(number)) for w in t.lower().split()], np.int64)
+    texts = [np.array([number.setdefault(w, len(number)) for w in t.lower().split()], np.int32)
              for _, t in samples]
     truth = np.array([y for y, _ in samples], np.float32)
     vocabulary = _vocabulary(list(number) or [b""])
@@ -247,8 +268,7 @@ def train(samples: list[tuple[int, bytes]], epochs: int = 6, batch: int = 128, s
     share = np.where(truth == 1, 1 / truth.mean(), 2 / (1 - truth.mean()))
     for epoch in range(max(epochs, int(steps * batch / (2 * len(texts))))):
         if epoch:
-            vectors = net.embed(_select(vocabulary, np.arange(len(number))))
-            score = _score_windows(net, [vectors @ c["x"] + c["b"] for c in net.cells], ids, there)
+            score = _score_windows(net, _project(net, vocabulary), ids, there)
         else:
             score = rng.random(len(owner))
         order = np.lexsort((-score, owner))
@@ -317,13 +337,13 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id",
     """Score every whole text for toxicity.
 
     The network learns from ``labelled`` (an id, a text and a 0/1 label), on a
-    sample of about ``most_labelled`` rows that have all three. A NULL or empty
+    sample of about ``most_labelled`` rows that have all three, with 64 MB of text at most. A NULL or empty
     text is scored as one empty window. Without examples of both labels every
     score is 0. Rows that repeat an id are scored one by one; other columns are
     ignored. Returns doc_id, score, predicted.
     """
     known = labelled.where(F.col(label_col).isin(0, 1) & F.col(text_col).isNotNull())
-    rows = (bounded_sample(known, id_col, most_labelled)
+    rows = (bounded_sample(known, id_col, most_labelled, text_col)
             .select(F.col(label_col).cast("int").alias("y"), F.encode(text_col, "UTF-8").alias("t")).toArrow())
     net = train(sorted(zip(rows.column(0).to_pylist(), rows.column(1).to_pylist())))
 
