@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexicard.llm.corpus import documents, stored
+from lexicard.llm.corpus import documents, join_few, stored
 
 
 def chunk_starts(lines: Column, average: int = 4) -> Column:
@@ -70,7 +70,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     places = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("gone"))
     kept = F.when(F.col("gone").isNull(), F.col("lines")).otherwise(
         F.transform(places, lambda i: F.get(F.col("lines"), i)))
-    return (rows.join(removed, "doc_id", "left")
+    return (join_few(rows, removed, "doc_id")
             .select("doc_id", F.array_join(kept, "\n").alias("text"), F.size("lines").cast("long").alias("n_lines"),
                     F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long").alias("n_removed")))
 
