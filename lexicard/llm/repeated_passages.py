@@ -24,13 +24,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexicard.llm.corpus import documents, stored
+from lexicard.llm.corpus import documents, join_few, stored
 from lexicard.llm.words import prefix_hash, span_hash, text_blocks
 
 #: Bits of the filter of repeated anchors; its 32 MB go to every task. A fuller
 #: filter lets more runs through but never changes the result.
 FILTER_BITS = 1 << 28
 
+#: What tells suffixes apart: the hash of the anchor and that of the first bytes.
+SUFFIX = ["anchor", "print"]
+
 
 def sliding_min(x: np.ndarray, w: int) -> np.ndarray:
     """Minimum of each run of ``w`` values, from running minima of blocks."""
@@ -85,31 +88,39 @@ class SuffixFamily:
     def __init__(self) -> None:
         self.levels: list[tuple[int, DataFrame]] = []
 
-    def add(self, suffixes: DataFrame) -> DataFrame:
-        """Index a batch; returns the fingerprints found to occur again by it."""
-        own = stored(suffixes.groupBy("print").agg(F.count("*").alias("n")).sortWithinPartitions("print"), "suffixes")
-        again = own.where("n > 1").select("print")
+    def add(self, suffixes: DataFrame, last: bool = False) -> DataFrame:
+        """Index a batch; returns the suffixes found to occur again by it.
+
+        The ``last`` batch is only looked up, as nothing will be compared with it.
+        """
+        own = suffixes.groupBy(*SUFFIX).agg(F.count("*").alias("n"))
+        if not last or self.levels:
+            own = stored(own.sortWithinPartitions(*SUFFIX), "suffixes")
+        again = own.where("n > 1").select(*SUFFIX)
         for _, level in self.levels:
-            again = again.unionByName(own.select("print").join(level.select("print"), "print"))
-        again = stored(again.distinct(), "matches")
+            again = again.unionByName(own.select(*SUFFIX).join(level.select(*SUFFIX), SUFFIX))
+        again = stored(again.distinct() if self.levels else again, "matches")
+        if last:
+            return again
         rank = 0
         while self.levels and self.levels[-1][0] == rank:
             _, other = self.levels.pop()
-            own = stored(own.unionByName(other).groupBy("print").agg(F.sum("n").alias("n"))
-                         .sortWithinPartitions("print"), "suffixes")
+            own = stored(own.unionByName(other).groupBy(*SUFFIX).agg(F.sum("n").alias("n"))
+                         .sortWithinPartitions(*SUFFIX), "suffixes")
             rank += 1
         self.levels.append((rank, own))
         return again
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200,
-                   batches: int = 2) -> DataFrame:
+                   batch_suffixes: int = 1 << 26) -> DataFrame:
     """Remove each byte covered by a ``length``-byte string that also starts anywhere else.
 
     Texts are UTF-8 bytes, matches stay within one document, and occurrences that
     overlap count. All strings are judged on the input, so every copy of a passage
     goes. A NULL text is empty. Rows that repeat an id are documents of their own,
-    so their equal texts repeat each other. Other columns are ignored. Returns
+    so their equal texts repeat each other. Other columns are ignored. About
+    ``batch_suffixes`` suffixes enter the index together. Returns
     doc_id, n_bytes, n_removed, n_spans (maximal removed runs), kept_sha256, kept
     (the bytes that are left).
     """
@@ -161,12 +172,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
              .agg(F.collect_list(F.struct("anchor", "content", "one.first", "one.size", "n")).alias("runs")))
     found = stored(texts.join(apart, "row").select("text", "runs")
                    .mapInArrow(suffixes, "print long, anchor long, content long, offset int"), "run-suffixes")
-    family, again = SuffixFamily(), None
+    family, again, batches = SuffixFamily(), None, found.count() // batch_suffixes + 1
     for batch in range(batches):
-        new = family.add(found.where(F.pmod(F.xxhash64("content"), F.lit(batches)) == batch))
+        new = family.add(found.where(F.pmod(F.xxhash64("content"), F.lit(batches)) == batch), batch == batches - 1)
         again = new if again is None else again.unionByName(new)
     # A run is shorter than a string, so what its repeated strings cover has no gap.
-    partly = (found.where("offset >= 0").join(again.distinct(), "print").groupBy(*run)
+    again = again.distinct() if batches > 1 else again
+    partly = (found.where("offset >= 0").join(again, SUFFIX).groupBy(*run)
               .agg(F.min("offset").alias("low"), F.max("offset").alias("high")))
     wholly = kinds.where("n > 1").select(*run, F.lit(0).alias("low"), (F.col("one.size") - 1).alias("high"))
     spans = stored(runs.join(wholly.unionByName(partly), run).groupBy("row").agg(F.collect_list(F.struct(
@@ -191,7 +203,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)],
                                                  names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    return (texts.join(spans, "row", "left").select("doc_id", "text", "spans")
+    return (join_few(texts, spans, "row").select("doc_id", "text", "spans")
             .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"))
 
 
