@@ -10,8 +10,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lexicard.llm.corpus import documents, stored
+from lexicard.llm.corpus import documents, join_few, stored
 from lexicard.llm.decontamination import item_matches
 from lexicard.llm.exact_dedup import exact_copies
 from lexicard.llm.near_duplicates import near_duplicates
@@ -23,11 +24,10 @@ from lexicard.sources.tables import read_table
 def _without(docs: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
     """Documents whose id is not rejected; rows with a NULL id always stay.
 
-    The ids are stored first, so that Spark knows their size and leaves the texts
-    in place wherever the list is small enough to send around.
+    Only documents that may be rejected are moved to find out; the others' texts stay in place.
     """
-    gone = stored(rejected.select("doc_id").distinct(), name)
-    return docs.join(gone, docs["doc_id"] == gone["doc_id"], "left_anti")
+    gone = stored(rejected.select("doc_id", F.lit(True).alias("_gone")).distinct(), name)
+    return join_few(docs, gone, "doc_id").where("_gone IS NULL").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
