@@ -8,7 +8,9 @@ the larger ``fetch_id``).
 
 Choosing is one grouped aggregate with ``max_by``: each map task keeps only
 its best fetch per page before the shuffle, so retried pages do not move
-every body across the network.
+every body across the network. Of the cards, only the fields a job asks for are
+parsed and moved (``card_part``); a job that needs whole cards moves the bodies
+and parses the chosen ones.
 """
 
 from __future__ import annotations
@@ -30,7 +32,15 @@ class PageFetchError(RuntimeError):
     """Raised when a page of a run has no valid fetch."""
 
 
-def page_cards(body: Column | str) -> Column:
+def card_part(*fields: str, translation: tuple[str, ...] = ()) -> T.StructType:
+    """Schema of a page's card elements cut down to some fields, and some of their translations'."""
+    part = T.StructType([PAGE_CARD[name] for name in fields])
+    if translation:
+        part.add("foreignNames", T.ArrayType(T.StructType([f for f in TRANSLATION_FIELDS if f.name in translation])))
+    return part
+
+
+def page_cards(body: Column | str, card: T.StructType = PAGE_CARD) -> Column:
     """The ``cards`` array of a page body; NULL unless the body is an object with such an array.
 
     The body is read as the first of two elements of an array, the second being known:
@@ -41,7 +51,8 @@ def page_cards(body: Column | str) -> Column:
     whose array holds something other than card objects still counts as a
     page: those elements become NULL cards and the others are parsed one by
     one. ``coalesce`` evaluates that second reading only when the first
-    gave NULL.
+    gave NULL. ``card`` names the fields to read; which bodies count as pages
+    does not depend on it.
     """
     b = F.col(body) if isinstance(body, str) else body
     closed = F.concat(F.lit("["), b, F.lit(f',{{"{LAST}":"1"}}]'))
@@ -52,25 +63,26 @@ def page_cards(body: Column | str) -> Column:
                             {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
         return F.when((F.size(pages) == 2) & (pages[1][LAST] == "1"), pages[0]["cards"])
 
-    typed = cards(PAGE_CARD)
+    typed = cards(card)
     loose = cards(T.StringType())
-    return F.coalesce(typed, F.transform(loose, lambda e: F.from_json(e, PAGE_CARD)))
+    return F.coalesce(typed, F.transform(loose, lambda e: F.from_json(e, card)))
 
 
-def check_fetches(fetches: DataFrame) -> DataFrame:
+def check_fetches(fetches: DataFrame, card: T.StructType = PAGE_CARD) -> DataFrame:
     """Adds ``_cards`` (the parsed array) and ``valid`` to each fetch."""
-    return (fetches.withColumn("_cards", page_cards("body"))
+    return (fetches.withColumn("_cards", page_cards("body", card))
             .withColumn("valid", (F.col("http_status") == 200) & F.col("_cards").isNotNull()))
 
 
-def summarize_fetches(fetches: DataFrame, keep_body: bool = True) -> DataFrame:
+def summarize_fetches(fetches: DataFrame, keep_body: bool = True, card: T.StructType = PAGE_CARD) -> DataFrame:
     """One row per (run_date, page) with the chosen fetch and fetch counts.
 
     Columns: run_date, page, fetches, valid_fetches, chosen (struct of
     fetch_id, fetched_at, body, cards; NULL when no fetch is valid) and
-    last_status (status of the latest fetch, valid or not).
+    last_status (status of the latest fetch, valid or not). ``card`` names the
+    card fields to carry along.
     """
-    checked = check_fetches(fetches)
+    checked = check_fetches(fetches, card)
     order = F.struct("fetched_at", "fetch_id")
     payload = [F.col("fetch_id"), F.col("fetched_at")]
     if keep_body:

@@ -1,85 +1,24 @@
-"""Heavy hitters in bounded memory: Space-Saving summaries merged across tasks.
-
-Each task keeps at most ``k`` counters (Metwally, Agrawal and El Abbadi,
-"Efficient computation of frequent and top-k elements in data streams",
-2005). A new item with no free counter takes over the smallest one and
-inherits its count, so a counter never under-counts and over-counts by at
-most the smallest counter, which is at most N_p / k for a task that saw N_p
-items. Items are folded in with weights (one update per distinct item of an
-Arrow batch), which keeps the same guarantee.
-
-Merging: an item missing from task p's summary occurred there at most m_p
-times (its smallest counter), so ``U = sum_p m_p + sum over tasks that
-monitor the item of (count_p - m_p)`` bounds its total from above, and
-over-counts by at most N / k. Every item with more than N / k occurrences is
-monitored by at least one task, so it is among the candidates.
-"""
+"""Heavy hitters in bounded memory, from Spark's frequent-items sketch."""
 
 from __future__ import annotations
 
-import heapq
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexicard.sinks.workspace import ensure_checkpoint_dir
-
-SUMMARY_SCHEMA = "kind string, item string, count long, floor long"
-
-
-def _summarize(k: int, column: str):
-    def run(batches):
-        counts: dict = {}
-        heap: list = []
-        seen = 0
-        for pdf in batches:
-            vc = pdf[column].value_counts(dropna=True)
-            seen += int(vc.sum())
-            for item, c in vc.items():
-                c = int(c)
-                if item in counts:
-                    counts[item] += c
-                    heapq.heappush(heap, (counts[item], item))
-                elif len(counts) < k:
-                    counts[item] = c
-                    heapq.heappush(heap, (c, item))
-                else:
-                    while True:
-                        low, victim = heapq.heappop(heap)
-                        if counts.get(victim) == low:
-                            break
-                    del counts[victim]
-                    counts[item] = low + c
-                    heapq.heappush(heap, (counts[item], item))
-            if len(heap) > 4 * k:
-                heap = [(v, i) for i, v in counts.items()]
-                heapq.heapify(heap)
-        floor = min(counts.values()) if len(counts) >= k else 0
-        rows = [("item", i, v, floor) for i, v in counts.items()]
-        rows.append(("task", None, seen, floor))
-        yield pd.DataFrame(rows, columns=["kind", "item", "count", "floor"])
-    return run
-
 
 def heavy_hitters(df: DataFrame, column: str, support: float, max_error: float) -> DataFrame:
     """Items of ``column`` with estimated frequency at least ``support`` (a fraction).
 
-    ``max_error`` (a fraction of all non-NULL items) sets the number of
-    counters per task, ``k = ceil(1 / max_error)``. Returns ``item`` and
-    ``estimate``: an upper bound on the true count, at most
-    ``max_error * N`` above it. Items listed are those whose estimate reaches
-    ``support * N``.
+    ``max_error`` (a fraction of all non-NULL items, below ``support``) sets the
+    size of the sketch, whose estimates are off by at most 3.5 over the number of
+    items it tracks. Returns ``item`` and ``estimate``: an upper bound on the true
+    count, at most ``max_error * N`` above it. Items listed are those whose
+    estimate reaches ``support * N``; there are at most 1 / (support - max_error).
     """
-    import math
-    k = math.ceil(1 / max_error)
-    ensure_checkpoint_dir(df.sparkSession)
-    # At most k rows per task: stored once, then read by both steps below.
-    summaries = df.select(column).mapInPandas(_summarize(k, column), SUMMARY_SCHEMA).checkpoint(
-        eager=True)
-    totals = summaries.where(F.col("kind") == "task").agg(
-        F.sum("count").alias("n"), F.sum("floor").alias("m")).first()
-    n, m = (totals["n"] or 0), (totals["m"] or 0)
-    merged = (summaries.where(F.col("kind") == "item").groupBy("item")
-              .agg((F.lit(m) + F.sum(F.col("count") - F.col("floor"))).alias("estimate")))
-    return merged.where(F.col("estimate") >= F.lit(support * n))
+    top, tracked = math.ceil(1 / (support - max_error)), math.ceil(3.5 / max_error)
+    items = df.select(F.col(column).alias("item")).where("item IS NOT NULL")
+    found = items.agg(F.count("*").alias("n"), F.expr(f"approx_top_k(item, {top}, {tracked})").alias("top"))
+    return (found.select("n", F.inline("top").alias("item", "estimate"))
+            .where(F.col("estimate") >= F.lit(support) * F.col("n")).select("item", "estimate"))

@@ -164,7 +164,7 @@ def search_delivery_delay_quantiles(spark: SparkSession, data_dir: str,
 
 def approx_top_search_terms(spark: SparkSession, data_dir: str, support: float = 0.0015,
                             max_error: float = 0.0005) -> DataFrame:
-    """Terms typed most often, found with bounded-memory Space-Saving summaries.
+    """Terms typed most often, found with a sketch of bounded size.
 
     Events are distinct term_ids with a non-empty term. Each estimate is at
     least the term's true count and at most ``max_error`` of all events above

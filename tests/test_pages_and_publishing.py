@@ -18,7 +18,7 @@ from lexicard.plans.search import distinct_catalogue
 from lexicard.schemas import CARDS
 from lexicard.sinks.csv import read_catalogue_csv, write_catalogue_csv
 from lexicard.sinks.serving import WidthError, embedded_derby, swap_statements
-from lexicard.sinks.snapshots import read_snapshot
+from lexicard.sinks.snapshots import read_snapshot, snapshot_dir
 
 # Page bodies made up for the test.
 PAGE_1 = json.dumps({"cards": [
@@ -239,6 +239,18 @@ def test_backfill_resumes_and_isolates_failures(spark, fetches, scratch):
     assert BackfillError({dt.date(2025, 6, 11): "x"}).failures
 
 
+def test_backfill_redoes_unfinished_dates_and_completes_empty_ones(spark, fetches, scratch):
+    root = os.path.join(scratch, "wh")
+    empty = fetch_log(spark, [(70, dt.date(2025, 6, 12), 1, 150, at(9), 200, '{"cards": []}')])
+    log = fetches.unionByName(empty)
+    assert set(backfill(spark, log, root).values()) == {"done"}
+    cards = Warehouse(root).cards
+    rows = sorted(map(repr, read_snapshot(spark, cards, CARDS).collect()))
+    os.remove(os.path.join(snapshot_dir(cards, RUN), "_SUCCESS"))
+    assert backfill(spark, log, root) == {RUN: "done", dt.date(2025, 6, 12): "skipped"}
+    assert sorted(map(repr, read_snapshot(spark, cards, CARDS).collect())) == rows
+
+
 def test_jdbc_parallel_read_covers_every_row_once(spark, scratch):
     target = embedded_derby(os.path.join(scratch, "db"))
     rows = [("Amber", "1", "u"), ("bolt", "2", "v"), ("", "3", "w"), ("Zed", "4", "x")]

@@ -149,7 +149,7 @@ def test_legacy_layout_reads_every_record(spark, scratch):
     assert x1["name"] == 'a, "b"\nnext' and x1["multiverseid"] == "12" and x1["cmc"] == 2.5
 
 
-def test_space_saving_bounds_on_skewed_stream(spark):
+def test_heavy_hitter_bounds_on_skewed_stream(spark):
     from lexicard.operators.sketches import heavy_hitters
     # A made-up stream: one item holds a third, a few are frequent, a long tail is rare.
     items = (["hot"] * 30000 + [f"warm{i}" for i in range(20) for _ in range(600)]
