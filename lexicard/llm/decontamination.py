@@ -14,6 +14,8 @@ from lexicard.llm.words import shingles, text_blocks, words
 from lexicard.sources.tables import read_table
 
 BITS = 64
+#: Windows and items compared at once; more windows are taken in turns.
+PAIRS = 1 << 21
 
 
 def simhash(hashes: np.ndarray, weights: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -49,6 +51,12 @@ class HammingIndex:
 
     def near(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs (position in ``prints``, item) within the radius."""
+        turn = PAIRS // len(self.prints) + 1
+        pairs = np.concatenate([np.zeros(0, np.int64), *(
+            self._near(prints[start:start + turn]) + start * len(self.prints) for start in range(0, len(prints), turn))])
+        return pairs // len(self.prints), pairs % len(self.prints)
+
+    def _near(self, prints: np.ndarray) -> np.ndarray:
         found = []
         for a, b, order, bounds in self.blocks:
             value = self._block(prints, a, b)
@@ -58,8 +66,7 @@ class HammingIndex:
             item = order[at]
             close = np.bitwise_count(prints[query] ^ self.prints[item]) <= self.radius
             found.append(query[close] * len(self.prints) + item[close])
-        pairs = np.unique(np.concatenate(found))
-        return pairs // len(self.prints), pairs % len(self.prints)
+        return np.unique(np.concatenate(found))
 
 
 def _plain(hashes: np.ndarray) -> np.ndarray:
@@ -68,28 +75,32 @@ def _plain(hashes: np.ndarray) -> np.ndarray:
 
 
 class ItemSet:
-    """Benchmark items with shingle weights, fingerprints and their index."""
+    """Benchmark items with shingle weights, and an index of fingerprints for each length of item."""
 
     def __init__(self, ids: list, items: list[np.ndarray], shared: np.ndarray, counts: np.ndarray,
-                 n: int, similarity: float, radius: int):
+                 n: int, similarity: float, radius: int, common: int):
         self.ids, self.items, self.n, self.similarity = ids, items, n, similarity
         self.known, at = np.unique(np.concatenate([np.zeros(0, np.uint64), *(np.unique(s) for s in self.items)]),
                                    return_inverse=True)
         # A shingle that many items share says little about any of them.
         order = np.argsort(shared)
         self.shared, self.weight = shared[order], 1 / np.sqrt(counts[order])
+        self.common = shared[counts >= common]
         self.filter = np.zeros(1 << 22, bool)
         self.filter[self.known & np.uint64((1 << 22) - 1)] = True
         self.lengths = np.array([len(s) for s in self.items], np.int64)
         owner = np.repeat(np.arange(len(self.items)), [len(np.unique(s)) for s in self.items])
         pairs = np.unique(at * (int(self.lengths.max(initial=0)) + 1) + self.lengths[owner])
         self.sizes_of, self.size = np.divmod(pairs, int(self.lengths.max(initial=0)) + 1)
-        flat = np.concatenate([np.zeros(0, np.uint64), *self.items])
-        ends = np.cumsum(self.lengths)
         # Without shared shingles, plain and weighted fingerprints are the same.
         self.weighings = [_plain, self.weigh] if len(shared) else [_plain]
-        self.indexes = [HammingIndex(simhash(flat, weigh(flat), ends - self.lengths, ends), radius)
-                        for weigh in self.weighings]
+        # A window only meets items of its own length.
+        self.of_length = {int(n): np.flatnonzero(self.lengths == n) for n in np.unique(self.lengths)}
+        self.indexes = {length: self._indexes(own, length, radius) for length, own in self.of_length.items()}
+
+    def _indexes(self, own: np.ndarray, length: int, radius: int) -> list[HammingIndex]:
+        flat, ends = np.concatenate([self.items[i] for i in own]), np.arange(1, len(own) + 1) * length
+        return [HammingIndex(simhash(flat, weigh(flat), ends - length, ends), radius) for weigh in self.weighings]
 
     def weigh(self, hashes: np.ndarray) -> np.ndarray:
         """Weights of shingles; one that no two items share counts in full."""
@@ -97,10 +108,17 @@ class ItemSet:
         return np.where(self.shared[at] == hashes, self.weight[at], 1.0)
 
     def _similarity(self, window: np.ndarray, item: np.ndarray) -> float:
-        """Jaccard similarity of two bags of shingles, plain or weighted, whichever is larger."""
+        """Jaccard similarity of two bags of shingles, plain or weighted, whichever is larger.
+
+        It is 0 if the window holds nothing of the item but text common to many items.
+        """
         a, na = np.unique(window, return_counts=True)
         b, nb = np.unique(item, return_counts=True)
         _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+        if len(self.common):
+            special = ~np.isin(b, self.common)
+            if special.any() and not special[j].any():
+                return 0.0
         found = []
         for weigh in self.weighings:
             wa, wb = weigh(a), weigh(b)
@@ -138,11 +156,11 @@ class ItemSet:
             start, end = start[enough], end[enough]
             if not len(start):
                 continue
-            near = [index.near(simhash(hashes, weight, start, end)) for index, weight in zip(self.indexes, weights)]
-            pairs = np.unique(np.concatenate([q * len(self.items) + i for q, i in near]))
-            query, item = np.divmod(pairs, len(self.items))
-            fits = self.lengths[item] == length
-            for q, i in zip(query[fits], item[fits]):
+            own = self.of_length[int(length)]
+            near = [index.near(simhash(hashes, weight, start, end))
+                    for index, weight in zip(self.indexes[int(length)], weights)]
+            query, item = np.divmod(np.unique(np.concatenate([q * len(own) + i for q, i in near])), len(own))
+            for q, i in zip(query, own[item]):
                 s = self._similarity(hashes[start[q]:end[q]], self.items[i])
                 if s >= self.similarity and s > best.get(i, (0,))[0]:
                     best[i] = (s, int(start[q]), int(end[q]) + self.n - 1)
@@ -151,7 +169,7 @@ class ItemSet:
 
 def item_matches(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  item_id_col: str = "item_id", item_text_col: str = "text", shingle: int = 5,
-                 similarity: float = 0.8, radius: int = 20, block_bytes: int = 32_000_000) -> DataFrame:
+                 similarity: float = 0.8, radius: int = 20, common: int = 10, block_bytes: int = 32_000_000) -> DataFrame:
     """All passages of documents that resemble a benchmark item.
 
     A passage is a window of as many words as the item has. Fingerprints within
@@ -159,13 +177,15 @@ def item_matches(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
     ``similarity`` or more confirms them. It is taken twice, plain and with less
     weight on shingles that many items share, and the larger one counts: so
     neither a change in a common prompt nor one around an item's own words hides
-    a copy. The items are the query set: they are taken in blocks of about
+    a copy. A shingle of ``common`` or more items is taken as such a prompt: a passage
+    that shares nothing else with an item is no copy of it, unless the item has
+    nothing else. The items are the query set: they are taken in blocks of about
     ``block_bytes`` of text, and every block reads all documents. The weights are
     counted over all items, so each block is sent with all shared shingles.
 
     Items and documents of fewer than ``shingle`` words, or NULL, match nothing.
     Repeated items are reported once, under one of their ids. Other columns are
-    ignored. Returns doc_id, item_id, first_word, last_word (exclusive),
+    ignored; rows that repeat a document id are searched one by one. Returns doc_id, item_id, first_word, last_word (exclusive),
     similarity: the best match of each item in each document.
     """
     spark = docs.sparkSession
@@ -185,7 +205,7 @@ def item_matches(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
     for block in range(blocks):
         part = distinct.where(F.pmod(F.xxhash64("shingles"), F.lit(blocks)) == block).toArrow().sort_by("item_id")
         own = [s.values.to_numpy().view(np.uint64) for s in part.column("shingles")]
-        known = ItemSet(part.column("item_id").to_pylist(), own, hashes, counts, shingle, similarity, radius)
+        known = ItemSet(part.column("item_id").to_pylist(), own, hashes, counts, shingle, similarity, radius, common)
         matches = (texts.mapInArrow(_searcher(spark.sparkContext.broadcast(known)), schema)
                    if known.items else spark.createDataFrame([], schema))
         found = matches if found is None else found.unionByName(matches)

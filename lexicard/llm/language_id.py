@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,7 +17,6 @@ from lexicard.llm.words import mix, text_blocks
 SIZES = (2, 3, 4)
 BUCKETS = 1 << 15
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def _subwords(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -166,7 +164,7 @@ def identify_languages(docs: DataFrame, learn: F.Column, id_col: str = "doc_id",
             ids, texts = batch.column(0), batch.column(1)
             for row, data, bounds in text_blocks(texts):
                 n = len(bounds) - 1
-                lettered = np.array([t is not None and _LETTER.search(t) is not None
+                lettered = np.array([t is not None and any(map(str.isalpha, t))
                                      for t in texts.slice(row, n).to_pylist()])
                 if model is None:
                     names, score = [UNDETERMINED] * n, np.where(lettered, 0.0, 1.0)
