@@ -259,6 +259,9 @@ def test_jdbc_parallel_read_covers_every_row_once(spark, scratch):
     df = target.read(spark, predicates=parts)
     assert df.rdd.getNumPartitions() == 2
     assert sorted(map(tuple, df.collect())) == sorted(rows)
+    by_name = target.read(spark)
+    assert by_name.rdd.getNumPartitions() == 8
+    assert sorted(map(tuple, by_name.collect())) == sorted(rows)
 
 
 def test_json_snapshots_read_numbers_as_text(spark, scratch):
