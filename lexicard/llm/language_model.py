@@ -4,10 +4,12 @@ The model is a tree of Chinese restaurants. The root serves words to everybody;
 below it, each word has a restaurant for what follows it, and below that, each
 pair of words has one. New tables of a restaurant are customers of its parent.
 
-Given the totals of all restaurants, the seatings of different words after
-different words are independent. So the counts are partitioned by such pairs,
-each task seats its own by Gibbs sampling, and only what changes the totals
-travels between the rounds. Totals are tables, joined by context.
+All tokens that follow one word go to one task, packed into small numbers and
+compressed. So a word's restaurant and all restaurants below it are seated where
+their tokens are scored, with totals that are always those of the seating.
+A frequent word has several restaurants, by classes of the word before it, and no
+task gets all that follows it. Only the root is shared: it is seated first, and
+its customers are the different pairs of words.
 """
 
 from __future__ import annotations
@@ -17,7 +19,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,287 +29,381 @@ from lexicard.llm.words import mix, text_blocks, words
 #: Stands for the end of a text, which is scored like a word.
 END = np.uint64(0x5EED0E0D)
 DISCOUNT, STRENGTH = 0.7, 10.0
+#: Numbers from here on stand for words outside the shared vocabulary; 0 stands for no word.
+RARE = 1 << 21
+#: Tokens that a task packs together, and that are seated together.
+PART = 1 << 21
+#: Dishes with more customers get the mean number of tables instead of a draw.
+DRAWN = 128
+#: Takes the place of a NULL id while rows are grouped.
+NO_ID = -(1 << 63)
 
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
-def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Tokens of each block of texts: first row, word hashes, the word and the two words before, ranges."""
+
+def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Word hashes of each block of texts, with an end token after each text: first row, tokens, tokens by text."""
     for row, data, bounds in text_blocks(texts):
         hashes, _, _, ranges = words(data, bounds)
-        # One end token after the words of each text.
-        tokens = np.insert(hashes, ranges[1:], END)
-        edges = ranges + np.arange(len(ranges))
+        yield row, np.insert(hashes, ranges[1:], END), np.diff(ranges) + 1
+
+
+def _before(x: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The value before each one in its text, 0 at its start."""
+    out = np.zeros_like(x)
+    out[1:] = x[:-1]
+    out[starts] = 0
+    return out
+
+
+class _Vocabulary:
+    """Numbers of the most frequent words, which all tasks share; frequent words have small ones."""
+
+    def __init__(self, top: pa.Table):
+        ranked = top.column("word").to_numpy().view(np.uint64)
+        self.times = top.column("times").to_numpy()
+        self.hash = np.concatenate([np.zeros(1, np.uint64), ranked])
+        self.rank = np.argsort(ranked)
+        self.sorted = ranked[self.rank]
+
+    def numbers(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of words, and the hashes of those that have none of their own."""
+        out = np.zeros(len(hashes), np.int64)
+        if len(self.sorted):
+            at = np.minimum(np.searchsorted(self.sorted, hashes), len(self.sorted) - 1)
+            out = np.where(self.sorted[at] == hashes, self.rank[at] + 1, 0)
+        other = out == 0
+        rare, which = np.unique(hashes[other], return_inverse=True)
+        out[other] = RARE + which
+        return out, rare
+
+    def hashes(self, numbers: np.ndarray, rare: np.ndarray) -> np.ndarray:
+        return np.concatenate([self.hash, rare])[np.where(numbers < RARE, numbers, numbers - RARE + len(self.hash))]
+
+    def restaurants(self, one: np.ndarray, before: np.ndarray, rare: np.ndarray) -> np.ndarray:
+        """Restaurant of each word, by the class of the word before it if the word is frequent."""
+        classes = np.concatenate([[1], 1 + self.times // (PART // 4)]).astype(np.uint64)
+        classes = np.where(one < RARE, classes[np.where(one < RARE, one, 0)], np.uint64(1))
+        return mix(self.hashes(one, rare) * _SPREAD + mix(self.hashes(before, rare)) % classes)
+
+
+def _packed(bucket: np.ndarray, columns: list[np.ndarray], rare: np.ndarray, ids: np.ndarray,
+            learn: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One compressed row for each bucket; the last column points into ``ids`` unless those are empty."""
+    # Sorted numbers compress well, byte by byte.
+    order = np.lexsort((*columns[::-1], bucket)) if len(columns) < 3 else \
+        np.lexsort(((columns[0] << 42) | (columns[1] << 20) | (columns[2] >> 2), bucket))
+    bucket, columns = bucket[order], [c[order] for c in columns]
+    cuts = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
+    rows = []
+    for start, end in zip(cuts[:-1], cuts[1:]):
+        own = np.stack([c[start:end] for c in columns])
+        docs = np.zeros(0, np.int64)
+        if len(ids):
+            docs, own[-1] = np.unique(own[-1], return_inverse=True)
+        names = own[:-1] if len(ids) else own
+        other = names >= RARE
+        used, which = np.unique(names[other], return_inverse=True)
+        names[other] = RARE + which
+        planes = own.astype(np.uint32).reshape(-1).view(np.uint8).reshape(-1, 4).T
+        data = b"".join([planes.tobytes(), rare[used - RARE].tobytes(), ids[docs].tobytes(), learn[docs].tobytes()])
+        rows.append((int(bucket[start]), len(columns), int(end - start), len(used), len(docs), len(data),
+                     pa.compress(data, "zstd", asbytes=True)))
+    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32()] * 6 + [pa.binary()])],
+                                     names=["bucket", "width", "n", "n_rare", "n_docs", "size", "data"])
+
+
+PACKED = "bucket int, width int, n int, n_rare int, n_docs int, size int, data binary"
+
+
+def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]]:
+    """Unpack the rows of one bucket after another: columns, rare hashes, ids, and whether to learn from them."""
+
+    def opened(held: list[tuple]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
+        parts, hashes, ids, learn = [], [], [], []
+        n_rare = n_docs = 0
+        for _, width, n, rare, docs, size, data in held:
+            raw = np.frombuffer(pa.decompress(data, size, "zstd", asbytes=True), np.uint8)
+            at = 4 * width * n
+            own = np.ascontiguousarray(raw[:at].reshape(4, -1).T).view(np.uint32).reshape(width, n).astype(np.int64)
+            names = own[:-1] if docs else own
+            names[names >= RARE] += n_rare
+            if docs:
+                own[-1] += n_docs
+            parts.append(own)
+            hashes.append(raw[at:at + 8 * rare].copy().view(np.uint64))
+            ids.append(raw[at + 8 * rare:at + 8 * (rare + docs)].copy().view(np.int64))
+            learn.append(raw[at + 8 * (rare + docs):].astype(bool))
+            n_rare, n_docs = n_rare + rare, n_docs + docs
+        own = np.concatenate(parts, axis=1)
+        rare, which = np.unique(np.concatenate(hashes), return_inverse=True)
+        names = own[:-1] if n_docs else own
+        other = names >= RARE
+        names[other] = RARE + which[names[other] - RARE]
+        return list(own), rare, np.concatenate(ids), np.concatenate(learn)
+
+    held: list[tuple] = []
+    for batch in batches:
+        for row in zip(*(c.to_pylist() for c in batch.columns)):
+            if held and held[0][0] != row[0]:
+                yield opened(held)
+                held = []
+            held.append(row)
+    if held:
+        yield opened(held)
+
+
+def _arrangements(size: int, discount: float) -> np.ndarray:
+    """Logarithms of the weight of all seatings of n customers at t tables (generalized Stirling numbers)."""
+    out = np.full((size + 1, size + 1), -np.inf)
+    out[0, 0] = 0
+    t = np.arange(size + 1)
+    for n in range(size):
+        with np.errstate(divide="ignore", invalid="ignore"):
+            stay = out[n] + np.log(np.maximum(n - discount * t, 0))
+        out[n + 1] = np.logaddexp(np.where(np.isnan(stay), -np.inf, stay), np.concatenate([[-np.inf], out[n, :-1]]))
+    return out
+
+
+_ARRANGEMENTS = _arrangements(DRAWN, DISCOUNT)
+
+
+def seat(n: np.ndarray, others: np.ndarray, parent: np.ndarray, chance: np.ndarray) -> np.ndarray:
+    """Gibbs step: tables of dishes with ``n`` customers, given everything else.
+
+    ``others`` are the restaurant's tables with other dishes, ``parent`` the parent's
+    probability of the dish, ``chance`` a uniform number for each dish. All seatings
+    of a dish's customers are summed up, so the step draws from the exact
+    distribution of their tables. Dishes with over ``DRAWN`` customers get its mean,
+    taken from the Poisson process whose clusters the tables are.
+    """
+    tables = np.minimum(n, 1).astype(np.int64)
+    order = np.argsort(n, kind="stable")
+    kinds, first = np.unique(n[order], return_index=True)
+    for k, at in zip(kinds, np.split(order, first[1:])):
+        if 1 < k <= DRAWN:
+            opened = np.log(STRENGTH + DISCOUNT * (others[at, None] + np.arange(k))) + np.log(parent[at, None])
+            weight = np.cumsum(opened, axis=1) + _ARRANGEMENTS[k, 1:k + 1]
+            share = np.cumsum(np.exp(weight - weight.max(axis=1, keepdims=True)), axis=1)
+            tables[at] = 1 + (share[:, :-1] < chance[at, None] * share[:, -1:]).sum(axis=1)
+    many = np.flatnonzero(n > DRAWN)
+    if len(many):
+        customers, rest = n[many].astype(float), others[many]
+        mean = np.ones(len(many))
+        for _ in range(8):  # the weight of a new table grows with the dish's own tables
+            new = (STRENGTH + DISCOUNT * (rest + mean / 2)) * parent[many]
+            low, high = np.zeros(len(many)), np.ones(len(many))
+            for _ in range(50):
+                middle = (low + high) / 2
+                more = new * (1 - middle) > customers * middle ** (1 - DISCOUNT)
+                low, high = np.where(more, middle, low), np.where(more, high, middle)
+            mean = 1 + new / DISCOUNT * (1 - low ** DISCOUNT)
+        tables[many] = np.minimum(np.floor(mean + chance[many]), n[many]).astype(np.int64)
+    return tables
+
 
-        def previous(x: np.ndarray) -> np.ndarray:
-            out = np.zeros(len(x), np.uint64)
-            out[1:] = x[:-1]
-            out[edges[:-1]] = 0
-            return out
+def _chance(keys: np.ndarray, sweep: int) -> np.ndarray:
+    """A uniform number for each key and sweep, whatever else is seated with it."""
+    return (mix(keys + np.uint64(sweep + 1) * _SPREAD) >> np.uint64(11)) * 2.0 ** -53
 
-        one = previous(tokens)
-        yield row, tokens, one, mix(one * np.uint64(0x9E3779B97F4A7C15) + previous(one)), edges
 
+def predict(place: np.ndarray, pair: np.ndarray, word: np.ndarray, key: np.ndarray, learn: np.ndarray,
+            root: np.ndarray, sweeps: int, burn_in: int) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of each token as ``a + b * root``, averaged over the sweeps after ``burn_in``.
+
+    ``place`` and ``pair`` number the restaurants of the last word and of the last two,
+    ``word`` the dish, ``key`` hashes dish and pair, and ``root`` is the root's
+    probability of the dish. Only tokens in ``learn`` are customers. Words or
+    restaurants without customers need no case of their own.
+    """
+    _, first, cell = np.unique((pair << 32) | word, return_index=True, return_inverse=True)
+    n = np.bincount(cell, learn).astype(np.int64)
+    pair, key = pair[first], key[first]
+    _, upper, above = np.unique((place[first] << 32) | word[first], return_index=True, return_inverse=True)
+    place, base, upper_key = place[first][upper], root[first][upper], mix(key[upper])
+    customers = np.bincount(pair, n)
+    tables = np.minimum(n, 1)
+    below = np.bincount(above, tables).astype(np.int64)
+    top = np.minimum(below, 1)
+    a = b = 0.0
+    for sweep in range(sweeps):
+        opened, seated = np.bincount(place, top), np.bincount(place, below)
+        one = (below - DISCOUNT * top + (STRENGTH + DISCOUNT * opened[place]) * base) / (STRENGTH + seated[place])
+        tables = seat(n, np.bincount(pair, tables)[pair] - tables, one[above], _chance(key, 2 * sweep))
+        below = np.bincount(above, tables).astype(np.int64)
+        top = seat(below, opened[place] - top, base, _chance(upper_key, 2 * sweep + 1))
+        if sweep >= burn_in:
+            opened, seated = np.bincount(place, top)[place], np.bincount(place, below)[place]
+            own, passed = (below - DISCOUNT * top) / (STRENGTH + seated), (STRENGTH + DISCOUNT * opened) / (STRENGTH + seated)
+            share = ((STRENGTH + DISCOUNT * np.bincount(pair, tables)) / (STRENGTH + customers))[pair]
+            a = a + (n - DISCOUNT * tables) / (STRENGTH + customers[pair]) + share * own[above]
+            b = b + share * passed[above]
+    return (a / (sweeps - burn_in))[cell], (b / (sweeps - burn_in))[cell]
 
-def token_counts(texts: DataFrame, part: int = 4_000_000) -> DataFrame:
-    """Counts of words after the two words before, over all whole texts, combined in each task first."""
+
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """How often each word occurs, combined in each task first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, ...]] = []
+        held, size = [], 0
 
         def passed() -> pa.RecordBatch:
-            word, one, two = (np.concatenate([np.zeros(0, np.uint64), *c]) for c in (zip(*held) if held else [()] * 3))
-            held.clear()
-            order = np.lexsort((two, word))
-            word, one, two = word[order], one[order], two[order]
-            new = np.ones(len(word), bool)
-            new[1:] = (word[1:] != word[:-1]) | (two[1:] != two[:-1])
-            at = np.flatnonzero(new)
-            n = np.diff(np.append(at, len(word))).astype(np.int64)
-            return pa.RecordBatch.from_arrays([*(pa.array(c[at].view(np.int64)) for c in (word, one, two)), pa.array(n)],
-                                              names=["word", "one", "two", "n"])
+            word, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], names=["word", "times"])
 
         for batch in batches:
-            for _, tokens, one, two, _ in _tokens(batch.column(0)):
-                held.append((tokens, one, two))
-                if sum(len(h[0]) for h in held) > part:
+            for _, tokens, _ in _tokens(batch.column(0)):
+                held.append(tokens)
+                size += len(tokens)
+                if size > 2 * PART:
                     yield passed()
+                    held, size = [], 0
         yield passed()
 
-    return (texts.mapInArrow(count, "word long, one long, two long, n long")
-            .groupBy("word", "one", "two").agg(F.sum("n").alias("n")))
-
-
-def seat(n: np.ndarray, new: np.ndarray, rng: np.random.Generator, discount: float = DISCOUNT) -> np.ndarray:
-    """Tables of dishes with ``n`` customers each, seated one after another.
-
-    ``new`` is the weight of a new table: (strength + discount * tables) times the
-    parent's probability of the dish. Later customers arrive in growing parties,
-    whose new tables are drawn together, so that frequent words cost no more.
-    """
-    tables = np.minimum(n, 1).astype(np.float64)
-    seated, on = 1, np.flatnonzero(n > 1)
-    while len(on):
-        party = np.minimum(max(1, seated // 8), n[on] - seated)
-        open_new = new[on] / (np.maximum(seated - discount * tables[on], 1e-9) + new[on])
-        tables[on] += rng.binomial(party, np.clip(open_new, 0, 1))
-        seated += max(1, seated // 8)
-        on = on[n[on] > seated]
-    return tables
-
-
-def _seated(rows: pa.RecordBatch, sweeps: int, burn_in: int, seed: int):
-    """Gibbs sweeps over some words after one word each: tables, and mean probabilities.
-
-    A sweep seats the customers of every pair of words anew given the probability
-    after the last word, then that word's customers, which are those tables.
-    """
-    size = rows.num_rows
-    at = np.repeat(np.arange(size), pc.list_value_length(rows.column("seen")).to_numpy())
-    seen = rows.column("seen").flatten()
-    two, n, customers, tables_of = (seen.field(i).to_numpy() for i in range(4))
-    c1, t1, root = (rows.column(c).to_numpy() for c in ("c1", "t1", "root"))
-    rng = np.random.default_rng([seed, size, int(rows.column("word")[0].as_py()) & 0xFFFFFFFF])
-    below, above = np.bincount(at, minlength=size).astype(float), np.ones(size)
-    room, own_room = STRENGTH + DISCOUNT * t1, STRENGTH + DISCOUNT * tables_of
-    one_mean, two_mean, kept = 0.0, 0.0, 0
-    for sweep in range(sweeps):
-        one = (below - DISCOUNT * above + room * root) / (STRENGTH + c1)
-        tables = seat(n, own_room * one[at], rng)
-        below = np.bincount(at, tables, size)
-        above = seat(below.astype(np.int64), room * root, rng)
-        if sweep >= burn_in:
-            one = (below - DISCOUNT * above + room * root) / (STRENGTH + c1)
-            own = (n - DISCOUNT * tables + own_room * one[at]) / (STRENGTH + customers)
-            one_mean, two_mean, kept = one_mean + one, two_mean + own, kept + 1
-    return at, two, n, tables, below, above, one_mean / kept, two_mean / kept
+    return texts.mapInArrow(count, "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
 
 
-def _root(words_: DataFrame, kinds: int, seed: int) -> DataFrame:
-    """The root's tables and probability of every word, from its customers."""
-    room = (STRENGTH + DISCOUNT * kinds) / (kinds + 1)
+def _seated_root(known: DataFrame, kinds: int, sweeps: int = 3) -> tuple[DataFrame, float]:
+    """The root's probability of every known word, and of an unknown one."""
 
-    def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                below = batch.column(2).to_numpy()
-                rng = np.random.default_rng([seed, len(below), int(batch.column(0)[0].as_py()) & 0xFFFFFFFF])
-                above = seat(below.astype(np.int64), np.full(len(below), room), rng)
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(above)],
-                                                 names=["word", "times", "below", "above"])
-
-    found = stored(words_.select("word", "times", F.col("below").cast("double")).mapInArrow(
-        tables, "word long, times long, below double, above double"), "root")
-    customers, opened = found.agg(F.sum("below"), F.sum("above")).first()
-    customers, unseen = customers or 0.0, (STRENGTH + DISCOUNT * (opened or 0.0)) / (kinds + 1)
-    return found.withColumn("root", (F.col("below") - DISCOUNT * F.col("above") + unseen) / (STRENGTH + customers)), \
-        unseen / (STRENGTH + customers)
+    def tables(total: float, sweep: int):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                n = batch.column("below").to_numpy()
+                drawn = seat(n, np.full(len(n), total - 1), np.full(len(n), 1 / (kinds + 1)),
+                             _chance(batch.column("word").to_numpy().view(np.uint64), sweep))
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(drawn)], names=[*batch.schema.names, "tables"])
+        return known.mapInArrow(run, "word long, times long, below long, tables long")
+
+    opened = kinds
+    for sweep in range(sweeps - 1):
+        opened = tables(opened, sweep).agg(F.sum("tables")).first()[0] or 0
+    seated = stored(tables(opened, sweeps), "root")
+    opened, customers = (x or 0 for x in seated.agg(F.sum("tables"), F.sum("below")).first())
+    unseen = (STRENGTH + DISCOUNT * opened) / (kinds + 1) / (STRENGTH + customers)
+    return seated.select("word", "times", ((F.col("below") - DISCOUNT * F.col("tables")) / (STRENGTH + customers)
+                                           + unseen).alias("root")), unseen
 
 
 def score_texts(docs: DataFrame, learn: F.Column, id_col: str = "doc_id", text_col: str = "text",
-                rounds: int = 2, sweeps: int = 6, burn_in: int = 3, common: int = 1 << 21) -> DataFrame:
+                sweeps: int = 6, burn_in: int = 3, common: int = 1 << 20) -> DataFrame:
     """Log10 probability of every whole text, learned from the rows where ``learn`` holds.
 
     Words are lower-cased (A-Z) and split at ASCII white space; each text ends
     with an end token. ``base_score`` is an additive unigram model with 0.1 per
     word kind; ``score`` is the hierarchical model, whose predictive probabilities
-    are averaged over the sweeps after ``burn_in``. Perplexity is
+    are averaged over the sweeps after ``burn_in``. After any two words, the
+    probabilities of all known words and of one unknown word sum to 1. Perplexity is
     10 ** (-score / n_tokens).
 
-    The probabilities of the ``common`` most frequent words after two words go to
-    all tasks; the other tokens of a text meet theirs in a join. A NULL text is
-    empty: its end token alone is scored. Without anything to learn from, every
-    token has probability 1 / (kinds + 1). Rows that repeat an id are scored
-    together as often as they occur. Other columns are ignored. Returns doc_id,
+    The ``common`` most frequent words (at most 2**20) are known to all tasks; the others
+    meet their counts in a join. A NULL text is empty: its end token alone is
+    scored. Without anything to learn from, every token has probability
+    1 / (kinds + 1). Rows that repeat an id, or have none, are scored as one row
+    with the sums of their texts. Other columns are ignored. Returns doc_id,
     n_tokens, n_known, train_tokens, base_score, score.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("doc_id"),
-                        F.col(text_col).cast("string").alias("text"))
-    counts = stored(token_counts(docs.where(learn).select(F.col(text_col).cast("string"))), "word-counts")
-    after = stored(counts.groupBy("word", "one").agg(F.sum("n").alias("n"), F.count("*").alias("x")), "word-pairs")
-    known = after.groupBy("word").agg(F.sum("n").alias("times"), F.count("*").alias("below"))
-    # Customers and tables of all restaurants, at first with one table for each word.
-    ones = stored(after.groupBy("one").agg(F.sum("x").alias("c1"), F.count("*").alias("t1")), "one-word-totals")
-    twos = stored(counts.groupBy("two").agg(F.sum("n").alias("c2"), F.count("*").alias("t2")), "two-word-totals")
-    known = stored(known, "words")
-    kinds, total = known.agg(F.count("*"), F.coalesce(F.sum("times"), F.lit(0))).first()
-    roots, unseen = _root(known, kinds, 0)
-    now_one, now_two = ones, twos
-
-    def tables_of(totals_one: DataFrame, totals_two: DataFrame, root: DataFrame) -> DataFrame:
-        return (counts.join(totals_two, "two").groupBy("word", "one")
-                .agg(F.collect_list(F.struct("two", "n", "c2", "t2")).alias("seen"))
-                .join(totals_one, "one").join(root.select("word", "times", "root"), "word")
-                .select("word", "one", "seen", "c1", "t1", "root", "times"))
-
-    for number in range(rounds - 1):
-
-        def sample(batches: Iterator[pa.RecordBatch], number=number) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                if batch.num_rows:
-                    at, two, _, tables, below, above, _, _ = _seated(batch, sweeps, burn_in, number)
-                    first = np.bincount(at, minlength=batch.num_rows)
-                    word, one = (batch.column(c).to_numpy() for c in ("word", "one"))
-                    # Only tables beyond the first of each word change the totals.
-                    for level, key, customers, more in ((2, two, np.zeros(len(two)), tables - 1),
-                                                        (1, one, below - first, above - 1),
-                                                        (0, word, above - 1, np.zeros(len(word)))):
-                        some = (customers > 0) | (more > 0)
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(np.full(some.sum(), level, np.int32)), pa.array(key[some]),
-                             pa.array(customers[some].astype(np.int64)), pa.array(more[some].astype(np.int64))],
-                            names=["level", "key", "customers", "tables"])
-
-        more = stored(tables_of(now_one, now_two, roots).mapInArrow(
-            sample, "level int, key long, customers long, tables long")
-            .groupBy("level", "key").agg(F.sum("customers").alias("customers"), F.sum("tables").alias("tables")), "seatings")
-        at = lambda level, name: more.where(F.col("level") == level).select(F.col("key").alias(name), "customers", "tables")
-        plus = lambda a, b: (F.col(a) + F.coalesce(b, F.lit(0))).alias(a)
-        # The first seating is the base of every round's changes.
-        now_one = stored(ones.join(at(1, "one"), "one", "left").select("one", plus("c1", "customers"), plus("t1", "tables")), "one-word-totals")
-        now_two = stored(twos.join(at(2, "two"), "two", "left").select("two", "c2", plus("t2", "tables")), "two-word-totals")
-        roots, unseen = _root(known.join(at(0, "word"), "word", "left").select("word", "times", plus("below", "customers")),
-                              kinds, number + 1)
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc_id"),
+                        F.coalesce(learn, F.lit(False)).alias("learn"), F.col(text_col).cast("string").alias("text"))
+    counts = stored(_word_counts(texts.where("learn").select("text")), "words")
+    kinds, total = counts.agg(F.count("*"), F.coalesce(F.sum("times"), F.lit(0))).first()
+    frequent = lambda rows: rows.orderBy(F.desc("times"), "word").limit(min(common, RARE >> 1)).toArrow()
+    vocabulary = spark.sparkContext.broadcast(_Vocabulary(frequent(counts)))
+    buckets = 1 + total // PART
+
+    def dealt(batches: Iterator[pa.RecordBatch], pairs: bool) -> Iterator[pa.RecordBatch]:
+        known = vocabulary.value
+        held: list[tuple[np.ndarray, ...]] = []
+
+        def passed() -> Iterator[pa.RecordBatch]:
+            tokens, sizes, ids, taught = (np.concatenate(c) for c in zip(*held))
+            held.clear()
+            starts = np.cumsum(sizes) - sizes
+            word, rare = known.numbers(tokens)
+            one = _before(word, starts)
+            if pairs:
+                one, word = np.divmod(np.unique((one << 32) | word), 1 << 32)
+                place = mix(known.hashes(one, rare) * _SPREAD + known.hashes(word, rare))
+                columns, ids, taught = [one, word], ids[:0], taught[:0]
+            else:
+                before = _before(one, starts)
+                place = known.restaurants(one, before, rare)
+                columns = [one, before, word, np.repeat(np.arange(len(sizes)), sizes)]
+            yield from _packed((place % np.uint64(buckets)).astype(np.int64), columns, rare, ids, taught)
+
         for batch in batches:
-            if batch.num_rows:
-                at, two, n, _, _, _, p_one, p_two = _seated(batch, sweeps, burn_in, rounds)
-                word, one, times = (batch.column(c) for c in ("word", "one", "times"))
-                # Rows without n hold what a word has after its last word alone.
-                for columns in ((word.take(pa.array(at)), pa.nulls(len(at), pa.int64()), pa.array(two),
-                                 pa.array(p_two), times.take(pa.array(at)), pa.array(n)),
-                                (word, one, pa.nulls(len(word), pa.int64()), pa.array(p_one), times,
-                                 pa.nulls(len(word), pa.int64()))):
-                    yield pa.RecordBatch.from_arrays([c.cast(pa.float32()) if i == 3 else c for i, c in enumerate(columns)],
-                                                     names=["word", "one", "two", "p", "times", "n"])
-
-    model = stored(tables_of(now_one, now_two, roots).mapInArrow(
-        predict, "word long, one long, two long, p float, times long, n long"), "restaurants")
-    met = model.where("n IS NOT NULL").select("word", "two", "p", "times", "n")
-    top = met.orderBy(F.desc("n"), "word", "two").limit(common).toArrow()
-    # Counts above this one are all among the common ones, so no other token asks for them.
-    rare = pc.min(top.column("n")).as_py() if top.num_rows == common else 0
-    table = spark.sparkContext.broadcast(_Table(top))
+            ids, taught = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False)
+            for row, tokens, sizes in _tokens(batch.column(2)):
+                held.append((tokens, sizes, ids[row:row + len(sizes)], taught[row:row + len(sizes)]))
+                if sum(len(h[0]) for h in held) > PART:
+                    yield from passed()
+        if held:
+            yield from passed()
+
+    def together(rows: DataFrame, pairs: bool) -> DataFrame:
+        return (rows.mapInArrow(lambda batches: dealt(batches, pairs), PACKED)
+                .repartition(buckets, "bucket").sortWithinPartitions("bucket"))
+
+    def followed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (one, word), rare, _, _ in _buckets(batches):
+            found, n = np.unique(np.unique((one << 32) | word) & 0xFFFFFFFF, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(vocabulary.value.hashes(found, rare).view(np.int64)), pa.array(n)],
+                                             names=["word", "below"])
+
+    below = (together(texts.where("learn"), True).mapInArrow(followed, "word long, below long")
+             .groupBy("word").agg(F.sum("below").alias("below")))
+    roots, unseen = _seated_root(stored(counts.join(below, "word").select("word", "times", "below"), "followed"), kinds)
+    top = frequent(roots)
+    shared = top.column("root").to_numpy()
+    # Seating takes rare words at their mean; their scores take their own probability.
+    mean = max(1 - float(shared.sum()), unseen) / (kinds - len(shared) + 1)
+    root_of = spark.sparkContext.broadcast(np.concatenate([[mean], shared]))
     floor = total + 0.1 * (kinds + 1)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = table.value
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = vocabulary.value
+        for (one, before, word, doc), rare, ids, taught in _buckets(batches):
+            _, first, pair = np.unique((one << 32) | before, return_index=True, return_inverse=True)
+            places = known.restaurants(one[first], before[first], rare)
+            place = np.unique(places, return_inverse=True)[1][pair]
+            hashes = known.hashes(word, rare)
+            after = mix(places + _SPREAD * known.hashes(before[first], rare))[pair]
+            root = root_of.value[np.where(word < RARE, word, 0)]
+            a, b = predict(place, pair, word, mix(after * _SPREAD + hashes), taught[doc], root, sweeps, burn_in)
+            near = word < RARE
+            sums = np.bincount(doc[near], np.log10(a + b * root)[near], len(ids)).astype(float)
+            none = lambda kind: pa.nulls(len(ids), kind)
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(sums), none(pa.int64()), *[none(pa.float64())] * 2],
+                                             names=["doc_id", "score", "word", "a", "b"])
+            far = ~near
+            yield pa.RecordBatch.from_arrays([pa.array(ids[doc[far]]), pa.nulls(int(far.sum()), pa.float64()),
+                                              pa.array(hashes[far].view(np.int64)), pa.array(a[far]), pa.array(b[far])],
+                                             names=["doc_id", "score", "word", "a", "b"])
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = vocabulary.value
+        times = np.log10((np.concatenate([[0], known.times]) + 0.1) / floor)
         for batch in batches:
-            for row, tokens, one, two, edges in _tokens(batch.column(1)):
-                size = len(edges) - 1
-                owner = np.repeat(np.arange(size), np.diff(edges))
-                at = known.find(tokens, two)
-                hit = at >= 0
-                found = at[hit]
-                sums = [np.bincount(owner[hit], w, size).astype(float) for w in
-                        (np.ones(len(found)), np.log10((known.times[found] + 0.1) / floor), np.log10(known.p[found]))]
-                rows = batch.column(0).slice(row, size)
-                yield _partial(rows, np.diff(edges).astype(np.int64), sums, None)
-                rest = ~hit
-                if rest.any():
-                    yield _partial(rows.take(pa.array(owner[rest])), None, None, (tokens[rest], one[rest], two[rest]))
-
-    parts_of = texts.select("row", "text").mapInArrow(
-        score, "row long, n_tokens long, n_known double, base double, score double, word long, one long, two long")
-    parts_of = stored(parts_of, "scored-tokens")
-
-    # Words that were met after the same two words bring their figures along; only others look further up.
-    late = parts_of.where("word IS NOT NULL").select("row", "word", "one", "two")
-    late = (late.join(met.where(F.col("n") <= rare).drop("n"), ["word", "two"], "left").groupBy("row")
-            .agg(F.lit(0).cast("long").alias("n_tokens"), F.count("times").cast("double").alias("n_known"),
-                 F.coalesce(F.sum(F.log10((F.col("times") + 0.1) / floor)), F.lit(0.0)).alias("base"),
-                 F.coalesce(F.sum(F.log10("p")), F.lit(0.0)).alias("score"),
-                 F.collect_list(F.when(F.col("times").isNull(), F.struct("word", "one", "two"))).alias("unmet")))
-    late = stored(late, "rare-tokens")
-    # A restaurant gives this share of its parent's probability to words it never met; one without customers gives all.
-    share = lambda c, t: (STRENGTH + DISCOUNT * F.col(t)) / (STRENGTH + F.col(c))
-    new = (late.select("row", F.inline("unmet"))
-           .join(now_two.select("two", share("c2", "t2").alias("share2")), "two", "left")
-           .join(model.where("n IS NULL").select("word", "one", F.col("p").alias("p1")), ["word", "one"], "left")
-           .join(now_one.select("one", share("c1", "t1").alias("share1")), "one", "left")
-           .join(roots.select("word", "root", "times"), "word", "left"))
-    parent = F.coalesce("p1", F.coalesce("share1", F.lit(1.0)) * F.coalesce("root", F.lit(float(unseen))))
-    new = new.select("row", F.lit(0).cast("long").alias("n_tokens"), F.col("times").isNotNull().cast("double").alias("n_known"),
-                     F.log10((F.coalesce("times", F.lit(0)) + 0.1) / floor).alias("base"),
-                     F.log10(F.coalesce("share2", F.lit(1.0)) * parent).alias("score"))
-    late = late.drop("unmet").unionByName(new)
-    summed = (parts_of.where("word IS NULL").select("row", "n_tokens", "n_known", "base", "score").unionByName(late)
-              .groupBy("row").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")]))
-    return (texts.select("row", "doc_id").join(summed, "row")
-            .select("doc_id", "n_tokens", F.col("n_known").cast("long").alias("n_known"),
-                    F.lit(total).cast("long").alias("train_tokens"), F.col("base").alias("base_score"), "score"))
-
-
-class _Table:
-    """Probabilities of words after two words, found by one sorted key."""
-
-    def __init__(self, rows: pa.Table):
-        word, two = (rows.column(c).to_numpy().view(np.uint64) for c in ("word", "two"))
-        key = self._key(word, two)
-        order = np.argsort(key)
-        self.key, self.word = key[order], word[order]
-        self.p, self.times = (rows.column(c).to_numpy()[order] for c in ("p", "times"))
-
-    @staticmethod
-    def _key(word: np.ndarray, two: np.ndarray) -> np.ndarray:
-        return word ^ (two * np.uint64(0x9E3779B97F4A7C15))
-
-    def find(self, word: np.ndarray, two: np.ndarray) -> np.ndarray:
-        """Row of each word after its two words, or -1."""
-        if not len(self.key):
-            return np.full(len(word), -1)
-        key = self._key(word, two)
-        at = np.minimum(np.searchsorted(self.key, key), len(self.key) - 1)
-        return np.where((self.key[at] == key) & (self.word[at] == word), at, -1)
-
-
-def _partial(rows: pa.Array, n: np.ndarray | None, sums: list | None, token: tuple | None) -> pa.RecordBatch:
-    """Sums of a text's common tokens, or one of its other tokens with the words before."""
-    none = lambda kind: pa.nulls(len(rows), kind)
-    values = ([pa.array(n), *map(pa.array, sums), *[none(pa.int64())] * 3] if token is None else
-              [none(pa.int64()), *[none(pa.float64())] * 3, *(pa.array(t.view(np.int64)) for t in token)])
-    return pa.RecordBatch.from_arrays([rows, *values],
-                                      names=["row", "n_tokens", "n_known", "base", "score", "word", "one", "two"])
+            for row, tokens, sizes in _tokens(batch.column(1)):
+                word, _ = known.numbers(tokens)
+                near, owner = word < RARE, np.repeat(np.arange(len(sizes)), sizes)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(sizes)), pa.array(sizes),
+                                                  pa.array(np.bincount(owner[near], minlength=len(sizes))),
+                                                  pa.array(np.bincount(owner[near], times[word[near]], len(sizes)).astype(float))],
+                                                 names=["doc_id", "n_tokens", "n_known", "base_score"])
+
+    parts = stored(together(texts, False).mapInArrow(scored, "doc_id long, score double, word long, a double, b double"), "scores")
+    plain = texts.select("doc_id", "text").mapInArrow(counted, "doc_id long, n_tokens long, n_known long, base_score double")
+    rare = (parts.where("word IS NOT NULL").join(roots, "word", "left")
+            .select("doc_id", F.col("times").isNotNull().cast("long").alias("n_known"),
+                    F.log10((F.coalesce("times", F.lit(0)) + 0.1) / floor).alias("base_score"),
+                    F.log10(F.col("a") + F.col("b") * F.coalesce("root", F.lit(float(unseen)))).alias("score")))
+    return (plain.unionByName(parts.where("word IS NULL").select("doc_id", "score"), allowMissingColumns=True)
+            .unionByName(rare, allowMissingColumns=True).groupBy("doc_id")
+            .agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
+            .select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "n_tokens", "n_known",
+                    F.lit(total).cast("long").alias("train_tokens"), "base_score", "score"))
 
 
 def perplexity(score: float, n_tokens: int) -> float:
