@@ -32,7 +32,7 @@ DISCOUNT, STRENGTH = 0.7, 10.0
 #: Numbers from here on stand for words outside the shared vocabulary; 0 stands for no word.
 RARE = 1 << 21
 #: Tokens that a task packs together, and that are seated together.
-PART = 1 << 21
+PART, SEATED = 1 << 21, 1 << 20
 #: Dishes with more customers get the mean number of tables instead of a draw.
 DRAWN = 128
 #: Takes the place of a NULL id while rows are grouped.
@@ -56,6 +56,17 @@ def _before(x: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return out
 
 
+def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in order, a place of each, and the number of every key; faster than ``np.unique`` for many keys."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    number = np.empty(len(keys), np.int64)
+    number[order] = np.cumsum(new) - 1
+    return ordered[new], order[new], number
+
+
 class _Vocabulary:
     """Numbers of the most frequent words, which all tasks share; frequent words have small ones."""
 
@@ -68,14 +79,14 @@ class _Vocabulary:
 
     def numbers(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of words, and the hashes of those that have none of their own."""
-        out = np.zeros(len(hashes), np.int64)
+        kinds, _, number = _groups(hashes)
+        out = np.zeros(len(kinds), np.int64)
         if len(self.sorted):
-            at = np.minimum(np.searchsorted(self.sorted, hashes), len(self.sorted) - 1)
-            out = np.where(self.sorted[at] == hashes, self.rank[at] + 1, 0)
+            at = np.minimum(np.searchsorted(self.sorted, kinds), len(self.sorted) - 1)
+            out = np.where(self.sorted[at] == kinds, self.rank[at] + 1, 0)
         other = out == 0
-        rare, which = np.unique(hashes[other], return_inverse=True)
-        out[other] = RARE + which
-        return out, rare
+        out[other] = RARE + np.arange(other.sum())
+        return out[number], kinds[other]
 
     def hashes(self, numbers: np.ndarray, rare: np.ndarray) -> np.ndarray:
         return np.concatenate([self.hash, rare])[np.where(numbers < RARE, numbers, numbers - RARE + len(self.hash))]
@@ -91,8 +102,9 @@ def _packed(bucket: np.ndarray, columns: list[np.ndarray], rare: np.ndarray, ids
             learn: np.ndarray) -> Iterator[pa.RecordBatch]:
     """One compressed row for each bucket; the last column points into ``ids`` unless those are empty."""
     # Sorted numbers compress well, byte by byte.
-    order = np.lexsort((*columns[::-1], bucket)) if len(columns) < 3 else \
-        np.lexsort(((columns[0] << 42) | (columns[1] << 20) | (columns[2] >> 2), bucket))
+    order = np.argsort((columns[0] << 40) | (columns[1] << 17) | (columns[2] >> 6 if len(columns) > 2 else 0))
+    kind = np.uint16 if bucket.max() < 1 << 16 else np.int64
+    order = order[np.argsort(bucket[order].astype(kind), kind="stable")]
     bucket, columns = bucket[order], [c[order] for c in columns]
     cuts = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
     rows = []
@@ -106,7 +118,8 @@ def _packed(bucket: np.ndarray, columns: list[np.ndarray], rare: np.ndarray, ids
         used, which = np.unique(names[other], return_inverse=True)
         names[other] = RARE + which
         planes = own.astype(np.uint32).reshape(-1).view(np.uint8).reshape(-1, 4).T
-        data = b"".join([planes.tobytes(), rare[used - RARE].tobytes(), ids[docs].tobytes(), learn[docs].tobytes()])
+        data = b"".join([planes.tobytes(), rare[used - RARE].tobytes(),
+                         np.diff(ids[docs], prepend=0).tobytes(), learn[docs].tobytes()])
         rows.append((int(bucket[start]), len(columns), int(end - start), len(used), len(docs), len(data),
                      pa.compress(data, "zstd", asbytes=True)))
     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32()] * 6 + [pa.binary()])],
@@ -132,7 +145,7 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarra
                 own[-1] += n_docs
             parts.append(own)
             hashes.append(raw[at:at + 8 * rare].copy().view(np.uint64))
-            ids.append(raw[at + 8 * rare:at + 8 * (rare + docs)].copy().view(np.int64))
+            ids.append(np.cumsum(raw[at + 8 * rare:at + 8 * (rare + docs)].copy().view(np.int64)))
             learn.append(raw[at + 8 * (rare + docs):].astype(bool))
             n_rare, n_docs = n_rare + rare, n_docs + docs
         own = np.concatenate(parts, axis=1)
@@ -204,7 +217,7 @@ def seat(n: np.ndarray, others: np.ndarray, parent: np.ndarray, chance: np.ndarr
 
 def _chance(keys: np.ndarray, sweep: int) -> np.ndarray:
     """A uniform number for each key and sweep, whatever else is seated with it."""
-    return (mix(keys + np.uint64(sweep + 1) * _SPREAD) >> np.uint64(11)) * 2.0 ** -53
+    return (mix(keys + np.full(1, sweep + 1, np.uint64) * _SPREAD) >> np.uint64(11)) * 2.0 ** -53
 
 
 def predict(place: np.ndarray, pair: np.ndarray, word: np.ndarray, key: np.ndarray, learn: np.ndarray,
@@ -216,22 +229,28 @@ def predict(place: np.ndarray, pair: np.ndarray, word: np.ndarray, key: np.ndarr
     probability of the dish. Only tokens in ``learn`` are customers. Words or
     restaurants without customers need no case of their own.
     """
-    _, first, cell = np.unique((pair << 32) | word, return_index=True, return_inverse=True)
+    _, first, cell = _groups((pair << 32) | word)
     n = np.bincount(cell, learn).astype(np.int64)
     pair, key = pair[first], key[first]
-    _, upper, above = np.unique((place[first] << 32) | word[first], return_index=True, return_inverse=True)
+    _, upper, above = _groups((place[first] << 32) | word[first])
     place, base, upper_key = place[first][upper], root[first][upper], mix(key[upper])
     customers = np.bincount(pair, n)
     tables = np.minimum(n, 1)
+    # A single customer sits at one table, whatever else changes.
+    many = np.flatnonzero(n > 1)
     below = np.bincount(above, tables).astype(np.int64)
     top = np.minimum(below, 1)
     a = b = 0.0
     for sweep in range(sweeps):
         opened, seated = np.bincount(place, top), np.bincount(place, below)
         one = (below - DISCOUNT * top + (STRENGTH + DISCOUNT * opened[place]) * base) / (STRENGTH + seated[place])
-        tables = seat(n, np.bincount(pair, tables)[pair] - tables, one[above], _chance(key, 2 * sweep))
+        tables[many] = seat(n[many], np.bincount(pair, tables)[pair[many]] - tables[many], one[above[many]],
+                            _chance(key[many], 2 * sweep))
         below = np.bincount(above, tables).astype(np.int64)
-        top = seat(below, opened[place] - top, base, _chance(upper_key, 2 * sweep + 1))
+        some = np.flatnonzero(below > 1)
+        drawn = seat(below[some], opened[place[some]] - top[some], base[some], _chance(upper_key[some], 2 * sweep + 1))
+        top = np.minimum(below, 1)
+        top[some] = drawn
         if sweep >= burn_in:
             opened, seated = np.bincount(place, top)[place], np.bincount(place, below)[place]
             own, passed = (below - DISCOUNT * top) / (STRENGTH + seated), (STRENGTH + DISCOUNT * opened) / (STRENGTH + seated)
@@ -310,7 +329,7 @@ def score_texts(docs: DataFrame, learn: F.Column, id_col: str = "doc_id", text_c
     kinds, total = counts.agg(F.count("*"), F.coalesce(F.sum("times"), F.lit(0))).first()
     frequent = lambda rows: rows.orderBy(F.desc("times"), "word").limit(min(common, RARE >> 1)).toArrow()
     vocabulary = spark.sparkContext.broadcast(_Vocabulary(frequent(counts)))
-    buckets = 1 + total // PART
+    buckets = 1 + total // SEATED
 
     def dealt(batches: Iterator[pa.RecordBatch], pairs: bool) -> Iterator[pa.RecordBatch]:
         known = vocabulary.value
@@ -323,9 +342,10 @@ def score_texts(docs: DataFrame, learn: F.Column, id_col: str = "doc_id", text_c
             word, rare = known.numbers(tokens)
             one = _before(word, starts)
             if pairs:
-                one, word = np.divmod(np.unique((one << 32) | word), 1 << 32)
-                place = mix(known.hashes(one, rare) * _SPREAD + known.hashes(word, rare))
-                columns, ids, taught = [one, word], ids[:0], taught[:0]
+                both = np.unique((word << 32) | one)
+                word, one = both >> 32, both & 0xFFFFFFFF
+                place = known.restaurants(word, one, rare)
+                columns, ids, taught = [word, one], ids[:0], taught[:0]
             else:
                 before = _before(one, starts)
                 place = known.restaurants(one, before, rare)
@@ -343,11 +363,11 @@ def score_texts(docs: DataFrame, learn: F.Column, id_col: str = "doc_id", text_c
 
     def together(rows: DataFrame, pairs: bool) -> DataFrame:
         return (rows.mapInArrow(lambda batches: dealt(batches, pairs), PACKED)
-                .repartition(buckets, "bucket").sortWithinPartitions("bucket"))
+                .repartitionById(1 + buckets // 3, F.col("bucket") % (1 + buckets // 3)).sortWithinPartitions("bucket"))
 
     def followed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (one, word), rare, _, _ in _buckets(batches):
-            found, n = np.unique(np.unique((one << 32) | word) & 0xFFFFFFFF, return_counts=True)
+        for (word, one), rare, _, _ in _buckets(batches):
+            found, n = np.unique(np.unique((word << 32) | one) >> 32, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(vocabulary.value.hashes(found, rare).view(np.int64)), pa.array(n)],
                                              names=["word", "below"])
 
@@ -363,8 +383,18 @@ def score_texts(docs: DataFrame, learn: F.Column, id_col: str = "doc_id", text_c
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = vocabulary.value
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def passed() -> pa.RecordBatch:
+            ids, sums = (np.concatenate(c) for c in zip(*held))
+            held.clear()
+            kinds, _, number = _groups(ids)
+            none = lambda kind: pa.nulls(len(kinds), kind)
+            return pa.RecordBatch.from_arrays([pa.array(kinds), pa.array(np.bincount(number, sums)), none(pa.int64()),
+                                               *[none(pa.float64())] * 2], names=["doc_id", "score", "word", "a", "b"])
+
         for (one, before, word, doc), rare, ids, taught in _buckets(batches):
-            _, first, pair = np.unique((one << 32) | before, return_index=True, return_inverse=True)
+            _, first, pair = _groups((one << 32) | before)
             places = known.restaurants(one[first], before[first], rare)
             place = np.unique(places, return_inverse=True)[1][pair]
             hashes = known.hashes(word, rare)
@@ -372,14 +402,16 @@ def score_texts(docs: DataFrame, learn: F.Column, id_col: str = "doc_id", text_c
             root = root_of.value[np.where(word < RARE, word, 0)]
             a, b = predict(place, pair, word, mix(after * _SPREAD + hashes), taught[doc], root, sweeps, burn_in)
             near = word < RARE
-            sums = np.bincount(doc[near], np.log10(a + b * root)[near], len(ids)).astype(float)
-            none = lambda kind: pa.nulls(len(ids), kind)
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(sums), none(pa.int64()), *[none(pa.float64())] * 2],
-                                             names=["doc_id", "score", "word", "a", "b"])
+            # Texts meet several groups of a task; their sums leave it together.
+            held.append((ids, np.bincount(doc[near], np.log10(a + b * root)[near], len(ids)).astype(float)))
+            if sum(len(h[0]) for h in held) > PART:
+                yield passed()
             far = ~near
             yield pa.RecordBatch.from_arrays([pa.array(ids[doc[far]]), pa.nulls(int(far.sum()), pa.float64()),
                                               pa.array(hashes[far].view(np.int64)), pa.array(a[far]), pa.array(b[far])],
                                              names=["doc_id", "score", "word", "a", "b"])
+        if held:
+            yield passed()
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = vocabulary.value
@@ -399,7 +431,8 @@ def score_texts(docs: DataFrame, learn: F.Column, id_col: str = "doc_id", text_c
             .select("doc_id", F.col("times").isNotNull().cast("long").alias("n_known"),
                     F.log10((F.coalesce("times", F.lit(0)) + 0.1) / floor).alias("base_score"),
                     F.log10(F.col("a") + F.col("b") * F.coalesce("root", F.lit(float(unseen)))).alias("score")))
-    return (plain.unionByName(parts.where("word IS NULL").select("doc_id", "score"), allowMissingColumns=True)
+    near = parts.where("word IS NULL").groupBy("doc_id").agg(F.sum("score").alias("score"))
+    return (plain.unionByName(near, allowMissingColumns=True)
             .unionByName(rare, allowMissingColumns=True).groupBy("doc_id")
             .agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
             .select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "n_tokens", "n_known",
