@@ -73,10 +73,15 @@ def _matrix(vectors: pd.Series, scale: int) -> np.ndarray:
 
 def _meet(anchors: DataFrame, rows: DataFrame, blocks: tuple[int, int], score, schema: str) -> DataFrame:
     """Apply ``score`` to every block of anchors with every block of rows."""
-    near, far = F.pmod(F.xxhash64("id"), F.lit(blocks[0])), F.pmod(F.xxhash64("id"), F.lit(blocks[1]))
+    # Block numbers have one type on both sides: the shuffle deals equal values of different types to different tasks.
+    near, far = (F.pmod(F.xxhash64("id"), F.lit(n)).cast("int") for n in blocks)
     a = anchors.withColumn("near", near).withColumn("far", F.explode(F.sequence(F.lit(0), F.lit(blocks[1] - 1))))
     b = rows.withColumn("far", far).withColumn("near", F.explode(F.sequence(F.lit(0), F.lit(blocks[0] - 1))))
-    return a.groupBy("near", "far").cogroup(b.groupBy("near", "far")).applyInPandas(score, schema)
+
+    def pair(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        return score(a, b) if len(a) and len(b) else pd.DataFrame()
+
+    return a.groupBy("near", "far").cogroup(b.groupBy("near", "far")).applyInPandas(pair, schema)
 
 
 def _first(df: DataFrame, keys: list[str], score: str, other: str, k: int) -> DataFrame:
@@ -139,7 +144,7 @@ def hard_negatives(vectors: DataFrame, anchor: Column, positives: int = 5, negat
         found = [pd.DataFrame({name: [] for name in names}, dtype="int64")]
         b = b.sort_values("id")
         ids, labels, matrix = b["id"].to_numpy(), b["label"].to_numpy(), _matrix(b["vector"], scale)
-        for i in range(0, len(a), STRIP) if len(b) else ():
+        for i in range(0, len(a), STRIP):
             strip = a.iloc[i:i + STRIP]
             scores = exact_scores(_matrix(strip["vector"], scale), matrix)
             other = strip["label"].to_numpy()[:, None] != labels

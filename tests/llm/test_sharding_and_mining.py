@@ -86,6 +86,18 @@ def test_hard_negatives(spark, block_rows):
     assert got == sorted(brute_negatives(rows)) and got
 
 
+def test_hard_negatives_in_many_tasks(spark):
+    """Blocks meet whichever tasks the shuffle deals them to."""
+    rows = [(i, [float(x) for x in RNG.integers(-9, 10, size=6)], i % 4) for i in range(200)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = sorted(tuple(r) for r in hard_negatives(df, F.col("vec_id") % 5 == 0, block_rows=15).collect())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert got == sorted(brute_negatives(rows)) and got
+
+
 def test_hard_negatives_of_odd_rows(spark):
     df = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert hard_negatives(df, F.lit(True)).count() == 0
