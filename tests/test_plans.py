@@ -43,3 +43,9 @@ def test_no_cross_product_or_python(spark, job):
     text = plan_of(df)
     for op in NO_CROSS + NO_PYTHON:
         assert op not in text, op
+
+
+def test_prefixes_of_the_catalogue_are_not_copied_to_every_task(spark):
+    for job in (search.search_routed, search.search_match_counts, search.search_zero_result_terms):
+        plan = plan_of(job(spark, sf_dir("sf0.001")))
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
