@@ -40,13 +40,15 @@ def closest_names(searches: DataFrame, names: DataFrame) -> DataFrame:
 
     ``searches`` has a column ``term``, ``names`` a column ``suggestion``, both distinct.
     Names one edit away are looked up first; only searches without such a name are
-    expanded for two edits. All names at the smallest distance are returned.
+    expanded for two edits. All names at the smallest distance are returned. A name has
+    up to hundreds of variants, far more than Spark expects from the names' size, so they
+    are sorted and merged, never copied to every task.
     """
     ensure_checkpoint_dir(searches.sparkSession)
     found, left = None, searches.select("term")
     for edits in (1, 2):
         variants = F.explode(deletion_variants(F.col("term"), edits)).alias("variant")
-        known = names.select("suggestion", F.explode(deletion_variants(F.col("suggestion"), edits)).alias("variant"))
+        known = names.select("suggestion", F.explode(deletion_variants(F.col("suggestion"), edits)).alias("variant")).hint("merge")
         near = (left.select("term", variants).join(known, "variant")
                 .withColumn("distance", F.levenshtein("term", "suggestion", edits))
                 .where(F.col("distance") == edits).select("term", "suggestion", "distance").distinct())

@@ -50,7 +50,7 @@ def search_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = (search_terms(spark, data_dir).where(route("term") == ROUTE_NAME)
              .groupBy(F.lower("term").alias("term")).agg(F.count_distinct("term_id").alias("events")))
     longest = names.agg(F.max(F.length("suggestion"))).first()[0] or 0
-    found = names.select(F.explode(_leading_parts(F.col("suggestion"))).alias("term")).distinct()
+    found = names.select(F.explode(_leading_parts(F.col("suggestion"))).alias("term")).distinct().hint("merge")
     in_vain = typed.where(F.length("term") <= longest + 2).join(found, "term", "left_anti")
     return closest_names(in_vain, names).join(in_vain, "term").select("term", "suggestion", "distance", "events")
 

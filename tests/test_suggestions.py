@@ -72,6 +72,11 @@ def test_corrections_compare_only_names_with_a_common_variant(spark):
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
+def test_expanded_names_are_not_copied_to_every_task(spark):
+    corrections = search_corrections(spark, sf_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [variant" in corrections and "BroadcastHashJoin [variant" not in corrections
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.01"])
 def test_completions(spark, scale):
     assert assert_same_bag(search_autocomplete(spark, sf_dir(scale)), SEARCH_AUTOCOMPLETE_SQL, sf_dir(scale))
