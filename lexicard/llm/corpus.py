@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from lexicard.operators.few import join_few
 from lexicard.sinks.workspace import job_dir
 from lexicard.sources.tables import read_table
 
+__all__ = ["WHITE_SPACE", "documents", "join_few", "stored"]
+
 #: Characters that separate words: space and the ASCII controls from tab to carriage return.
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 
-#: Bits of the filter in ``join_few``; its 8 MB go to every task.
-FILTER_BITS = 1 << 26
-
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
@@ -28,22 +27,3 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = job_dir(df.sparkSession, f"llm-{name}")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def join_few(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
-    """Left join of large rows to a table that most of them have no partner in.
-
-    The partners' keys are put into a bit filter of fixed size. Only rows that pass it
-    are moved for the join; the others stay where they are and get NULLs. A fuller
-    filter moves more rows but never changes the result.
-    """
-    cell = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS)) + 1
-    bits = (few.select(cell.alias("_cell")).groupBy(F.bitmap_bucket_number("_cell").alias("_bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_cell")).alias("_bits")))
-    at = F.bitmap_bit_position(cell)
-    byte = F.conv(F.hex(F.substring("_bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    may = F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))
-    marked = (rows.withColumn("_bucket", F.bitmap_bucket_number(cell)).join(F.broadcast(bits), "_bucket", "left")
-              .withColumn("_may", may).drop("_bucket", "_bits"))
-    alone = marked.where("NOT _may").drop("_may")
-    return marked.where("_may").drop("_may").join(few, key, "left").unionByName(alone, allowMissingColumns=True)

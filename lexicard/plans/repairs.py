@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexicard.functions.dates import latest_date, on_date, snapshot_date
 from lexicard.functions.search import ROUTE_NONE
 from lexicard.operators.catalogue import has_image, in_language
+from lexicard.operators.few import join_few
 from lexicard.operators.search import catalogue_prefixes
 from lexicard.plans.search import SEARCH_ROUTES_SQL, search_events
 from lexicard.schemas import PARTITION_COLUMNS, TRANSLATION_COLUMNS, TRANSLATION_FIELDS
@@ -18,37 +19,59 @@ from lexicard.sources.tables import card_snapshots, search_terms, snapshot_pair,
 CONTENT = [f.name for f in TRANSLATION_FIELDS]
 
 
-def with_repairs(cards: DataFrame, translations: DataFrame) -> DataFrame:
-    """Translation rows with ``orphan`` and ``repair``: the card id that a row without a card should have.
+def _links(known: str) -> Column:
+    """The date and card id that a row points to, as one key."""
+    return F.struct("day", F.col(known).alias("cardid"))
 
-    A row is an orphan if its card is missing on its date. Equal translations of any
-    date tell its card, if that card exists on the orphan's date and all of them agree.
+
+def orphan_rows(cards: DataFrame, translations: DataFrame) -> DataFrame:
+    """The translation rows whose card is missing on their date, with ``day``, ``link`` and ``content``.
+
+    Dates and card ids are compared first, once each; only rows that may have lost their card are moved.
+    """
+    known = cards.where("id IS NOT NULL").select(_links("id").alias("link")).distinct()
+    rows = translations.withColumn("link", _links("cardid")).withColumn("content", F.struct(*CONTENT))
+    lost = (rows.where("cardid IS NOT NULL").select("link").distinct().join(known, "link", "left_anti")
+            .withColumn("lost", F.lit(True)))
+    return join_few(rows, lost, "link").where("cardid IS NULL OR lost").drop("lost")
+
+
+def repairs_of(orphans: DataFrame, cards: DataFrame, translations: DataFrame) -> DataFrame:
+    """For each ``day`` and ``content`` of orphans, the card id in ``repair`` that they should have, if there is one.
+
+    Equal translations of any date tell the card, if that card exists on the orphan's
+    date and all of them agree.
     """
-    known = cards.where("id IS NOT NULL").select(snapshot_date().alias("day"), F.col("id").alias("known")).distinct()
-    rows = translations.withColumn("day", snapshot_date()).withColumn("content", F.struct(*CONTENT))
-    rows = rows.join(known.withColumnRenamed("known", "cardid").withColumn("found", F.lit(True)), ["day", "cardid"], "left")
+    known = cards.where("id IS NOT NULL").select("day", F.col("id").alias("known")).distinct()
     # Each different orphan meets each card that an equal translation names, once.
-    orphans = rows.where("found IS NULL").select("day", "content").distinct()
-    twins = rows.where("cardid IS NOT NULL").select("content", F.col("cardid").alias("known")).distinct()
-    repairs = (orphans.join(twins, "content").join(known, ["day", "known"]).groupBy("day", "content")
-               .agg(F.min("known").alias("repair"), F.max("known").alias("other")).where("repair = other").drop("other"))
-    return (rows.withColumn("orphan", F.col("found").isNull()).join(repairs, ["day", "content"], "left")
-            .withColumn("repair", F.when(F.col("orphan"), F.col("repair")))
-            .drop("found", "content"))
+    contents = orphans.select("content").distinct().withColumn("wanted", F.lit(True))
+    named = translations.where("cardid IS NOT NULL").select(F.struct(*CONTENT).alias("content"), F.col("cardid").alias("known"))
+    twins = join_few(named, contents, "content").where("wanted").select("content", "known").distinct()
+    return (orphans.select("day", "content").distinct().join(twins, "content").join(known, ["day", "known"])
+            .groupBy("day", "content").agg(F.min("known").alias("repair"), F.max("known").alias("other"))
+            .where("repair = other").drop("other"))
 
 
 def repair_orphan_translations(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store copies of the translation snapshots in which orphans have their card id back; returns those rows.
 
     ``<root>/translations`` holds the snapshots, ``<root>/unrepaired`` the orphans for
-    which no card, or more than one, was found.
+    which no card, or more than one, was found. Rows that have their card are copied
+    from where they are read, without a shuffle.
     """
     root = root or job_dir(spark, "repaired_translations")
-    rows = with_repairs(card_snapshots(spark, data_dir), translation_snapshots(spark, data_dir))
-    rows.where("orphan").write.parquet(f"{root}/orphans")
-    write_snapshots(rows.withColumn("cardid", F.coalesce("repair", "cardid")).select(*TRANSLATION_COLUMNS, *PARTITION_COLUMNS),
-                    f"{root}/translations")
+    cards = card_snapshots(spark, data_dir).withColumn("day", snapshot_date())
+    translations = translation_snapshots(spark, data_dir).withColumn("day", snapshot_date())
+    orphan_rows(cards, translations).write.parquet(f"{root}/found")
+    found = spark.read.parquet(f"{root}/found")
+    (found.join(repairs_of(found, cards, translations), ["day", "content"], "left").drop("link", "content")
+     .write.parquet(f"{root}/orphans"))
     orphans = spark.read.parquet(f"{root}/orphans")
+    lost = found.where("cardid IS NOT NULL").select("link").distinct().withColumn("lost", F.lit(True))
+    kept = join_few(translations.where("cardid IS NOT NULL").withColumn("link", _links("cardid")), lost, "link").where("lost IS NULL")
+    mended = orphans.withColumn("cardid", F.coalesce("repair", "cardid"))
+    columns = [*TRANSLATION_COLUMNS, *PARTITION_COLUMNS]
+    write_snapshots(kept.select(*columns).unionByName(mended.select(*columns)), f"{root}/translations")
     orphans.where("repair IS NULL").select("day", *TRANSLATION_COLUMNS).write.parquet(f"{root}/unrepaired")
     return orphans.where("repair IS NOT NULL").select(F.col("day").alias("snapshot_date"), *CONTENT,
                                                       F.col("repair").alias("cardid"))

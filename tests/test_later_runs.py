@@ -144,3 +144,30 @@ def test_repaired_snapshots_keep_all_other_rows(spark, scratch):
     assert after.count() == before.count()
     changed = after.select(*before.columns).exceptAll(before)
     assert changed.count() == repaired.count() > 0
+
+
+def test_only_translations_without_a_card_move_when_repaired(spark, scratch):
+    """Stored rows that have their card stay together as they were read, whatever the shuffle does."""
+    card = spark.createDataFrame([], card_snapshots(spark, sf_dir("sf0.001")).schema)
+    text = spark.createDataFrame([], translation_snapshots(spark, sf_dir("sf0.001")).schema)
+
+    def rows(like, made):
+        return spark.createDataFrame([[{"partition_year": 2025, "partition_month": 6, **r}.get(c) for c in like.columns] for r in made],
+                                     like.schema).coalesce(1)
+
+    days = range(1, 4)
+    rows(card, [{"id": f"c{i}", "partition_day": d} for d in days for i in range(40)]).write.parquet(f"{scratch}/card_snapshots.parquet")
+    kept = [{"cardid": f"c{i}", "name": f"n{i}", "partition_day": d} for d in days for i in range(40)]
+    lost = [{"cardid": None, "name": "n1", "partition_day": 1}] * 2 + [{"cardid": "gone", "name": "n2", "partition_day": 1},
+                                                                     {"cardid": "gone", "name": "other", "partition_day": 1}]
+    rows(text, kept + lost).write.parquet(f"{scratch}/translation_snapshots.parquet")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        repaired = repairs.repair_orphan_translations(spark, scratch, f"{scratch}/out")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted((r.name, r.cardid) for r in repaired.collect()) == [("n1", "c1"), ("n1", "c1"), ("n2", "c2")]
+    stored = spark.read.parquet(f"{scratch}/out/translations")
+    assert stored.count() == len(kept + lost) and stored.where("cardid = 'gone'").count() == 1
+    assert stored.where("partition_day = 2").select(F.input_file_name()).distinct().count() == 1
+    assert [r.name for r in spark.read.parquet(f"{scratch}/out/unrepaired").collect()] == ["other"]
