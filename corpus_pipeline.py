@@ -32,8 +32,8 @@ def _without(docs: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity network does not reject."""
-    labels = read_table(spark, data_dir, "labels")
-    return _without(docs, score_toxicity(docs, labelled_texts(docs, labels)).where("predicted = 1"), "toxic")
+    labelled = labelled_texts(docs, read_table(spark, data_dir, "labels"))
+    return _without(docs, score_toxicity(docs, labelled, size_col="size").where("predicted = 1"), "toxic")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

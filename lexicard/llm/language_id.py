@@ -132,13 +132,12 @@ def _features(labelled: DataFrame) -> list[tuple[str, np.ndarray, np.ndarray]]:
     return sorted(found, key=lambda s: (s[0], len(s[1]), s[1].tobytes(), s[2].tobytes()))
 
 
-def bounded_sample(rows: DataFrame, key: str, most: int, text: str | None = None, most_bytes: int = 1 << 26) -> DataFrame:
+def bounded_sample(rows: DataFrame, key: str, most: int, size: F.Column | None = None, most_bytes: int = 1 << 26) -> DataFrame:
     """About ``most`` rows at most, chosen by a hash of the key: the same ones in every run.
 
-    With ``text``, that column's values also have about ``most_bytes`` bytes at most.
+    With ``size``, a row's size in bytes, they also have about ``most_bytes`` bytes at most.
     """
-    size = F.sum(F.octet_length(text)) if text else F.lit(0)
-    total, held = rows.agg(F.count("*"), size).first()
+    total, held = rows.agg(F.count("*"), F.lit(0) if size is None else F.sum(size)).first()
     share = min(1.0, most / max(total, 1), most_bytes / max(held or 0, 1))
     return rows.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1_000_000)) < int(share * 1_000_000))
 

@@ -333,17 +333,19 @@ class Scorer:
 
 
 def score_toxicity(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "toxic", most_labelled: int = 5000) -> DataFrame:
+                   label_col: str = "toxic", most_labelled: int = 5000, size_col: str | None = None) -> DataFrame:
     """Score every whole text for toxicity.
 
     The network learns from ``labelled`` (an id, a text and a 0/1 label), on a
     sample of about ``most_labelled`` rows that have all three, with 64 MB of text at most. A NULL or empty
     text is scored as one empty window. Without examples of both labels every
     score is 0. Rows that repeat an id are scored one by one; other columns are
-    ignored. Returns doc_id, score, predicted.
+    ignored. If ``size_col`` of ``labelled`` holds the texts' bytes, the sample is measured
+    without the texts. Returns doc_id, score, predicted.
     """
     known = labelled.where(F.col(label_col).isin(0, 1) & F.col(text_col).isNotNull())
-    rows = (bounded_sample(known, id_col, most_labelled, text_col)
+    size = F.col(size_col) if size_col else F.octet_length(text_col)
+    rows = (bounded_sample(known, id_col, most_labelled, size)
             .select(F.col(label_col).cast("int").alias("y"), F.encode(text_col, "UTF-8").alias("t")).toArrow())
     net = train(sorted(zip(rows.column(0).to_pylist(), rows.column(1).to_pylist())))
 
@@ -363,13 +365,13 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id",
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with their toxicity label, but for the fifth that is held out."""
+    """Texts with their ``size`` in bytes and toxicity label, but for the fifth that is held out."""
     known = labels.where(~held_out("doc_id", 5, 0)).select("doc_id", "toxic")
-    return docs.select("doc_id", "text").join(known, "doc_id")
+    return docs.select("doc_id", "text", F.octet_length("text").alias("size")).join(known, "doc_id")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of all documents, learned from the labels table."""
     docs = documents(spark, data_dir)
-    found = score_toxicity(docs, labelled_texts(docs, read_table(spark, data_dir, "labels")))
+    found = score_toxicity(docs, labelled_texts(docs, read_table(spark, data_dir, "labels")), size_col="size")
     return found.select("doc_id", held_out("doc_id", 5, 0).alias("held_out"), "score", "predicted")
