@@ -8,7 +8,8 @@ All tokens that follow one word go to one task, packed into small numbers and
 compressed. So a word's restaurant and all restaurants below it are seated where
 their tokens are scored, with totals that are always those of the seating.
 A frequent word has several restaurants, by classes of the word before it, and no
-task gets all that follows it. Only the root is shared: it is seated first, and
+task gets all that follows it. What tasks find out about a text goes back packed by
+groups of texts, since a text has tokens in most tasks. Only the root is shared: it is seated first, and
 its customers are the different pairs of words.
 """
 
@@ -166,6 +167,60 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarra
         yield opened(held)
 
 
+#: What a task found out about texts of one group: log probabilities, and tokens whose word others must look up.
+FOUND = "bucket int, n int, n_rare int, size int, data binary"
+
+
+def _sent(ids: np.ndarray, sums: np.ndarray, rare: list[np.ndarray], groups: int) -> pa.RecordBatch:
+    """One compressed row for each group of texts that ``ids`` meet; ``rare`` are ids, words, a and b."""
+    ids, _, number = _groups(ids)
+    sums = np.bincount(number, sums, len(ids))
+    group, of_rare = ((mix(x.view(np.uint64)) % np.uint64(groups)).astype(np.int64) for x in (ids, rare[0]))
+    order, order_rare = np.argsort(group, kind="stable"), np.lexsort((rare[0], of_rare))
+    ids, sums, rare = ids[order], sums[order], [x[order_rare] for x in rare]
+    present = np.unique(group)
+    first, last = (np.searchsorted(group[order], present, side) for side in ("left", "right"))
+    first_rare, last_rare = (np.searchsorted(of_rare[order_rare], present, side) for side in ("left", "right"))
+    rows = []
+    for bucket, a, b, c, d in zip(present.tolist(), first, last, first_rare, last_rare):
+        # Sorted ids have small differences, which compress well.
+        data = b"".join([np.diff(ids[a:b], prepend=0).tobytes(), sums[a:b].tobytes(),
+                         np.diff(rare[0][c:d], prepend=0).tobytes(), *[x[c:d].tobytes() for x in rare[1:]]])
+        rows.append((bucket, int(b - a), int(d - c), len(data), pa.compress(data, "zstd", asbytes=True)))
+    columns = zip(*rows) if rows else [[]] * 5
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int32()] * 4 + [pa.binary()])],
+                                      names=["bucket", "n", "n_rare", "size", "data"])
+
+
+def _received(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up what tasks sent about each text: one row for a text, unless its group is very large."""
+    held: list[tuple[np.ndarray, ...]] = []
+    size = 0
+
+    def added() -> pa.RecordBatch:
+        ids, sums, owner, word, a, b = (np.concatenate(c) for c in zip(*held))
+        held.clear()
+        ids, _, number = _groups(ids)
+        order = np.argsort(owner, kind="stable")
+        edges = pa.array(np.append(np.searchsorted(owner[order], ids), len(owner)).astype(np.int32))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(ids), pa.array(np.bincount(number, sums, len(ids)).astype(float)),
+             *[pa.ListArray.from_arrays(edges, pa.array(x[order])) for x in (word, a, b)]],
+            names=["doc_id", "score", "word", "a", "b"])
+
+    for batch in batches:
+        for n, rare, length, data in zip(*(c.to_pylist() for c in batch.columns[1:])):
+            raw = np.frombuffer(pa.decompress(data, length, "zstd", asbytes=True), np.int64)
+            ids, sums, owner, word, a, b = np.split(raw, np.cumsum([n, n, rare, rare, rare]))
+            held.append((np.cumsum(ids), sums.view(float), np.cumsum(owner), word, a.view(float), b.view(float)))
+            size += n + rare
+            if size > PART:
+                yield added()
+                size = 0
+    if held:
+        yield added()
+
+
 def _arrangements(size: int, discount: float) -> np.ndarray:
     """Logarithms of the weight of all seatings of n customers at t tables (generalized Stirling numbers)."""
     out = np.full((size + 1, size + 1), -np.inf)
@@ -330,6 +385,7 @@ def score_texts(docs: DataFrame, learn: F.Column, id_col: str = "doc_id", text_c
     frequent = lambda rows: rows.orderBy(F.desc("times"), "word").limit(min(common, RARE >> 1)).toArrow()
     vocabulary = spark.sparkContext.broadcast(_Vocabulary(frequent(counts)))
     buckets = 1 + total // SEATED
+    tasks = 1 + buckets // 3
 
     def dealt(batches: Iterator[pa.RecordBatch], pairs: bool) -> Iterator[pa.RecordBatch]:
         known = vocabulary.value
@@ -363,7 +419,7 @@ def score_texts(docs: DataFrame, learn: F.Column, id_col: str = "doc_id", text_c
 
     def together(rows: DataFrame, pairs: bool) -> DataFrame:
         return (rows.mapInArrow(lambda batches: dealt(batches, pairs), PACKED)
-                .repartitionById(1 + buckets // 3, F.col("bucket") % (1 + buckets // 3)).sortWithinPartitions("bucket"))
+                .repartitionById(tasks, F.col("bucket") % tasks).sortWithinPartitions("bucket"))
 
     def followed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (word, one), rare, _, _ in _buckets(batches):
@@ -383,15 +439,12 @@ def score_texts(docs: DataFrame, learn: F.Column, id_col: str = "doc_id", text_c
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = vocabulary.value
-        held: list[tuple[np.ndarray, np.ndarray]] = []
+        held: list[tuple[np.ndarray, ...]] = []
 
         def passed() -> pa.RecordBatch:
-            ids, sums = (np.concatenate(c) for c in zip(*held))
+            ids, sums, *far = (np.concatenate(c) for c in zip(*held))
             held.clear()
-            kinds, _, number = _groups(ids)
-            none = lambda kind: pa.nulls(len(kinds), kind)
-            return pa.RecordBatch.from_arrays([pa.array(kinds), pa.array(np.bincount(number, sums)), none(pa.int64()),
-                                               *[none(pa.float64())] * 2], names=["doc_id", "score", "word", "a", "b"])
+            return _sent(ids, sums, far, tasks)
 
         for (one, before, word, doc), rare, ids, taught in _buckets(batches):
             _, first, pair = _groups((one << 32) | before)
@@ -402,14 +455,12 @@ def score_texts(docs: DataFrame, learn: F.Column, id_col: str = "doc_id", text_c
             root = root_of.value[np.where(word < RARE, word, 0)]
             a, b = predict(place, pair, word, mix(after * _SPREAD + hashes), taught[doc], root, sweeps, burn_in)
             near = word < RARE
+            far = ~near
             # Texts meet several groups of a task; their sums leave it together.
-            held.append((ids, np.bincount(doc[near], np.log10(a + b * root)[near], len(ids)).astype(float)))
-            if sum(len(h[0]) for h in held) > PART:
+            held.append((ids, np.bincount(doc[near], np.log10(a + b * root)[near], len(ids)).astype(float),
+                         ids[doc[far]], hashes[far].view(np.int64), a[far], b[far]))
+            if sum(len(h[0]) + len(h[2]) for h in held) > PART:
                 yield passed()
-            far = ~near
-            yield pa.RecordBatch.from_arrays([pa.array(ids[doc[far]]), pa.nulls(int(far.sum()), pa.float64()),
-                                              pa.array(hashes[far].view(np.int64)), pa.array(a[far]), pa.array(b[far])],
-                                             names=["doc_id", "score", "word", "a", "b"])
         if held:
             yield passed()
 
@@ -425,14 +476,14 @@ def score_texts(docs: DataFrame, learn: F.Column, id_col: str = "doc_id", text_c
                                                   pa.array(np.bincount(owner[near], times[word[near]], len(sizes)).astype(float))],
                                                  names=["doc_id", "n_tokens", "n_known", "base_score"])
 
-    parts = stored(together(texts, False).mapInArrow(scored, "doc_id long, score double, word long, a double, b double"), "scores")
+    parts = stored(together(texts, False).mapInArrow(scored, FOUND).repartitionById(tasks, "bucket")
+                   .mapInArrow(_received, "doc_id long, score double, word array<long>, a array<double>, b array<double>"), "scores")
     plain = texts.select("doc_id", "text").mapInArrow(counted, "doc_id long, n_tokens long, n_known long, base_score double")
-    rare = (parts.where("word IS NOT NULL").join(roots, "word", "left")
+    rare = (parts.select("doc_id", F.inline(F.arrays_zip("word", "a", "b"))).join(roots, "word", "left")
             .select("doc_id", F.col("times").isNotNull().cast("long").alias("n_known"),
                     F.log10((F.coalesce("times", F.lit(0)) + 0.1) / floor).alias("base_score"),
                     F.log10(F.col("a") + F.col("b") * F.coalesce("root", F.lit(float(unseen)))).alias("score")))
-    near = parts.where("word IS NULL").groupBy("doc_id").agg(F.sum("score").alias("score"))
-    return (plain.unionByName(near, allowMissingColumns=True)
+    return (plain.unionByName(parts.select("doc_id", "score"), allowMissingColumns=True)
             .unionByName(rare, allowMissingColumns=True).groupBy("doc_id")
             .agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
             .select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "n_tokens", "n_known",
