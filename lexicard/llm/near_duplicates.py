@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from lexicard.llm.corpus import documents, stored
 from lexicard.llm.words import mix, shingles, text_blocks, words
+from lexicard.operators.few import may_match
 from lexicard.operators.graph import connected_components
 
 #: Numbers of prefix matches to choose from.
@@ -31,8 +32,6 @@ MATCHES = np.array([1, 2, 3, 4, 6, 8])
 COMPARE_COST = 30.0
 #: Other documents expected to hold a shingle that isn't known as frequent.
 RARE = 0.3
-#: Bits of the filter that keeps the sets of most unconcerned documents from being stored.
-FILTER_BITS = 1 << 26
 _SECOND = np.uint64(0xD6E8FEB86659FD93)
 #: Numbers of 64 bits that sum up a set: each bit is the parity of the shingles that fall on it.
 PARITY = ["parity0", "parity1", "parity2", "parity3"]
@@ -60,20 +59,27 @@ def frequent_shingles(docs: DataFrame, n: int, most: int = 1 << 17, least: int =
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
+        # One buffer, sorted in place: counting all kinds at once would take several times its memory.
+        held, size = np.empty(1 << 22, np.uint64), 0
 
         def passed() -> pa.RecordBatch:
-            found, times = np.unique(np.concatenate(held or [np.zeros(0, np.uint64)]), return_counts=True)
-            often = times >= least
-            held.clear()
-            return pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)),
-                                               pa.array(times[often].astype(np.int64))], names=["shingle", "docs"])
+            met = held[:size]
+            met.sort()
+            last = met[least - 1:]
+            found = np.unique(last[last == met[:len(last)]])
+            times = np.searchsorted(met, found, "right") - np.searchsorted(met, found)
+            return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times.astype(np.int64))],
+                                              names=["shingle", "docs"])
 
         for batch in batches:
             for _, flat, _ in _sets(batch.column(0), n):
-                held.append(flat)
-                if sum(map(len, held)) > 4_000_000:
-                    yield passed()
+                while len(flat):
+                    if size == len(held):
+                        yield passed()
+                        size = 0
+                    part, flat = flat[:len(held) - size], flat[len(held) - size:]
+                    held[size:size + len(part)] = part
+                    size += len(part)
         yield passed()
 
     rows = (docs.select("text").mapInArrow(count, "shingle long, docs long")
@@ -137,39 +143,22 @@ def _signatures(docs: DataFrame, n: int, percent: int, frequent) -> DataFrame:
                                  + "".join(f"{p} long, " for p in PARITY) + "prefix array<long>")
 
 
-def _cell(column: str) -> F.Column:
-    return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)) + 1
-
-
 def _sets_of(docs: DataFrame, ids: DataFrame, n: int) -> DataFrame:
     """Shingle sets of the documents named in ``ids``.
 
-    The ids first pass through a bit filter of fixed size, so that the texts stay
-    where they are and few needless sets are made; a join then makes it exact.
+    Texts of other documents neither move nor reach Python, but for the few that a
+    bit filter of the ids lets through; a join then makes it exact.
     """
-    rows = (ids.select(_cell("id").alias("cell"))
-            .groupBy(F.bitmap_bucket_number("cell").alias("bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bits")).collect())
-    bits = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
-    for r in rows:
-        bits[r["bucket"] - 1] = np.frombuffer(r["bits"], np.uint8)
-    shared = docs.sparkSession.sparkContext.broadcast(bits.ravel())
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = shared.value
         for batch in batches:
-            cell = batch.column(2).to_numpy() - 1
-            batch = batch.filter(pa.array((wanted[cell >> 3] >> (cell & 7) & 1).astype(bool)))
-            if not batch.num_rows:
-                continue
             for row, flat, edges in _sets(batch.column(1), n):
                 values = pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(flat.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(values)), values],
                                                  names=["id", "shingles"])
 
-    made = (docs.where("doc_id IS NOT NULL").select("doc_id", "text", _cell("doc_id").alias("cell"))
-            .mapInArrow(make, "id long, shingles array<long>"))
-    return made.join(ids.distinct(), "id", "left_semi")
+    named = may_match(docs.select(F.col("doc_id").alias("id"), "text"), ids, "id", "named").where("named")
+    return named.select("id", "text").mapInArrow(make, "id long, shingles array<long>").join(ids.distinct(), "id", "left_semi")
 
 
 def _links(docs: DataFrame, pairs: DataFrame, n: int, percent: int, name: str) -> DataFrame:

@@ -13,8 +13,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-#: Bytes handled together; a longer text is one piece of work of its own.
-BLOCK = 1 << 20
+#: Bytes handled together, which take some 30 times their memory; a longer text is one piece of work of its own.
+BLOCK = 1 << 18
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _LOWER = np.arange(256, dtype=np.uint8)
